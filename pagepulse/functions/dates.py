@@ -25,8 +25,8 @@ def resolve_date(token: Column, run_ts: Column) -> Column:
     """
     days_ago = F.regexp_extract(token, r"^([0-9]+)daysAgo$", 1)
     return (
-        F.when(days_ago != "", F.timestampadd("DAY", -days_ago.cast("int"), run_ts))
-        .when(token == "yesterday", F.timestampadd("DAY", F.lit(-1), run_ts))
+        F.when(days_ago != "", F.timestamp_add("DAY", -days_ago.cast("int"), run_ts))
+        .when(token == "yesterday", F.timestamp_add("DAY", F.lit(-1), run_ts))
         .when(
             token.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
             F.try_to_date(token, "yyyy-MM-dd").cast("timestamp_ntz"),

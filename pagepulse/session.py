@@ -47,12 +47,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; when the session names none, one under the warehouse.
+
+    The warehouse folder is the other location a cluster configures as
+    shared storage, so it is the only fallback used.
+    """
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
+        if "://" not in fallback or fallback.startswith("file:"):
+            os.makedirs(fallback.replace("file:", "", 1), exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
@@ -60,4 +74,4 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder for this library's tables."""
-    return "/".join([checkpoint_dir(spark), "pagepulse", *parts])
+    return "/".join([shared_dir(spark), "pagepulse", *parts])
