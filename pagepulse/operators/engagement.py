@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse.operators.staging import stage_pages, stage_traffic
 
@@ -19,6 +20,29 @@ SANDBOX_CLICK = "sandbox_btn_clicks"
 EVENT_MART_KEYS = ["full_page_url", "landing_page"]
 PAGE_KEYS = ["content", "title", "scrape_date", "published_date"]
 
+PAGE_ENGAGEMENT_COLUMNS = T.StructType(
+    [
+        T.StructField("full_page_url", T.StringType()),
+        T.StructField("ga_query_start_date", T.TimestampNTZType()),
+        T.StructField("ga_query_end_date", T.TimestampNTZType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("scrape_date", T.TimestampNTZType()),
+        T.StructField("published_date", T.StringType()),
+    ]
+    + [
+        T.StructField(name, T.DoubleType())
+        for name in (
+            "average_session_duration",
+            "stddev_average_session_duration",
+            "max_average_session_duration",
+            "avg_engagement_rate",
+            "avg_bounce_rate",
+        )
+    ]
+    + [T.StructField("sum_sessions", T.LongType())]
+)
+
 
 def engagement_measures(sessions_name: str) -> list[Column]:
     """The six measures every engagement mart reports."""
