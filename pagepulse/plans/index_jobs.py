@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ def markdown_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Flagship mart -> documents -> chunks -> embeddings, published as one index run."""
-    run_id = run_id or datetime.utcnow().strftime("%m%d%H%M")
+    run_id = run_id or datetime.now(timezone.utc).replace(tzinfo=None).strftime("%m%d%H%M")
     vectors = index.embed_chunks(index.chunk_documents(_documents(spark, folder)), current_embedder, CURRENT_EMBEDDER, run_id)
     path = table_dir(spark, folder, "index_builds")
     index.publish_run(vectors, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pagepulse.sources.tables import read_table
 
 def new_load_id() -> str:
     """One id per run: the run's start time, plus a random suffix against collisions."""
-    return datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
 def load_traffic(spark: SparkSession, responses: DataFrame, traffic_path: str, rejects_path: str, load_id: str) -> DataFrame:
@@ -115,7 +115,7 @@ def site_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
     """Scrape every listed content page and append one snapshot to the pages table."""
     load_id = new_load_id()
     rows, rejects = scrape_rows(
-        read_table(spark, folder, "site_pages"), read_table(spark, folder, "sitemaps"), datetime.utcnow()
+        read_table(spark, folder, "site_pages"), read_table(spark, folder, "sitemaps"), datetime.now(timezone.utc).replace(tzinfo=None)
     )
     append_load(rejects, table_dir(spark, folder, "tables", "page_rejects"), load_id)
     pages_path = table_dir(spark, folder, "tables", "pages")

@@ -9,7 +9,7 @@ the file source's checkpoint makes a rerun after completion a no-op.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def start_crawl_ingest(
         load_id = batch_load_id(batch_id)
         batch = batch.persist()
         try:
-            rows, rejects = scrape_rows(batch, sitemaps, datetime.utcnow())
+            rows, rejects = scrape_rows(batch, sitemaps, datetime.now(timezone.utc).replace(tzinfo=None))
             append_load(rejects, f"{base}/page_rejects", load_id)
             append_load(rows, f"{base}/pages", load_id)
         finally:
