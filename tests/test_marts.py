@@ -40,3 +40,79 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same(getattr(traffic_jobs, name)(spark, folder), folder, sql, ordered)
+
+
+def _flagship_case(spark, listing_twice=False):
+    from datetime import datetime
+
+    from pagepulse.schemas import PAGES_RAW, TRAFFIC_RAW
+
+    start, end = datetime(2024, 2, 28, 6), datetime(2024, 2, 29, 6)
+
+    def t(url, event, d, e, b, s):
+        return ("Chrome", "c", "r", "Austria", "202402281200", "desktop", event, url, "/", 1, d, e, b, s,
+                "2024-03-01 06:00:00", start, end)
+
+    traffic = spark.createDataFrame(
+        [
+            t("/docs/a", "page_view", 10.0, 1.0, 0.0, 1),
+            t("/docs/a", "page_view", 30.0, 0.5, 0.5, 3),
+            t("/docs/a", "scroll", 999.0, 1.0, 0.0, 9),
+            t("/blog/b", "page_view", 5.0, 0.0, 1.0, 2),
+            t("/docs/a/", "page_view", 7.0, 1.0, 0.0, 1),
+        ],
+        TRAFFIC_RAW,
+    )
+
+    def p(url, content, day):
+        return ("T", content, url, None, None, None, url, url, "d", datetime(2024, 3, day))
+
+    page_rows = [p("/docs/a", "<main>a</main>", 1), p("/docs/a", "<main>a2</main>", 2), p("/blog/b", None, 1), p("/docs/c", "c", 1)]
+    if listing_twice:
+        page_rows.append(p("/blog/b", None, 1))
+    return engagement.page_engagement_from_raw(traffic, spark.createDataFrame(page_rows, PAGES_RAW))
+
+
+def test_flagship_hand_made(spark):
+    rows = sorted(_flagship_case(spark).collect(), key=lambda r: (r["full_page_url"], str(r["content"])))
+    assert [r["full_page_url"] for r in rows] == ["/blog/b", "/docs/a", "/docs/a"]
+    b, a = rows[0], rows[1]
+    assert (b["average_session_duration"], b["stddev_average_session_duration"], b["sum_sessions"]) == (5.0, None, 2)
+    assert a["average_session_duration"] == 20.0 and round(a["stddev_average_session_duration"], 6) == 14.142136
+    assert (a["max_average_session_duration"], a["avg_engagement_rate"], a["avg_bounce_rate"], a["sum_sessions"]) == (30.0, 0.75, 0.25, 4)
+    twice = {r["full_page_url"]: r for r in _flagship_case(spark, listing_twice=True).collect()}
+    assert twice["/blog/b"]["stddev_average_session_duration"] == 0.0 and twice["/blog/b"]["sum_sessions"] == 4
+
+
+def test_marts_build_counts(spark, sf001):
+    from pagepulse.plans import loads
+
+    first = {r["mart"]: r["row_count"] for r in loads.marts_build(spark, sf001).collect()}
+    second = {r["mart"]: r["row_count"] for r in loads.marts_build(spark, sf001).collect()}
+    assert first == second and len(first) == 8
+    assert first["page_engagement"] == traffic_jobs.page_engagement(spark, sf001).count()
+    assert first["device_activity"] == traffic_jobs.stage_traffic(spark, sf001).count()
+
+
+def test_sample_and_preview(spark, sf001):
+    a = traffic_jobs.traffic_sample(spark, sf001).collect()
+    b = traffic_jobs.traffic_sample(spark, sf001).collect()
+    assert len(a) == 5 and a == b
+    raw = {tuple(r) for r in traffic_jobs.traffic_sample(spark, sf001, n=5).collect()}
+    from pagepulse.sources.tables import read_table
+
+    table = read_table(spark, sf001, "traffic_raw")
+    assert all(table.where(" AND ".join(f"`{c}` <=> '{v}'" if isinstance(v, str) else f"`{c}` <=> {v!r}" for c, v in zip(table.columns[:9], r))).count() > 0 for r in raw)
+    assert traffic_jobs.pages_preview(spark, sf001).count() == 5
+
+
+def test_result_does_not_depend_on_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(map(tuple, traffic_jobs.page_view_summary(spark, sf001).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(map(tuple, traffic_jobs.page_view_summary(spark, sf001).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(few) == len(many)
