@@ -226,3 +226,39 @@ def _text_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def page_text(site_pages: DataFrame) -> DataFrame:
     """The visible text of each fetched page as one plain-text document."""
     return site_pages.select("fetch_id", "url", "html").mapInPandas(_text_batches, PAGE_TEXT)
+
+
+MARKUP_FEATURES = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("window", T.IntegerType()),
+        T.StructField("input_ids", T.ArrayType(T.IntegerType())),
+        T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
+        T.StructField("token_type_ids", T.ArrayType(T.IntegerType())),
+        T.StructField("xpath_tags_seq", T.ArrayType(T.ArrayType(T.IntegerType()))),
+        T.StructField("xpath_subs_seq", T.ArrayType(T.ArrayType(T.IntegerType()))),
+    ]
+)
+
+
+def markup_features(site_pages: DataFrame, tokenizer_factory=None, window: int = 512) -> DataFrame:
+    """Token windows of every fetched page with each token's XPath tag and subscript ids.
+
+    The tokenizer is built once per task; the default hashes words into a
+    fixed vocabulary. Whole pages are covered by consecutive windows.
+    """
+    from pagepulse.functions.markup import HashedWordTokenizer, markup_windows
+
+    factory = tokenizer_factory or HashedWordTokenizer
+    names = [f.name for f in MARKUP_FEATURES.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = factory()
+        for pdf in batches:
+            records = []
+            for fetch_id, html in zip(pdf["fetch_id"], pdf["html"]):
+                for w in markup_windows(html, tokenizer, window):
+                    records.append({"fetch_id": fetch_id, **w})
+            yield pd.DataFrame.from_records(records, columns=names)
+
+    return site_pages.select("fetch_id", "html").mapInPandas(run, MARKUP_FEATURES)

@@ -37,3 +37,7 @@ def article_links(spark: SparkSession, folder: str, origin: str = SITE_ORIGIN) -
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.page_text(read_table(spark, folder, "site_pages"))
+
+
+def markup_features(spark: SparkSession, folder: str) -> DataFrame:
+    return crawl.markup_features(read_table(spark, folder, "site_pages"))

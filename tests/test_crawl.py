@@ -125,3 +125,17 @@ def test_crawl_stream_equals_scrape(spark, sf001):
     batch = loads.site_scrape_load(spark, sf001)
     assert batch.select("scrape_date").distinct().count() == 1
     assert spark_rows(streamed) == spark_rows(batch.drop("scrape_date"))
+
+
+def test_markup_windows_cover_whole_page(spark):
+    from pagepulse.functions.markup import HashedWordTokenizer, markup_windows, tag_id
+
+    html = "<html><body><p>a b</p><p>c <b>d</b></p><script>skip me</script></body></html>"
+    windows = markup_windows(html, HashedWordTokenizer(), window=3, max_depth=4)
+    assert [len(w["input_ids"]) for w in windows] == [3, 1]
+    first = windows[0]
+    assert first["xpath_tags_seq"][0] == [tag_id("html"), tag_id("body"), tag_id("p"), 0]
+    assert first["xpath_subs_seq"][2] == [1, 1, 2, 0]
+    assert windows[1]["xpath_tags_seq"][0][:4] == [tag_id("html"), tag_id("body"), tag_id("p"), tag_id("b")]
+    rows = crawl.markup_features(_pages(spark, [("u", html)]), window=3).collect()
+    assert [r["window"] for r in rows] == [0, 1]
