@@ -273,10 +273,146 @@ WHERE embedding IS NULL
 """
 
 
-def approx_retrieve(questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 10) -> DataFrame:
-    """Up to k nearest chunks per searchable question, squared L2, each distance exact.
 
-    Allowed to miss a few neighbours for speed; this version returns the exact
-    k nearest, which meets any recall target.
+def _nearest_cells(mat: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
+    """Indices of the ``n`` nearest centroids (squared L2) for each row of ``mat``."""
+    d = np.einsum("ij,ij->i", mat, mat)[:, None] + np.einsum("ij,ij->i", centroids, centroids)[None, :] - 2.0 * mat @ centroids.T
+    n = min(n, centroids.shape[0])
+    part = np.argpartition(d, n - 1, axis=1)[:, :n]
+    order = np.take_along_axis(d, part, axis=1).argsort(axis=1)
+    return np.take_along_axis(part, order, axis=1)
+
+
+def _assign(df: DataFrame, id_col: str, centroids: np.ndarray, n: int) -> DataFrame:
+    """Rows of (id, cell, embedding) for the ``n`` nearest cells of each row."""
+    schema = T.StructType(
+        [df.schema[id_col], T.StructField("cell", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType()))]
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            cells = _nearest_cells(_matrix(pdf["embedding"]), centroids, n)
+            yield pd.DataFrame(
+                {
+                    id_col: np.repeat(pdf[id_col].to_numpy(), cells.shape[1]),
+                    "cell": cells.ravel().astype("int32"),
+                    "embedding": np.repeat(pdf["embedding"].to_numpy(), cells.shape[1]),
+                }
+            )
+
+    return df.select(id_col, "embedding").mapInPandas(run, schema)
+
+
+def train_centroids(index: DataFrame, n_lists: int, iterations: int = 3, seed: int = 7) -> np.ndarray:
+    """k-means centroids of the index vectors, computed with Spark.
+
+    Starts from ``n_lists`` vectors chosen by a seeded hash (a bounded
+    sample: n_lists x dims floats reach the driver). Each Lloyd step assigns
+    every vector to its nearest centroid inside tasks, sums vectors per cell
+    per partition, and adds the partial sums per cell, so the driver only
+    ever receives n_lists rows.
+    """
+    sample = index.orderBy(F.xxhash64(F.lit(seed), "chunk_id"), "chunk_id").limit(n_lists).select("embedding")
+    centroids = np.stack([np.asarray(r[0], dtype=np.float64) for r in sample.collect()])
+    partial_schema = T.StructType(
+        [
+            T.StructField("cell", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("total", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    for _ in range(iterations):
+        current = centroids
+
+        def partial_sums(batches: Iterator[pd.DataFrame], current=current) -> Iterator[pd.DataFrame]:
+            sums = np.zeros_like(current)
+            counts = np.zeros(current.shape[0], dtype=np.int64)
+            for pdf in batches:
+                if len(pdf):
+                    mat = _matrix(pdf["embedding"])
+                    cells = _nearest_cells(mat, current, 1)[:, 0]
+                    np.add.at(sums, cells, mat)
+                    np.add.at(counts, cells, 1)
+            used = np.flatnonzero(counts)
+            yield pd.DataFrame({"cell": used.astype("int32"), "n": counts[used], "total": list(sums[used])})
+
+        def add(pdf: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame(
+                {"cell": [pdf["cell"].iloc[0]], "n": [int(pdf["n"].sum())], "total": [np.sum(np.stack(pdf["total"].to_numpy()), axis=0)]}
+            )
+
+        totals = (
+            index.select("embedding").mapInPandas(partial_sums, partial_schema)
+            .groupBy("cell").applyInPandas(add, partial_schema)
+            .collect()
+        )
+        centroids = current.copy()
+        for row in totals:
+            centroids[row["cell"]] = np.asarray(row["total"]) / row["n"]
+    return centroids
+
+
+def approx_nearest_chunks(
+    questions: DataFrame,
+    index: DataFrame,
+    k: int = 10,
+    n_lists: int | None = None,
+    n_probe: int | None = None,
+    chunk_block: int = 65536,
+    question_block: int = 4096,
+) -> DataFrame:
+    """Approximate k nearest chunks (squared L2) with an inverted-file index.
+
+    Chunks are assigned to their nearest of ``n_lists`` k-means cells; each
+    question is searched only in its ``n_probe`` nearest cells. A cell larger
+    than ``chunk_block`` is split into sub-blocks (questions probing it are
+    sent to each), so a hot cell never lands in one task. Distances returned
+    are exact for their chunks; a true neighbour is missed only when it lies
+    outside the probed cells.
+    """
+    nc = index.count()
+    nq = questions.count()
+    n_lists = n_lists or int(min(4096, max(16, round(math.sqrt(nc)))))
+    n_probe = n_probe or max(4, math.ceil(2 * math.sqrt(n_lists)))
+    centroids = train_centroids(index, n_lists)
+    chunks = _assign(index, "chunk_id", centroids, 1)
+    probes = _assign(questions, "query_id", centroids, n_probe)
+    sizes = chunks.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
+    splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / chunk_block)).cast("int").alias("_splits"))
+    n_qb = max(1, math.ceil(nq * n_probe / n_lists / question_block))
+    chunks = chunks.join(F.broadcast(splits), "cell").select(
+        "cell",
+        F.pmod(F.xxhash64("chunk_id"), F.col("_splits")).alias("sub"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
+        "chunk_id",
+        "embedding",
+    )
+    probes = probes.join(F.broadcast(splits), "cell").select(
+        "cell",
+        F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("sub"),
+        F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).alias("qb"),
+        "query_id",
+        "embedding",
+    )
+    keys = ["cell", "sub", "qb"]
+    hits = probes.groupBy(*keys).cogroup(chunks.groupBy(*keys)).applyInPandas(_scorer(k, L2), HITS)
+    ranked = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
+    best = hits.withColumn("rank", F.row_number().over(ranked).cast("int")).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "chunk_id", "distance")
+
+
+def approx_retrieve(
+    questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 10, exact_limit: int = 200_000, **ivf
+) -> DataFrame:
+    """Up to k nearest chunks of a run per searchable question, squared L2, distances exact.
+
+    Runs of at most ``exact_limit`` distinct chunks are searched exactly; larger
+    runs use the inverted-file search, which may miss a few neighbours.
     """
-    return retrieve(questions, vectors, run_id, k=k, metric=L2)
+    index = run_index(vectors, run_id)
+    searchable = searchable_questions(questions, index)
+    if index.count() <= exact_limit:
+        return nearest_chunks(searchable, index, k, L2)
+    return approx_nearest_chunks(searchable, index, k, **ivf)

@@ -115,3 +115,24 @@ def test_corpus_counts_dims(spark, sf001):
     assert counts["0417"]["dims"] == 48 and counts["0529"]["embedder"] == "embedder-b"
     vectors = read_table(spark, sf001, "vectors")
     assert sum(r["nodes"] for r in counts.values()) == vectors.count()
+
+
+def test_inverted_file_recall_on_clustered_vectors(spark):
+    rng = np.random.default_rng(3)
+    centers = rng.normal(size=(12, 8)) * 4
+    cs = [(f"c{i:04d}", (centers[i % 12] + rng.normal(size=8)).astype(np.float32)) for i in range(1200)]
+    qs = [(i, (centers[i % 12] + rng.normal(size=8)).astype(np.float32)) for i in range(60)]
+    q, c = _frames(spark, qs, cs)
+    approx = retrieval.approx_nearest_chunks(q, c, k=10, n_lists=24, n_probe=6, chunk_block=40, question_block=16)
+    got = {}
+    for r in approx.collect():
+        got.setdefault(r["query_id"], set()).add(r["chunk_id"])
+    exact = brute_force(qs, cs, 10, "l2")
+    want = {}
+    for qid, _, cid, _ in exact:
+        want.setdefault(qid, set()).add(cid)
+    recall = np.mean([len(got.get(qid, set()) & want[qid]) / len(want[qid]) for qid in want])
+    assert recall >= 0.95 and all(qid in got for qid in want)
+    distances = {(r["query_id"], r["chunk_id"]): r["distance"] for r in approx.collect()}
+    exact_d = {(qid, cid): d for qid, _, cid, d in exact}
+    assert all(abs(distances[key] - d) < 1e-9 for key, d in exact_d.items() if key in distances)
