@@ -7,7 +7,7 @@ overlapping loads counts twice, as the loads were appended.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,54 +87,101 @@ def sandbox_click_summary(traffic: DataFrame) -> DataFrame:
     return event_summary(traffic, SANDBOX_CLICK)
 
 
-def page_engagement(traffic: DataFrame, pages: DataFrame) -> DataFrame:
-    """Flagship mart: page_view engagement per page snapshot and load window.
+WINDOW_KEYS = ["full_page_url", "api_query_start_date", "api_query_end_date"]
 
-    Semantically this is ``traffic JOIN pages ON url`` grouped by the URL, the
-    load window and five page columns. Written literally it would shuffle every
-    traffic row with the page HTML as a grouping key. Instead:
 
-    1. traffic is reduced to one row per (url, window) with count, population
-       variance, sums and maximum -- partial aggregation absorbs hot URLs;
-    2. page rows are reduced to one row per distinct snapshot with ``m``, the
-       number of identical listings;
-    3. the two small results are joined on url. Averages and the maximum carry
-       over; the sum of sessions is multiplied by ``m``; the sample deviation
-       of ``m`` copies of ``n`` values is ``sqrt(m*n*var_pop / (m*n - 1))``.
+def window_stats(traffic: DataFrame) -> DataFrame:
+    """Mergeable page_view statistics per (url, load window) of staged traffic.
 
-    ``traffic`` and ``pages`` are staged frames.
+    Count, mean and sum of squared deviations (``_m2``) of durations, their
+    maximum, sums and counts of both rates, and the sum of sessions. Partial
+    aggregation per task absorbs hot URLs before the shuffle.
     """
     d = F.col("average_session_duration")
-    windows = (
+    return (
         traffic.where(F.col("event_name") == PAGE_VIEW)
-        .groupBy("full_page_url", "api_query_start_date", "api_query_end_date")
+        .groupBy(*WINDOW_KEYS)
         .agg(
             F.count(d).alias("_n"),
-            F.avg(d).alias("average_session_duration"),
-            F.var_pop(d).alias("_var"),
-            F.max(d).alias("max_average_session_duration"),
-            F.avg("engagement_rate").alias("avg_engagement_rate"),
-            F.avg("bounce_rate").alias("avg_bounce_rate"),
+            F.avg(d).alias("_mean"),
+            (F.var_pop(d) * F.count(d)).alias("_m2"),
+            F.max(d).alias("_max"),
+            F.sum("engagement_rate").alias("_eng_sum"),
+            F.count("engagement_rate").alias("_eng_n"),
+            F.sum("bounce_rate").alias("_bounce_sum"),
+            F.count("bounce_rate").alias("_bounce_n"),
             F.sum("sessions").alias("_sessions"),
         )
     )
+
+
+def merge_window_stats(stats: DataFrame) -> DataFrame:
+    """Combine statistics of the same window computed from different loads or batches.
+
+    Means combine weighted by count; squared deviations add plus each part's
+    offset from the combined mean (the parallel variance formula), which
+    stays exact where the naive sum-of-squares form would cancel.
+    """
+    w = Window.partitionBy(*WINDOW_KEYS)
+    weighted = F.col("_n") * F.col("_mean")
+    mean_all = F.try_divide(F.sum(weighted).over(w), F.sum("_n").over(w))
+    spread = F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_mean_all")) ** 2
+    return (
+        stats.withColumn("_mean_all", mean_all)
+        .groupBy(*WINDOW_KEYS)
+        .agg(
+            F.sum("_n").alias("_n"),
+            F.first("_mean_all").alias("_mean"),
+            F.sum(F.when(F.col("_n") > 0, spread)).alias("_m2"),
+            F.max("_max").alias("_max"),
+            F.sum("_eng_sum").alias("_eng_sum"),
+            F.sum("_eng_n").alias("_eng_n"),
+            F.sum("_bounce_sum").alias("_bounce_sum"),
+            F.sum("_bounce_n").alias("_bounce_n"),
+            F.sum("_sessions").alias("_sessions"),
+        )
+    )
+
+
+def engagement_from_stats(stats: DataFrame, pages: DataFrame) -> DataFrame:
+    """The flagship mart from per-window statistics and staged page rows.
+
+    Page rows are reduced to distinct snapshots with ``_m``, the number of
+    identical listings, and joined on url. Every traffic row of a window meets
+    each of the ``_m`` copies, so sums scale by ``_m``; averages and the maximum
+    do not change; the sample deviation of ``_m`` copies of ``_n`` values is
+    ``sqrt(_m * _m2 / (_m * _n - 1))``.
+    """
     snapshots = pages.groupBy("full_page_url", *PAGE_KEYS).agg(F.count(F.lit(1)).alias("_m"))
     copies = F.col("_m") * F.col("_n")
-    joined = windows.join(snapshots, "full_page_url", "inner")
+    joined = stats.join(snapshots, "full_page_url", "inner")
     return joined.select(
         "full_page_url",
         F.col("api_query_start_date").alias("ga_query_start_date"),
         F.col("api_query_end_date").alias("ga_query_end_date"),
         *PAGE_KEYS,
-        "average_session_duration",
-        F.when(copies > 1, F.sqrt(copies * F.col("_var") / (copies - 1))).alias("stddev_average_session_duration"),
-        "max_average_session_duration",
-        "avg_engagement_rate",
-        "avg_bounce_rate",
+        F.col("_mean").alias("average_session_duration"),
+        F.when(copies > 1, F.sqrt(F.col("_m") * F.col("_m2") / (copies - 1))).alias("stddev_average_session_duration"),
+        F.col("_max").alias("max_average_session_duration"),
+        F.try_divide("_eng_sum", "_eng_n").alias("avg_engagement_rate"),
+        F.try_divide("_bounce_sum", "_bounce_n").alias("avg_bounce_rate"),
         (F.col("_sessions") * F.col("_m")).alias("sum_sessions"),
     )
 
 
+def page_engagement(traffic: DataFrame, pages: DataFrame) -> DataFrame:
+    """Flagship mart: page_view engagement per page snapshot and load window.
+
+    Semantically ``traffic JOIN pages ON url`` grouped by the URL, the load
+    window and four page columns. Written literally it would shuffle every
+    traffic row with the page HTML as a grouping key; instead traffic is
+    reduced to per-window statistics first and only those meet the distinct
+    page snapshots (see ``engagement_from_stats``). ``traffic`` and ``pages``
+    are staged frames.
+    """
+    return engagement_from_stats(window_stats(traffic), pages)
+
+
 def page_engagement_from_raw(traffic_raw: DataFrame, pages_raw: DataFrame) -> DataFrame:
     return page_engagement(stage_traffic(traffic_raw), stage_pages(pages_raw))
 

@@ -1,14 +1,28 @@
-"""Rebuild the flagship engagement mart whenever a batch of traffic lands."""
+"""Keep the flagship engagement mart current as batches of traffic land.
+
+Each micro-batch is loaded onto the traffic table, its own rows are reduced to
+per-window statistics stored under the batch id, and the mart is rebuilt from
+the merged statistics and the page snapshots. No batch rescans the traffic
+already loaded: the statistics table holds one row per (url, load window).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.operators.engagement import page_engagement
+from pagepulse.operators.engagement import engagement_from_stats, merge_window_stats, window_stats
 from pagepulse.operators.staging import stage_pages, stage_traffic
-from pagepulse.sources.sinks import publish_table
-from pagepulse.streaming.ingest import ingested_traffic, load_report_batch
+from pagepulse.schemas import TRAFFIC_RAW
+from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned
+from pagepulse.streaming.ingest import batch_load_id, load_report_batch
+
+
+def _stats_schema(spark: SparkSession) -> T.StructType:
+    empty = spark.createDataFrame([], TRAFFIC_RAW)
+    return window_stats(stage_traffic(empty)).schema
 
 
 def start_refresh_on_arrival(
@@ -23,14 +37,23 @@ def start_refresh_on_arrival(
 ) -> StreamingQuery:
     """Load each micro-batch of responses, then replace the mart over all traffic.
 
-    The batch's rows go to the partition of its batch id, so a replayed batch
-    writes the same rows and the rebuilt mart is unchanged.
+    Statistics of the traffic loaded before the stream are stored once under
+    ``base``; each batch stores statistics of its own rows under its batch id,
+    so a replayed batch overwrites them and the rebuilt mart is unchanged.
     """
+    stats_path = f"{base}/window_stats"
+    if not path_exists(spark, stats_path):
+        append_load(window_stats(stage_traffic(base_traffic)), stats_path, "base", "part")
+    schema = _stats_schema(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_report_batch(spark, batch, batch_id, f"{base}/traffic", f"{base}/report_rejects", f"{base}/loaded_requests")
-        traffic = base_traffic.unionByName(ingested_traffic(spark, base))
-        publish_table(page_engagement(stage_traffic(traffic), stage_pages(pages_raw)), mart_path)
+        traffic_path = f"{base}/traffic"
+        load_report_batch(spark, batch, batch_id, traffic_path, f"{base}/report_rejects", f"{base}/loaded_requests")
+        load_id = batch_load_id(batch_id)
+        loaded = read_partitioned(spark, traffic_path, TRAFFIC_RAW).where(F.col("load_id") == load_id).drop("load_id")
+        append_load(window_stats(stage_traffic(loaded)), stats_path, load_id, "part")
+        stats = merge_window_stats(read_partitioned(spark, stats_path, schema, "part").drop("part"))
+        publish_table(engagement_from_stats(stats, stage_pages(pages_raw)), mart_path)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

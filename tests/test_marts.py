@@ -116,3 +116,18 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(few) == len(many)
+
+
+def test_merged_window_stats_equal_single_pass(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from pagepulse.operators.engagement import engagement_from_stats, merge_window_stats, window_stats
+    from pagepulse.plans.common import pages, traffic
+    from tests.oracle import _close, spark_rows
+
+    t = traffic(spark, sf001)
+    parts = [t.where(F.pmod(F.xxhash64("date_hour_minute", "browser"), F.lit(3)) == i) for i in range(3)]
+    stats = window_stats(parts[0]).unionByName(window_stats(parts[1])).unionByName(window_stats(parts[2]))
+    merged = engagement_from_stats(merge_window_stats(stats), pages(spark, sf001))
+    got, want = spark_rows(merged), spark_rows(engagement.page_engagement(t, pages(spark, sf001)))
+    assert len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
