@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.dates import minute_day
@@ -75,6 +75,28 @@ def duplicate_listings(pages_raw: DataFrame) -> DataFrame:
     )
 
 
+def page_content_changes(pages_raw: DataFrame) -> DataFrame:
+    """Per URL and scrape: ``new``, ``changed`` or ``unchanged`` against the URL's previous scrape.
+
+    A scrape's content is the set of its rows' content hashes (NULL counts as
+    a value), so repeated listings do not read as changes. Only changed and new
+    pages need re-chunking and re-embedding. HTML is hashed before the only
+    shuffle (by url), which both the grouping and the window reuse.
+    """
+    digest = F.coalesce(F.sha2("content", 256), F.lit("<null>")).alias("_digest")
+    hashed = pages_raw.select("url", "scrape_date", digest).repartition("url")
+    snapshots = hashed.groupBy("url", "scrape_date").agg(F.array_sort(F.collect_set("_digest")).alias("_hashes"))
+    previous = Window.partitionBy("url").orderBy("scrape_date")
+    prev_date = F.lag("scrape_date").over(previous)
+    prev_hashes = F.lag("_hashes").over(previous)
+    change = (
+        F.when(prev_date.isNull(), F.lit("new"))
+        .when(prev_hashes != F.col("_hashes"), F.lit("changed"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return snapshots.select("url", "scrape_date", prev_date.alias("previous_scrape_date"), change.alias("change"))
+
+
 LOAD_WINDOW_CHECK_SQL = """
 WITH t AS (
   SELECT api_query_date,
@@ -113,3 +135,13 @@ SELECT url, scrape_date, count(*) AS copies,
                        description, scrape_date)) = 1 AS identical
 FROM pages_raw GROUP BY url, scrape_date HAVING count(*) > 1
 """
+
+PAGE_CONTENT_CHANGES_SQL = """
+WITH s AS (
+  SELECT url, scrape_date, list_sort(list(DISTINCT coalesce(sha256(content), '<null>'))) AS h
+  FROM pages_raw GROUP BY url, scrape_date)
+SELECT url, scrape_date, lag(scrape_date) OVER w AS previous_scrape_date,
+       CASE WHEN lag(scrape_date) OVER w IS NULL THEN 'new'
+            WHEN lag(h) OVER w <> h THEN 'changed' ELSE 'unchanged' END AS change
+FROM s WINDOW w AS (PARTITION BY url ORDER BY scrape_date)
+"""

@@ -121,6 +121,10 @@ def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
     return checks.duplicate_listings(read_table(spark, folder, "pages_raw"))
 
 
+def page_content_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.page_content_changes(read_table(spark, folder, "pages_raw"))
+
+
 def latest_load_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.latest_load_traffic(traffic(spark, folder))
 

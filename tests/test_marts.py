@@ -29,6 +29,7 @@ CASES = [
     ("load_overlap", checks.LOAD_OVERLAP_SQL, False),
     ("unmatched_traffic_urls", checks.UNMATCHED_TRAFFIC_URLS_SQL, False),
     ("duplicate_listings", checks.DUPLICATE_LISTINGS_SQL, False),
+    ("page_content_changes", checks.PAGE_CONTENT_CHANGES_SQL, False),
     ("latest_load_traffic", dedup.LATEST_LOAD_TRAFFIC_SQL, False),
     ("latest_scrape_pages", dedup.LATEST_SCRAPE_PAGES_SQL, False),
     ("page_engagement_latest", dedup.PAGE_ENGAGEMENT_LATEST_SQL, False),
