@@ -8,7 +8,6 @@ write, and a run is reloaded by id with a declared schema.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,5 @@
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from pagepulse.functions.html import article_links as article_rows
 from pagepulse.functions.html import page_fields, sitemap_locs, visible_text
