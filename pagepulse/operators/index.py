@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pagepulse.functions.chunking import html_nodes, markdown_nodes
 from pagepulse.functions.embedding import EmbedderFactory, embed_column
 from pagepulse.schemas import VECTORS
+from pagepulse.session import shared_dir
 from pagepulse.sources.sinks import path_exists, write_partitions
 
 
@@ -35,6 +36,11 @@ def render_document(url, title, content):
     )
 
 
+def document_metadata(url, title):
+    """The two metadata entries a document carries, as a map."""
+    return F.create_map(F.lit("full_page_url"), url, F.lit("title"), title)
+
+
 def document_id(url, title, content):
     """Identifier equal exactly for equal (url, title, content); NULLs are distinct from text."""
     return F.sha2(F.to_json(F.array(F.struct(url.alias("u"), title.alias("t"), content.alias("c")))), 256)
@@ -130,6 +136,38 @@ def embed_chunks(chunks: DataFrame, factory: EmbedderFactory, embedder_name: str
     )
 
 
+def embed_with_reuse(
+    chunks: DataFrame, previous: DataFrame, factory: EmbedderFactory, embedder_name: str, run_id: str
+) -> DataFrame:
+    """Vectors for the distinct chunks of a new run, reusing ``previous`` vectors where possible.
+
+    A chunk whose id and embedder match a vector of the previous run keeps that
+    vector; only the rest are embedded. Re-indexing then costs in proportion
+    to the chunks that changed.
+    """
+    distinct = chunks.dropDuplicates(["chunk_id"])
+    kept = (
+        previous.where(F.col("embedder") == embedder_name)
+        .select("chunk_id", F.col("embedding").alias("_reused"))
+        .dropDuplicates(["chunk_id"])
+    )
+    # Both branches below read the matched chunks: cut the lineage once (a reliable
+    # checkpoint in the shared folder) instead of recomputing mart, documents and chunks twice.
+    shared_dir(chunks.sparkSession)
+    matched = distinct.join(kept, "chunk_id", "left").checkpoint()
+    reused = matched.where(F.col("_reused").isNotNull()).select(
+        "chunk_id", "doc_id", "text", "full_page_url", "title", F.col("_reused").alias("embedding")
+    )
+    fresh = matched.where(F.col("_reused").isNull())
+    rendered = render_document(F.col("full_page_url"), F.col("title"), F.col("text"))
+    embedded = fresh.select(
+        "chunk_id", "doc_id", "text", "full_page_url", "title", embed_column(rendered, factory).alias("embedding")
+    )
+    return reused.unionByName(embedded).select(
+        "*", F.lit(embedder_name).alias("embedder"), F.lit(run_id).alias("run_id")
+    )
+
+
 def reembed_run(vectors: DataFrame, run_id: str, factory: EmbedderFactory, embedder_name: str, new_run_id: str) -> DataFrame:
     """Embed the distinct chunks of an existing run with another model, as a new run."""
     distinct = vectors.where(F.col("run_id") == run_id).dropDuplicates(["chunk_id"])

@@ -94,10 +94,16 @@ def markdown_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Flagship mart -> documents -> chunks -> embeddings, published as one index run."""
-    run_id = run_id or datetime.now(timezone.utc).replace(tzinfo=None).strftime("%m%d%H%M")
-    vectors = index.embed_chunks(index.chunk_documents(_documents(spark, folder)), current_embedder, CURRENT_EMBEDDER, run_id)
+    """Flagship mart -> documents -> chunks -> embeddings, published as one index run.
+
+    Vectors already published for the same chunk by the same model are reused,
+    so only new or changed chunks are embedded.
+    """
+    run_id = run_id or datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%d%H%M%S")
     path = table_dir(spark, folder, "index_builds")
+    previous = index.read_index(spark, path).where(F.col("run_id") != run_id)
+    chunks = index.chunk_documents(_documents(spark, folder))
+    vectors = index.embed_with_reuse(chunks, previous, current_embedder, CURRENT_EMBEDDER, run_id)
     index.publish_run(vectors, path)
     return index.load_run(spark, path, run_id)
 

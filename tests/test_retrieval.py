@@ -136,3 +136,43 @@ def test_inverted_file_recall_on_clustered_vectors(spark):
     distances = {(r["query_id"], r["chunk_id"]): r["distance"] for r in approx.collect()}
     exact_d = {(qid, cid): d for qid, _, cid, d in exact}
     assert all(abs(distances[key] - d) < 1e-9 for key, d in exact_d.items() if key in distances)
+
+
+def test_embed_with_reuse_only_embeds_new_chunks(spark):
+    calls = []
+
+    class Counting(HashedBagOfWords):
+        def embed(self, texts):
+            calls.append(len(texts))
+            return super().embed(texts)
+
+    chunks = spark.createDataFrame(
+        [("a", "d", "alpha", "u", "t"), ("b", "d", "beta", "u", "t"), ("a", "d", "alpha", "u", "t")],
+        "chunk_id string, doc_id string, text string, full_page_url string, title string",
+    )
+    previous = spark.createDataFrame(
+        [("a", [1.0, 0.0], "m"), ("b", [0.0, 1.0], "other")], "chunk_id string, embedding array<float>, embedder string"
+    )
+    out = {r["chunk_id"]: r for r in index.embed_with_reuse(chunks, previous, lambda: Counting(dims=2), "m", "r2").collect()}
+    assert sorted(out) == ["a", "b"]
+    assert list(out["a"]["embedding"]) == [1.0, 0.0] and out["b"]["run_id"] == "r2"
+    assert out["b"]["embedding"] != [0.0, 1.0]
+
+
+def test_document_metadata_map(spark):
+    row = spark.range(1).select(index.document_metadata(F.lit("u"), F.lit(None).cast("string")).alias("m")).first()
+    assert row["m"] == {"full_page_url": "u", "title": None}
+
+
+def test_fetch_pages_with_injected_fetcher(spark):
+    from pagepulse.sources.fetch import fetch_pages
+
+    class FakeFetcher:  # made up for the test: answers from a dict instead of the network
+        pages = {"https://x.example/docs/a": (200, "<main>a</main>")}
+
+        def fetch(self, urls):
+            return [self.pages.get(u, (404, "")) for u in urls]
+
+    urls = spark.createDataFrame([("https://x.example/docs/a",), ("https://x.example/gone",), ("https://x.example/docs/a",)], "url string")
+    got = sorted(tuple(r) for r in fetch_pages(urls, FakeFetcher, 2).collect())
+    assert got == [("https://x.example/docs/a", 200, "<main>a</main>")] * 2 + [("https://x.example/gone", 404, "")]
