@@ -163,8 +163,9 @@ def nearest_chunks(
     """
     q = questions.select("query_id", "embedding")
     c = index.select("chunk_id", "embedding")
-    n_blocks_q = max(1, math.ceil(q.count() / question_block))
-    n_blocks_c = max(1, math.ceil(c.count() / chunk_block))
+    # Block sizing needs only row counts; counting the id columns keeps vectors out of those jobs.
+    n_blocks_q = max(1, math.ceil(questions.select("query_id").count() / question_block))
+    n_blocks_c = max(1, math.ceil(index.select("chunk_id").count() / chunk_block))
     q = q.select(
         F.pmod(F.xxhash64("query_id"), F.lit(n_blocks_q)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1))).alias("cb"),
@@ -372,8 +373,8 @@ def approx_nearest_chunks(
     are exact for their chunks; a true neighbour is missed only when it lies
     outside the probed cells.
     """
-    nc = index.count()
-    nq = questions.count()
+    nc = index.select("chunk_id").count()
+    nq = questions.select("query_id").count()
     n_lists = n_lists or int(min(4096, max(16, round(math.sqrt(nc)))))
     n_probe = n_probe or max(4, math.ceil(2 * math.sqrt(n_lists)))
     centroids = train_centroids(index, n_lists)
@@ -413,6 +414,6 @@ def approx_retrieve(
     """
     index = run_index(vectors, run_id)
     searchable = searchable_questions(questions, index)
-    if index.count() <= exact_limit:
+    if index.select("chunk_id").count() <= exact_limit:
         return nearest_chunks(searchable, index, k, L2)
     return approx_nearest_chunks(searchable, index, k, **ivf)
