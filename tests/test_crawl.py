@@ -18,6 +18,7 @@ HEAD = (
 
 
 def page(head: str, body: str) -> str:
+    # made up for the test: small pages, some deliberately broken, not real crawl output
     return f"<html><head>{head}</head><body>{body}</body></html>"
 
 
@@ -78,6 +79,7 @@ def test_head_rules_ignore_body_tags():
 
 
 def test_visible_text_and_articles():
+    # made up for the test: deliberately malformed markup (unclosed tags, no end tags)
     html = (
         "<html><head><title>A &amp; B</title><style>.x{}</style></head><body><!-- c -->"
         '<article><h2>One</h2> <a href="/p1">x</a><a href="/p2">y</a></article>'

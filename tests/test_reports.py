@@ -14,6 +14,7 @@ from tests.oracle import rows_of, spark_rows
 
 
 def _row(url, sessions="1", users="1"):
+    # made up for the test: one report row with text values, some deliberately uncastable
     dims = ["Chrome", "Graz", "Styria", "Austria", "202403010630", "desktop", "page_view", url, "/"]
     metrics = [users, "12.5", "0.5", "0.5", sessions]
     return {"dimension_values": [{"value": v} for v in dims], "metric_values": [{"value": v} for v in metrics]}
