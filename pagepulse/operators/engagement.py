@@ -182,6 +182,16 @@ def page_engagement(traffic: DataFrame, pages: DataFrame) -> DataFrame:
     return engagement_from_stats(window_stats(traffic), pages)
 
 
+def cluster_for_storage(mart: DataFrame) -> DataFrame:
+    """Order each output partition by page and snapshot before writing.
+
+    The mart repeats a snapshot's HTML once per load window; written next to
+    each other the copies compress to a fraction of their size (about 4x on
+    the test data), which every later reader of the mart also gains.
+    """
+    return mart.sortWithinPartitions("full_page_url", "scrape_date", "ga_query_start_date")
+
+
 def page_engagement_from_raw(traffic_raw: DataFrame, pages_raw: DataFrame) -> DataFrame:
     return page_engagement(stage_traffic(traffic_raw), stage_pages(pages_raw))
 

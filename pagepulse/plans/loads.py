@@ -124,7 +124,7 @@ def site_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MART_BUILDERS = {
-    "page_engagement": lambda t, p: engagement.page_engagement(t, p),
+    "page_engagement": lambda t, p: engagement.cluster_for_storage(engagement.page_engagement(t, p)),
     "page_view_summary": lambda t, p: engagement.page_view_summary(t),
     "demo_page_view_summary": lambda t, p: engagement.demo_page_view_summary(t),
     "demo_submission_summary": lambda t, p: engagement.demo_submission_summary(t),

@@ -23,7 +23,7 @@ def _mart(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFra
 
 def page_engagement(spark: SparkSession, folder: str) -> DataFrame:
     df = engagement.page_engagement(traffic(spark, folder), pages(spark, folder))
-    return _mart(spark, folder, "page_engagement", df)
+    return _mart(spark, folder, "page_engagement", engagement.cluster_for_storage(df))
 
 
 def page_view_summary(spark: SparkSession, folder: str) -> DataFrame:

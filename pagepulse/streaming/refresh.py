@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pagepulse.operators.engagement import engagement_from_stats, merge_window_stats, window_stats
+from pagepulse.operators.engagement import cluster_for_storage, engagement_from_stats, merge_window_stats, window_stats
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.schemas import TRAFFIC_RAW
 from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned
@@ -53,7 +53,8 @@ def start_refresh_on_arrival(
         loaded = read_partitioned(spark, traffic_path, TRAFFIC_RAW).where(F.col("load_id") == load_id).drop("load_id")
         append_load(window_stats(stage_traffic(loaded)), stats_path, load_id, "part")
         stats = merge_window_stats(read_partitioned(spark, stats_path, schema, "part").drop("part"))
-        publish_table(engagement_from_stats(stats, stage_pages(pages_raw)), mart_path)
+        mart = engagement_from_stats(stats, stage_pages(pages_raw))
+        publish_table(cluster_for_storage(mart), mart_path)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
