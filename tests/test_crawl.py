@@ -140,3 +140,18 @@ def test_markup_windows_cover_whole_page(spark):
     assert windows[1]["xpath_tags_seq"][0][:4] == [tag_id("html"), tag_id("body"), tag_id("p"), tag_id("b")]
     rows = crawl.markup_features(_pages(spark, [("u", html)]), window=3).collect()
     assert [r["window"] for r in rows] == [0, 1]
+
+
+def test_extraction_agrees_with_stored_scrapes(spark, sf001):
+    """Pages stored by earlier scrapes carry the same metadata the extraction finds now."""
+    from pyspark.sql import functions as F
+
+    from pagepulse.operators import dedup
+
+    extracted = crawl.extract_pages(read_table(spark, sf001, "site_pages")).dropDuplicates(["url"])
+    stored = dedup.latest_scrape_pages(read_table(spark, sf001, "pages_raw")).dropDuplicates(["url"])
+    joined = extracted.alias("e").join(stored.alias("p"), "url")
+    assert joined.count() > 0
+    for column in ["title", "description", "canonical", "alternate", "tags", "author", "date"]:
+        differing = joined.where(~F.col(f"e.{column}").eqNullSafe(F.col(f"p.{column}"))).count()
+        assert differing == 0, column
