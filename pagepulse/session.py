@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition size after adaptive coalescing; set
+    # spark.sql.shuffle.partitions to (largest shuffle bytes / 128 MiB) on a cluster.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # HTML rows are large; smaller Arrow batches keep Python workers' memory flat.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
