@@ -33,14 +33,25 @@ L2 = "l2"
 COSINE = "cosine"
 
 
+def run_rows(vectors: DataFrame, run_id: str) -> DataFrame:
+    """All stored rows of one run, copies included."""
+    return vectors.where(F.col("run_id") == run_id)
+
+
 def run_index(vectors: DataFrame, run_id: str) -> DataFrame:
     """One row per distinct chunk of a run (copies within a run are equal)."""
-    return vectors.where(F.col("run_id") == run_id).dropDuplicates(["chunk_id"])
+    return run_rows(vectors, run_id).dropDuplicates(["chunk_id"])
 
 
 def run_signature(index: DataFrame) -> DataFrame:
-    """The run's embedder and its vector lengths: one row per embedder (a run has one)."""
-    return index.groupBy("embedder").agg(F.collect_set(F.size("embedding")).alias("dims"))
+    """The run's embedder and its vector lengths: one row per embedder (a run has one).
+
+    Copies do not change it, so it can be taken from the run's raw rows; only
+    sizes reach the aggregation, never the vectors.
+    """
+    return index.select("embedder", F.size("embedding").alias("_dims")).groupBy("embedder").agg(
+        F.collect_set("_dims").alias("dims")
+    )
 
 
 def classify_questions(questions: DataFrame, index: DataFrame) -> DataFrame:
@@ -188,8 +199,7 @@ def nearest_chunks(
 
 def retrieve(questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 2, metric: str = L2) -> DataFrame:
     """Nearest chunks of one index run for every question searchable against it."""
-    index = run_index(vectors, run_id)
-    return nearest_chunks(searchable_questions(questions, index), index, k, metric)
+    return nearest_chunks(searchable_questions(questions, run_rows(vectors, run_id)), run_index(vectors, run_id), k, metric)
 
 
 def answer_context(hits: DataFrame, index: DataFrame) -> DataFrame:
@@ -413,7 +423,7 @@ def approx_retrieve(
     runs use the inverted-file search, which may miss a few neighbours.
     """
     index = run_index(vectors, run_id)
-    searchable = searchable_questions(questions, index)
+    searchable = searchable_questions(questions, run_rows(vectors, run_id))
     if index.select("chunk_id").count() <= exact_limit:
         return nearest_chunks(searchable, index, k, L2)
     return approx_nearest_chunks(searchable, index, k, **ivf)

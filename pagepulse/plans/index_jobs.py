@@ -125,8 +125,7 @@ def approx_retrieve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    idx = retrieval.run_index(_vectors(spark, folder), CURRENT_RUN)
-    return retrieval.question_rejects(_questions(spark, folder), idx)
+    return retrieval.question_rejects(_questions(spark, folder), retrieval.run_rows(_vectors(spark, folder), CURRENT_RUN))
 
 
 def answer_context(spark: SparkSession, folder: str) -> DataFrame:
