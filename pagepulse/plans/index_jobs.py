@@ -38,12 +38,16 @@ def index_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _documents(spark, folder)
 
 
+def _distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return index.distinct_documents(traffic(spark, folder), pages(spark, folder))
+
+
 def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return index.chunk_documents(_documents(spark, folder))
+    return index.chunk_documents(_distinct_documents(spark, folder))
 
 
 def embed_chunks(spark: SparkSession, folder: str, run_id: str = "current") -> DataFrame:
-    chunks = index.chunk_documents(_documents(spark, folder))
+    chunks = index.chunk_documents(_distinct_documents(spark, folder))
     return index.embed_chunks(chunks, current_embedder, CURRENT_EMBEDDER, run_id)
 
 
@@ -102,7 +106,7 @@ def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = N
     run_id = run_id or datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%d%H%M%S")
     path = table_dir(spark, folder, "index_builds")
     previous = index.read_index(spark, path).where(F.col("run_id") != run_id)
-    chunks = index.chunk_documents(_documents(spark, folder))
+    chunks = index.chunk_documents(_distinct_documents(spark, folder))
     vectors = index.embed_with_reuse(chunks, previous, current_embedder, CURRENT_EMBEDDER, run_id)
     index.publish_run(vectors, path)
     return index.load_run(spark, path, run_id)

@@ -176,3 +176,14 @@ def test_fetch_pages_with_injected_fetcher(spark):
     urls = spark.createDataFrame([("https://x.example/docs/a",), ("https://x.example/gone",), ("https://x.example/docs/a",)], "url string")
     got = sorted(tuple(r) for r in fetch_pages(urls, FakeFetcher, 2).collect())
     assert got == [("https://x.example/docs/a", 200, "<main>a</main>")] * 2 + [("https://x.example/gone", 404, "")]
+
+
+def test_distinct_documents_equal_deduplicated_mart_documents(spark, sf001, odd):
+    from pagepulse.operators.engagement import page_engagement
+    from pagepulse.plans.common import pages, traffic
+
+    for folder in (sf001, odd):
+        t, p = traffic(spark, folder), pages(spark, folder)
+        direct = sorted(map(tuple, index.distinct_documents(t, p).collect()))
+        via_mart = sorted(map(tuple, index.to_documents(page_engagement(t, p)).dropDuplicates(["doc_id"]).collect()))
+        assert direct == via_mart
