@@ -60,6 +60,34 @@ def page_views_by_browser(traffic: DataFrame) -> DataFrame:
     )
 
 
+def engagement_by_page_kind(traffic: DataFrame) -> DataFrame:
+    """Daily page_view engagement per page kind (blog, docs, or NULL for other pages).
+
+    Rows are counted as loaded (overlapping loads count twice, as in the event
+    marts); unparsable minutes are left out.
+    """
+    from pagepulse.functions.dates import minute_day
+    from pagepulse.functions.urls import page_kind
+
+    views = traffic.where(F.col("event_name") == "page_view").select(
+        minute_day(F.col("date_hour_minute")).alias("day"),
+        page_kind(F.col("full_page_url")).alias("kind"),
+        "average_session_duration",
+        "engagement_rate",
+        "sessions",
+    )
+    return (
+        views.where(F.col("day").isNotNull())
+        .groupBy("day", "kind")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("sessions").alias("sessions"),
+            F.avg("average_session_duration").alias("average_session_duration"),
+            F.avg("engagement_rate").alias("avg_engagement_rate"),
+        )
+    )
+
+
 def slice_dimension(traffic: DataFrame, column: str, value: str) -> DataFrame:
     """All rows whose ``column`` equals ``value`` exactly."""
     return traffic.where(F.col(column) == value)
@@ -160,3 +188,15 @@ SELECT count(*) FILTER (WHERE url IS NULL) AS url_nulls,
        count(*) FILTER (WHERE content = '') AS empty_content
 FROM pages_raw
 """
+
+ENGAGEMENT_BY_PAGE_KIND_SQL = """
+WITH v AS (
+  SELECT CAST(try_strptime(dateHourMinute, '%Y%m%d%H%M') AS DATE) AS day,
+         CASE WHEN contains(fullPageUrl, 'blog') THEN 'blog'
+              WHEN contains(fullPageUrl, 'docs') OR contains(fullPageUrl, 'engineering') THEN 'docs' END AS kind,
+         averageSessionDuration, engagementRate, sessions
+  FROM traffic_raw WHERE eventName = 'page_view')
+SELECT day, kind, count(*) AS rows, CAST(sum(sessions) AS BIGINT) AS sessions,
+       avg(averageSessionDuration) AS average_session_duration, avg(engagementRate) AS avg_engagement_rate
+FROM v WHERE day IS NOT NULL GROUP BY day, kind
+"""

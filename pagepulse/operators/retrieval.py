@@ -221,6 +221,31 @@ def answer_context(hits: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def answer_sources(hits: DataFrame, index: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Pages that retrieved chunks come from: how often they answer, and the traffic they get.
+
+    One row per source page of any retrieved chunk: ``retrieved`` (hits),
+    ``questions`` (distinct questions served), ``top_hits`` (hits at rank 1),
+    and the page's page_view ``views`` and ``sessions`` (0 when it has none),
+    so well-used answers on little-read pages stand out. Traffic is reduced
+    per URL before it meets the (small) per-page hit counts.
+    """
+    sources = hits.join(index.select("chunk_id", "full_page_url"), "chunk_id").groupBy("full_page_url").agg(
+        F.count(F.lit(1)).alias("retrieved"),
+        F.count_distinct("query_id").alias("questions"),
+        F.count_if(F.col("rank") == 1).alias("top_hits"),
+    )
+    views = (
+        traffic.where(F.col("event_name") == "page_view")
+        .groupBy("full_page_url")
+        .agg(F.count(F.lit(1)).alias("views"), F.sum("sessions").alias("sessions"))
+    )
+    return sources.join(views, "full_page_url", "left").select(
+        "full_page_url", "retrieved", "questions", "top_hits",
+        F.coalesce("views", F.lit(0)).alias("views"), F.coalesce("sessions", F.lit(0)).alias("sessions"),
+    )
+
+
 _PAIR_SQL = """
 WITH idx AS (
   SELECT chunk_id, any_value(embedding) AS embedding
@@ -427,3 +452,22 @@ def approx_retrieve(
     if index.select("chunk_id").count() <= exact_limit:
         return nearest_chunks(searchable, index, k, L2)
     return approx_nearest_chunks(searchable, index, k, **ivf)
+
+# Source pages of the two nearest chunks (squared L2) of run 0529, with their page_view traffic.
+ANSWER_SOURCES_SQL = _PAIR_SQL.format(distance=_L2_DISTANCE) + """,
+top AS (
+  SELECT ranked.query_id, ranked.rank, v.full_page_url
+  FROM ranked JOIN (SELECT chunk_id, any_value(full_page_url) AS full_page_url
+                    FROM vectors WHERE run_id = '0529' GROUP BY chunk_id) v USING (chunk_id)
+  WHERE rank <= 2),
+s AS (
+  SELECT full_page_url, count(*) AS retrieved, count(DISTINCT query_id) AS questions,
+         count(*) FILTER (WHERE rank = 1) AS top_hits
+  FROM top GROUP BY full_page_url),
+t AS (
+  SELECT fullPageUrl AS full_page_url, count(*) AS views, CAST(sum(sessions) AS BIGINT) AS sessions
+  FROM traffic_raw WHERE eventName = 'page_view' GROUP BY fullPageUrl)
+SELECT s.full_page_url, retrieved, questions, top_hits, coalesce(views, 0) AS views,
+       CAST(coalesce(t.sessions, 0) AS BIGINT) AS sessions
+FROM s LEFT JOIN t USING (full_page_url)
+"""

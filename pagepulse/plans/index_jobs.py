@@ -138,6 +138,13 @@ def answer_context(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.answer_context(hits, retrieval.run_index(vectors, CURRENT_RUN))
 
 
+def answer_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Source pages of retrieved answers (current run, k = 2) with their page_view traffic."""
+    vectors = _vectors(spark, folder)
+    hits = retrieval.retrieve(_questions(spark, folder), vectors, CURRENT_RUN, k=2)
+    return retrieval.answer_sources(hits, retrieval.run_index(vectors, CURRENT_RUN), traffic(spark, folder))
+
+
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Every searchable question answered from its two nearest chunks of the current run."""
     questions = _questions(spark, folder)

@@ -77,6 +77,10 @@ def page_views_by_browser(spark: SparkSession, folder: str) -> DataFrame:
     return explore.page_views_by_browser(traffic(spark, folder))
 
 
+def engagement_by_page_kind(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.engagement_by_page_kind(traffic(spark, folder))
+
+
 def country_rows(spark: SparkSession, folder: str, country: str = "Austria") -> DataFrame:
     return explore.slice_dimension(traffic(spark, folder), "country", country)
 

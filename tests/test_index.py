@@ -14,6 +14,7 @@ CASES = [
     ("retrieve_cosine", index_jobs, retrieval.RETRIEVE_COSINE_SQL),
     ("question_rejects", index_jobs, retrieval.QUESTION_REJECTS_SQL),
     ("answer_context", index_jobs, retrieval.ANSWER_CONTEXT_SQL),
+    ("answer_sources", index_jobs, retrieval.ANSWER_SOURCES_SQL),
     ("flatten_report", loads, reports.FLATTEN_REPORT_SQL),
     ("report_load_stamps", loads, reports.REPORT_LOAD_STAMPS_SQL),
 ]

@@ -125,3 +125,22 @@ def test_refresh_on_arrival_equals_mart_over_all_traffic(spark, sf001):
     from tests.oracle import _close
 
     assert all(_close(g, w) for g, w in zip(got, want))
+
+
+def test_ensure_scheme_is_idempotent(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet="htps:/wex.HTP", max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in samples], "u string")
+    once = df.select(ensure_scheme(F.col("u")).alias("u"))
+    rows = once.select("u", ensure_scheme(F.col("u")).alias("twice")).collect()
+    assert all(r["u"] == r["twice"] for r in rows)
+    assert all(r["u"].startswith("http") for r in rows)
