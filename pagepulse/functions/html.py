@@ -11,6 +11,7 @@ ancestor's end tag, or at the end of the page.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from html.parser import HTMLParser
 
@@ -39,6 +40,22 @@ SITEMAP_NS = "http://www.sitemaps.org/schemas/sitemap/0.9"
 XML_SPACE = " \t\r\n"
 
 
+_UNTERMINATED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+
+
+def feed_whole(parser: HTMLParser, html: str) -> None:
+    """Feed a whole document and close the parser.
+
+    A tag, comment or declaration still open at the end of the input is
+    markup cut short, not text (as an HTML tokenizer treats it), so it is
+    dropped instead of being flushed as character data.
+    """
+    parser.feed(html)
+    if _UNTERMINATED_MARKUP.match(parser.rawdata):
+        parser.rawdata = ""
+    parser.close()
+
+
 class _Element:
     __slots__ = ("tag", "attrs", "start", "role", "texts", "first_href", "seen_a")
 
@@ -168,7 +185,6 @@ class PageScan(HTMLParser):
                 el.texts.append(data)
 
     def finish(self) -> "PageScan":
-        self.close()
         end = len(self.html)
         while self.stack:
             self._close(self.stack.pop(), end)
@@ -177,7 +193,7 @@ class PageScan(HTMLParser):
 
 def scan_page(html: str | None) -> PageScan:
     scan = PageScan(html or "")
-    scan.feed(html or "")
+    feed_whole(scan, html or "")
     return scan.finish()
 
 

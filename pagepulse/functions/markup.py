@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-from pagepulse.functions.html import RAW_TEXT_ELEMENTS, VOID_ELEMENTS
+from pagepulse.functions.html import RAW_TEXT_ELEMENTS, VOID_ELEMENTS, feed_whole
 
 _WORD = re.compile(r"\w+|[^\w\s]", re.UNICODE)
 
@@ -74,8 +74,7 @@ class _TextNodes(HTMLParser):
 def markup_windows(html: str | None, tokenizer, window: int = 512, max_depth: int = 50) -> list[dict]:
     """Token windows of one page with per-token XPath tag and subscript id sequences."""
     parser = _TextNodes()
-    parser.feed(html or "")
-    parser.close()
+    feed_whole(parser, html or "")
     ids, tags, subs = [], [], []
     for path, text in parser.nodes:
         path = path[-max_depth:]

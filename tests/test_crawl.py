@@ -155,3 +155,11 @@ def test_extraction_agrees_with_stored_scrapes(spark, sf001):
     for column in ["title", "description", "canonical", "alternate", "tags", "author", "date"]:
         differing = joined.where(~F.col(f"e.{column}").eqNullSafe(F.col(f"p.{column}"))).count()
         assert differing == 0, column
+
+
+def test_markup_cut_short_at_the_end_is_dropped():
+    # made up for the test: pages truncated in the middle of a tag or comment
+    assert visible_text('<p>a</p><p class="x') == "a"
+    assert visible_text("<p>a<!-- never closed") == "a"
+    assert visible_text("<p>a</p></di") == "a"
+    assert visible_text("a < b and c > d<") == "a < b and c > d<"
