@@ -105,16 +105,17 @@ def typed_rows(responses: DataFrame) -> DataFrame:
     return stamped.select(*dims, *metrics, "api_query_date", "api_query_start_date", "api_query_end_date")
 
 
-def load_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_responses(responses: DataFrame, status: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The daily load as a pure transform: (traffic rows to append, rejected responses).
 
     Only responses that pass ``classify_responses`` are exploded; the kept ids
     are a small side that adaptive execution broadcasts once its size is known.
+    Pass a persisted ``status`` to classify once for both outputs.
     """
-    status = classify_responses(responses)
+    status = classify_responses(responses) if status is None else status
     kept = status.where(F.col("reason").isNull()).select("response_id")
     rows = typed_rows(responses.join(kept, "response_id", "left_semi"))
-    return rows.select([F.col(f.name) for f in TRAFFIC_RAW.fields]), status.where(F.col("reason").isNotNull())
+    return rows.select([f.name for f in TRAFFIC_RAW.fields]), status.where(F.col("reason").isNotNull())
 
 
 FLATTEN_REPORT_SQL = """

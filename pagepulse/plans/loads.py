@@ -27,9 +27,14 @@ def load_traffic(spark: SparkSession, responses: DataFrame, traffic_path: str, r
 
     Returns the rows appended by this load, read back from the table.
     """
-    rows, rejects = reports.load_responses(responses)
-    append_load(rejects, rejects_path, load_id)
-    append_load(rows, traffic_path, load_id)
+    # The status is a few ids per response; keeping it lets both writes share one classification.
+    status = reports.classify_responses(responses).persist()
+    try:
+        rows, rejects = reports.load_responses(responses, status)
+        append_load(rejects, rejects_path, load_id)
+        append_load(rows, traffic_path, load_id)
+    finally:
+        status.unpersist()
     return read_partitioned(spark, traffic_path, TRAFFIC_RAW).where(F.col("load_id") == load_id).drop("load_id")
 
 
@@ -102,24 +107,46 @@ def scrape_candidates(site_pages: DataFrame, sitemaps: DataFrame) -> DataFrame:
     return site_pages.where(is_content_url(F.col("url"))).join(listed, ["sitemap_id", "url"], "left_semi")
 
 
-def scrape_rows(site_pages: DataFrame, sitemaps: DataFrame, scrape_ts: datetime) -> tuple[DataFrame, DataFrame]:
-    """(page rows in the pages table's columns, rejected fetches) for one scrape."""
-    extracted = crawl.extract_with_errors(scrape_candidates(site_pages, sitemaps))
+def split_scrape(extracted: DataFrame, scrape_ts: datetime) -> tuple[DataFrame, DataFrame]:
+    """(page rows in the pages table's columns, rejected fetches) of extracted pages."""
     stamp = F.lit(scrape_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     rows = extracted.where(F.col("error").isNull()).select(*PAGE_FIELDS, stamp.alias("scrape_date"))
     rejects = extracted.where(F.col("error").isNotNull()).select("fetch_id", "url", "error")
     return rows, rejects
 
 
+def scrape_rows(site_pages: DataFrame, sitemaps: DataFrame, scrape_ts: datetime) -> tuple[DataFrame, DataFrame]:
+    """(page rows in the pages table's columns, rejected fetches) for one scrape."""
+    return split_scrape(crawl.extract_with_errors(scrape_candidates(site_pages, sitemaps)), scrape_ts)
+
+
+def write_scrape(site_pages: DataFrame, sitemaps: DataFrame, scrape_ts: datetime, pages_path: str, rejects_path: str, load_id: str) -> None:
+    """Extract candidates once and append both the page rows and the quarantined fetches.
+
+    The extracted fields are persisted between the two writes, so every page's
+    HTML is parsed once.
+    """
+    extracted = crawl.extract_with_errors(scrape_candidates(site_pages, sitemaps)).persist()
+    try:
+        rows, rejects = split_scrape(extracted, scrape_ts)
+        append_load(rejects, rejects_path, load_id)
+        append_load(rows, pages_path, load_id)
+    finally:
+        extracted.unpersist()
+
+
 def site_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
     """Scrape every listed content page and append one snapshot to the pages table."""
     load_id = new_load_id()
-    rows, rejects = scrape_rows(
-        read_table(spark, folder, "site_pages"), read_table(spark, folder, "sitemaps"), datetime.now(timezone.utc).replace(tzinfo=None)
-    )
-    append_load(rejects, table_dir(spark, folder, "tables", "page_rejects"), load_id)
     pages_path = table_dir(spark, folder, "tables", "pages")
-    append_load(rows, pages_path, load_id)
+    write_scrape(
+        read_table(spark, folder, "site_pages"),
+        read_table(spark, folder, "sitemaps"),
+        datetime.now(timezone.utc).replace(tzinfo=None),
+        pages_path,
+        table_dir(spark, folder, "tables", "page_rejects"),
+        load_id,
+    )
     return read_partitioned(spark, pages_path, PAGES_RAW).where(F.col("load_id") == load_id).drop("load_id")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators import reports
-from pagepulse.plans.loads import scrape_rows
+from pagepulse.plans.loads import write_scrape
 from pagepulse.schemas import PAGES_RAW, TRAFFIC_RAW
 from pagepulse.sources.sinks import append_load, read_partitioned
 
@@ -80,14 +80,8 @@ def start_crawl_ingest(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = batch_load_id(batch_id)
-        batch = batch.persist()
-        try:
-            rows, rejects = scrape_rows(batch, sitemaps, datetime.now(timezone.utc).replace(tzinfo=None))
-            append_load(rejects, f"{base}/page_rejects", load_id)
-            append_load(rows, f"{base}/pages", load_id)
-        finally:
-            batch.unpersist()
+        scrape_ts = datetime.now(timezone.utc).replace(tzinfo=None)
+        write_scrape(batch, sitemaps, scrape_ts, f"{base}/pages", f"{base}/page_rejects", batch_load_id(batch_id))
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
