@@ -80,11 +80,12 @@ def page_content_changes(pages_raw: DataFrame) -> DataFrame:
 
     A scrape's content is the set of its rows' content hashes (NULL counts as
     a value), so repeated listings do not read as changes. Only changed and new
-    pages need re-chunking and re-embedding. HTML is hashed before the only
-    shuffle (by url), which both the grouping and the window reuse.
+    pages need re-chunking and re-embedding. HTML is hashed before any shuffle;
+    repeated listings collapse in the partial aggregation, so the window over a
+    url sees one row per scrape however often the url was listed.
     """
     digest = F.coalesce(F.sha2("content", 256), F.lit("<null>")).alias("_digest")
-    hashed = pages_raw.select("url", "scrape_date", digest).repartition("url")
+    hashed = pages_raw.select("url", "scrape_date", digest)
     snapshots = hashed.groupBy("url", "scrape_date").agg(F.array_sort(F.collect_set("_digest")).alias("_hashes"))
     previous = Window.partitionBy("url").orderBy("scrape_date")
     prev_date = F.lag("scrape_date").over(previous)

@@ -1,9 +1,11 @@
 """Opt-in deduplication: latest load per traffic combination, latest scrape per page.
 
 Both keep every distinct row of the winning load or scrape and collapse exact
-copies. One shuffle each: the window is hash-partitioned on the key, and the
-following DISTINCT over all columns is already clustered by that key, so it
-runs in the same stage.
+copies. Copies collapse first, in a DISTINCT whose partial aggregation runs
+before any shuffle, so a key repeated by replayed loads or repeated listings
+never gathers its copies into one task. The window over the key then sees at
+most one row per load (or scrape) and variant, which bounds every window
+partition by the number of loads, not by the data.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pagepulse.operators.staging import STAGED_DIMENSIONS, stage_pages
 
 
 def latest_rows(df: DataFrame, keys: list[str], order_column: str) -> DataFrame:
-    """Rows whose ``order_column`` is the greatest within their key; copies collapse."""
+    """Rows whose ``order_column`` is the greatest within their key (NULL keys equal); copies collapse."""
     latest = F.max(order_column).over(Window.partitionBy(*keys))
-    return df.withColumn("_latest", latest).where(F.col(order_column) == F.col("_latest")).drop("_latest").distinct()
+    distinct = df.distinct()
+    return distinct.withColumn("_latest", latest).where(F.col(order_column) == F.col("_latest")).drop("_latest")
 
 
 def latest_load_traffic(traffic: DataFrame) -> DataFrame:

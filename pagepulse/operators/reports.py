@@ -8,7 +8,7 @@ nested rows, so nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.dates import format_run_time, resolve_date
@@ -72,13 +72,21 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.size(F.filter("rows", _row_is_bad)).alias("bad_rows").cast("bigint"),
     )
     loadable = (F.col("_n") > 0) & (F.col("bad_rows") == 0)
-    first = Window.partitionBy("request_id", loadable).orderBy("landed_at", "response_id")
+    status = status.withColumn("_loadable", loadable)
+    # The first-landed loadable response of each request, by a partial aggregate
+    # (no window gathers a request's many re-landed copies into one task).
+    first = (
+        status.where("_loadable")
+        .groupBy("request_id")
+        .agg(F.min(F.struct("landed_at", "response_id"))["response_id"].alias("_first"))
+    )
+    status = status.join(first, "request_id", "left")
     return status.select(
         "response_id",
         "request_id",
         F.when(F.col("_n") <= 0, F.lit("empty"))
         .when(F.col("bad_rows") > 0, F.lit("bad_metric"))
-        .when(F.row_number().over(first) > 1, F.lit("repeat_request"))
+        .when(F.col("response_id") != F.col("_first"), F.lit("repeat_request"))
         .alias("reason"),
         "bad_rows",
     )

@@ -103,7 +103,7 @@ def scrape_candidates(site_pages: DataFrame, sitemaps: DataFrame) -> DataFrame:
     The URL test is applied to the fetch first (it is implied by the listing
     check), so pages the crawl drops never reach the semi-join.
     """
-    listed = crawl.sitemap_urls(sitemaps).where(F.col("kept")).select("sitemap_id", "url")
+    listed = crawl.sitemap_urls(sitemaps).where(F.col("kept")).select("sitemap_id", "url").distinct()
     return site_pages.where(is_content_url(F.col("url"))).join(listed, ["sitemap_id", "url"], "left_semi")
 
 
