@@ -158,9 +158,20 @@ def extract_with_errors(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_pages(site_pages: DataFrame) -> DataFrame:
-    """Fields of every fetched page that breaks no required rule."""
-    return extract_with_errors(site_pages).where(F.col("error").isNull()).select(*EXTRACTED_COLUMNS)
+def extract_pages(site_pages: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Fields of every fetched page that breaks no required rule.
+
+    ``on_error="quarantine"`` leaves rule breakers out (see
+    ``page_extraction_rejects``); ``on_error="raise"`` fails the job at the
+    first page that breaks a rule, naming the rule and the URL.
+    """
+    extracted = extract_with_errors(site_pages)
+    if on_error == "raise":
+        failure = F.raise_error(F.concat(F.lit("page breaks rule "), F.col("error"), F.lit(": "), F.col("url")))
+        extracted = extracted.withColumn("error", F.when(F.col("error").isNotNull(), failure.cast("string")))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'raise', not {on_error!r}")
+    return extracted.where(F.col("error").isNull()).select(*EXTRACTED_COLUMNS)
 
 
 def page_extraction_rejects(site_pages: DataFrame) -> DataFrame:

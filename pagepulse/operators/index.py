@@ -62,18 +62,11 @@ def to_documents(page_engagement: DataFrame) -> DataFrame:
     )
 
 
-def distinct_documents(traffic: DataFrame, pages: DataFrame) -> DataFrame:
-    """The distinct documents of ``to_documents(page_engagement(traffic, pages))``, computed directly.
-
-    A snapshot becomes a document exactly when its URL has page_view traffic,
-    so a semi-join against the distinct page_view URLs replaces building the
-    mart, whose rows repeat every snapshot once per load window. ``traffic``
-    and ``pages`` are staged frames.
-    """
-    viewed = traffic.where(F.col("event_name") == "page_view").select("full_page_url").distinct()
+def documents_for_urls(viewed_urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Distinct documents of the staged page snapshots whose URL is in ``viewed_urls``."""
     content = F.col("content")
     snapshots = pages.where(content.isNotNull() & (content != "")).select("full_page_url", "title", "content").distinct()
-    docs = snapshots.join(viewed, "full_page_url", "left_semi")
+    docs = snapshots.join(viewed_urls.select("full_page_url").distinct(), "full_page_url", "left_semi")
     url, title = F.col("full_page_url"), F.col("title")
     return docs.select(
         document_id(url, title, content).alias("doc_id"),
@@ -84,6 +77,18 @@ def distinct_documents(traffic: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def distinct_documents(traffic: DataFrame, pages: DataFrame) -> DataFrame:
+    """The distinct documents of ``to_documents(page_engagement(traffic, pages))``, computed directly.
+
+    A snapshot becomes a document exactly when its URL has page_view traffic,
+    so a semi-join against the distinct page_view URLs replaces building the
+    mart, whose rows repeat every snapshot once per load window. ``traffic``
+    and ``pages`` are staged frames.
+    """
+    viewed = traffic.where(F.col("event_name") == "page_view").select("full_page_url")
+    return documents_for_urls(viewed, pages)
+
+
 _NODES = T.ArrayType(T.StructType([T.StructField("tag", T.StringType()), T.StructField("text", T.StringType())]))
 
 

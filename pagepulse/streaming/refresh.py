@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators.engagement import cluster_for_storage, engagement_from_stats, merge_window_stats, window_stats
+from pagepulse.operators.index import chunk_documents, documents_for_urls, embed_with_reuse, publish_run, read_index
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.schemas import TRAFFIC_RAW
 from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned
@@ -34,12 +35,19 @@ def start_refresh_on_arrival(
     mart_path: str,
     checkpoint: str,
     available_now: bool = True,
+    index_path: str | None = None,
+    embedder_factory=None,
+    embedder_name: str | None = None,
 ) -> StreamingQuery:
     """Load each micro-batch of responses, then replace the mart over all traffic.
 
     Statistics of the traffic loaded before the stream are stored once under
     ``base``; each batch stores statistics of its own rows under its batch id,
     so a replayed batch overwrites them and the rebuilt mart is unchanged.
+
+    With ``index_path`` and an embedder, each batch also publishes an index run
+    named after the batch: the distinct documents of the viewed pages are
+    chunked, and only chunks without a vector from an earlier run are embedded.
     """
     stats_path = f"{base}/window_stats"
     if not path_exists(spark, stats_path):
@@ -55,6 +63,12 @@ def start_refresh_on_arrival(
         stats = merge_window_stats(read_partitioned(spark, stats_path, schema, "part").drop("part"))
         mart = engagement_from_stats(stats, stage_pages(pages_raw))
         publish_table(cluster_for_storage(mart), mart_path)
+        if index_path is not None:
+            run_id = load_id
+            docs = documents_for_urls(stats.select("full_page_url"), stage_pages(pages_raw))
+            previous = read_index(spark, index_path).where(F.col("run_id") != run_id)
+            vectors = embed_with_reuse(chunk_documents(docs), previous, embedder_factory, embedder_name, run_id)
+            publish_run(vectors, index_path)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -163,3 +163,13 @@ def test_markup_cut_short_at_the_end_is_dropped():
     assert visible_text("<p>a<!-- never closed") == "a"
     assert visible_text("<p>a</p></di") == "a"
     assert visible_text("a < b and c > d<") == "a < b and c > d<"
+
+
+def test_extraction_can_fail_fast(spark):
+    import pytest
+
+    good = ("https://x.example/docs/ok", page(HEAD, "<main>m</main>"))
+    bad = ("https://x.example/docs/bad", page(HEAD, "<p>no body</p>"))
+    assert crawl.extract_pages(_pages(spark, [good]), on_error="raise").count() == 1
+    with pytest.raises(Exception, match="page breaks rule body"):
+        crawl.extract_pages(_pages(spark, [good, bad]), on_error="raise").collect()

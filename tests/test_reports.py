@@ -144,3 +144,27 @@ def test_ensure_scheme_is_idempotent(spark):
     rows = once.select("u", ensure_scheme(F.col("u")).alias("twice")).collect()
     assert all(r["u"] == r["twice"] for r in rows)
     assert all(r["u"].startswith("http") for r in rows)
+
+
+def test_refresh_can_publish_an_index_per_batch(spark, sf001, scratch):
+    from pagepulse.functions.embedding import HashedBagOfWords
+    from pagepulse.operators.index import read_index
+    from pagepulse.sources.tables import stream_table
+    from pagepulse.streaming.refresh import start_refresh_on_arrival
+
+    base, index_path = os.path.join(scratch, "refresh"), os.path.join(scratch, "index")
+    query = start_refresh_on_arrival(
+        spark,
+        stream_table(spark, sf001, "report_responses"),
+        read_table(spark, sf001, "traffic_raw"),
+        read_table(spark, sf001, "pages_raw"),
+        base,
+        os.path.join(base, "mart"),
+        os.path.join(base, "_checkpoint"),
+        index_path=index_path,
+        embedder_factory=HashedBagOfWords,
+        embedder_name="hashed-bow-64",
+    )
+    query.awaitTermination()
+    runs = read_index(spark, index_path).groupBy("run_id").count().collect()
+    assert len(runs) == 1 and runs[0]["count"] > 0
