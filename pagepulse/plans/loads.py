@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.dates import format_run_time, minute_day
 from pagepulse.functions.urls import is_content_url
 from pagepulse.operators import crawl, engagement, reports
 from pagepulse.operators.staging import stage_pages, stage_traffic
@@ -63,7 +64,6 @@ def report_load_stamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_window(spark: SparkSession, folder: str, start: str = "2026-04-01", end: str = "2026-04-07") -> DataFrame:
     """Staged traffic whose minute falls on a day from ``start`` to ``end``, both included."""
-    from pagepulse.functions.dates import minute_day
 
     traffic = stage_traffic(read_table(spark, folder, "traffic_raw"))
     day = minute_day(F.col("date_hour_minute"))
@@ -75,11 +75,52 @@ def _run_partition(api_query_date):
     return F.regexp_replace(api_query_date, "[^0-9]", "")
 
 
+def _empty_partitions(spark: SparkSession, path: str, schema, partition_column: str, values: list[str]) -> None:
+    """Replace the given partitions of the table at ``path`` by nothing.
+
+    Dynamic partition overwrite can only replace partitions that receive rows,
+    so a static-partition INSERT OVERWRITE from an empty input does it, through
+    a temporary external catalog table over the same folder (dropping it keeps
+    the data).
+    """
+    name = f"pagepulse_overwrite_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}, `{partition_column}` string) USING parquet "
+        f"PARTITIONED BY (`{partition_column}`) LOCATION '{path}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        empty = f"{name}_input"
+        spark.createDataFrame([], schema).createOrReplaceTempView(empty)
+        names = ", ".join(f"`{f.name}`" for f in schema.fields)
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_column}` = '{value}') SELECT {names} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def backfill_runs(spark: SparkSession, responses: DataFrame, traffic_path: str, start: str, end: str) -> None:
-    """Reload the runs whose run date lies in [start, end], replacing only those runs' partitions."""
+    """Reload the runs whose run date lies in [start, end], replacing only those runs' partitions.
+
+    Runs whose every response is rejected load no rows; their partitions are
+    emptied, so none of their old rows survive the backfill.
+    """
     in_range = responses.where(F.to_date("run_ts").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    rows, _ = reports.load_responses(in_range)
-    write_partitions(rows.withColumn("run", _run_partition(F.col("api_query_date"))), traffic_path, "run")
+    status = reports.classify_responses(in_range).persist()
+    try:
+        rows, _ = reports.load_responses(in_range, status)
+        write_partitions(rows.withColumn("run", _run_partition(F.col("api_query_date"))), traffic_path, "run")
+        # One value per run in range: a bounded set (runs, not rows) reaches the driver.
+        run_of = _run_partition(format_run_time(F.col("run_ts")))
+        all_runs = {r[0] for r in in_range.select(run_of).distinct().collect()}
+        kept = status.where(F.col("reason").isNull()).select("response_id")
+        loaded_runs = {r[0] for r in in_range.join(kept, "response_id", "left_semi").select(run_of).distinct().collect()}
+    finally:
+        status.unpersist()
+    emptied = sorted(all_runs - loaded_runs)
+    if emptied:
+        _empty_partitions(spark, traffic_path, TRAFFIC_RAW, "run", emptied)
 
 
 def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02", end: str = "2026-06-15") -> DataFrame:

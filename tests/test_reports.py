@@ -168,3 +168,24 @@ def test_refresh_can_publish_an_index_per_batch(spark, sf001, scratch):
     query.awaitTermination()
     runs = read_index(spark, index_path).groupBy("run_id").count().collect()
     assert len(runs) == 1 and runs[0]["count"] > 0
+
+
+def test_backfill_empties_runs_whose_responses_are_all_rejected(spark, scratch):
+    from pagepulse.plans.loads import backfill_runs
+    from pagepulse.schemas import TRAFFIC_RAW
+    from pagepulse.sources.sinks import read_partitioned, write_partitions
+
+    path = os.path.join(scratch, "traffic")
+    old = [
+        ("Chrome", "c", "r", "Austria", "202403010630", "desktop", "page_view", "https://old", "/", 1, 1.0, 0.5, 0.5, 1,
+         "2024-03-01 06:30:00", datetime(2024, 2, 28, 6, 30), datetime(2024, 2, 29, 6, 30)),
+        ("Chrome", "c", "r", "Austria", "202402010630", "desktop", "page_view", "https://keep", "/", 1, 1.0, 0.5, 0.5, 1,
+         "2024-02-01 06:30:00", datetime(2024, 1, 30, 6, 30), datetime(2024, 1, 31, 6, 30)),
+    ]
+    base = spark.createDataFrame(old, TRAFFIC_RAW)
+    write_partitions(base.withColumn("run", F.regexp_replace("api_query_date", "[^0-9]", "")), path, "run")
+    # made up for the test: the run's only response carries an uncastable metric
+    bad = [(9, 90, datetime(2024, 3, 1, 7), RUN, "2daysAgo", "yesterday", 0, [_row("x", sessions="1.5")])]
+    backfill_runs(spark, spark.createDataFrame(bad, REPORT_RESPONSES), path, "2024-03-01", "2024-03-01")
+    left = [r["fullPageUrl"] for r in read_partitioned(spark, path, TRAFFIC_RAW, "run").collect()]
+    assert left == ["https://keep"]
