@@ -110,18 +110,22 @@ def block_top_k(qids, qmat, cids, cmat, k: int, metric: str, sub_batch: int = 25
         qb = qmat[lo:lo + sub_batch]
         dots = qb @ cmat.T
         if metric == L2:
-            approx = np.einsum("ij,ij->i", qb, qb)[:, None] + c_sq[None, :] - 2.0 * dots
+            q_sq = np.einsum("ij,ij->i", qb, qb)
+            approx = q_sq[:, None] + c_sq[None, :] - 2.0 * dots
+            # the expansion's rounding error grows with the norms, not with the distance
+            scale = 1.0 + q_sq + c_sq.max()
         else:
             denom = np.sqrt(np.einsum("ij,ij->i", qb, qb))[:, None] * c_norm[None, :]
             with np.errstate(divide="ignore", invalid="ignore"):
                 approx = np.where(denom > 0, 1.0 - dots / denom, np.inf)
+            scale = np.full(qb.shape[0], 2.0)
         kk = min(k, approx.shape[1])
         kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
         for row in range(qb.shape[0]):
             if not np.isfinite(kth[row]):
                 cand = np.flatnonzero(np.isfinite(approx[row]))
             else:
-                tol = 1e-9 * (1.0 + abs(kth[row]))
+                tol = 1e-9 * (scale[row] + abs(kth[row]))
                 cand = np.flatnonzero(approx[row] <= kth[row] + tol)
             if cand.size == 0:
                 continue
@@ -190,11 +194,10 @@ def nearest_chunks(
         "embedding",
     )
     hits = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_scorer(k, metric), HITS)
-    if n_blocks_c > 1:
-        best = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
-        hits = hits.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
+    # Each chunk block sends at most k per question; the global k best are ranked here.
     ranked = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
-    return hits.select("query_id", F.row_number().over(ranked).cast("int").alias("rank"), "chunk_id", "distance")
+    hits = hits.withColumn("rank", F.row_number().over(ranked).cast("int")).where(F.col("rank") <= k)
+    return hits.select("query_id", "rank", "chunk_id", "distance")
 
 
 def retrieve(questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 2, metric: str = L2) -> DataFrame:

@@ -187,3 +187,11 @@ def test_distinct_documents_equal_deduplicated_mart_documents(spark, sf001, odd)
         direct = sorted(map(tuple, index.distinct_documents(t, p).collect()))
         via_mart = sorted(map(tuple, index.to_documents(page_engagement(t, p)).dropDuplicates(["doc_id"]).collect()))
         assert direct == via_mart
+
+
+def test_large_norm_vectors_keep_exact_order(spark):
+    # made up for the test: large, nearly equal vectors where the norm expansion loses precision
+    base = np.array([1000.0, 2000.0, 3000.0])
+    cs = [(f"c{i}", base + np.array([i * 1e-3, 0.0, 0.0])) for i in range(6)]
+    qs = [(1, base + np.array([2.4e-3, 0.0, 0.0]))]
+    _check(spark, qs, cs, 3, "l2")
