@@ -84,6 +84,7 @@ class PageScan(HTMLParser):
         self.metas: dict[str, tuple[bool, str | None]] = {}
         self.links: dict[str, tuple[bool, str | None]] = {}
         self.spans: dict[str, str] = {}
+        self.claimed: set[str] = set()
         self.tag_links: list[str] = []
         self.articles: list[tuple[str | None, str]] = []
         self._article_slots: list[int] = []
@@ -101,13 +102,20 @@ class PageScan(HTMLParser):
 
     # element bookkeeping -------------------------------------------------
     def _role(self, tag: str, attrs: dict) -> str | None:
+        role = None
         if tag == "div":
-            if "post-content" not in self.spans and attrs.get("id") == BLOG_BODY["id"] and attrs.get("class") == BLOG_BODY["class"]:
-                return "post-content"
-            if "container" not in self.spans and attrs.get("id") == DOCS_CONTAINER_ID:
-                return "container"
-        elif tag == "main" and "main" not in self.spans:
-            return "main"
+            if attrs.get("id") == BLOG_BODY["id"] and attrs.get("class") == BLOG_BODY["class"]:
+                role = "post-content"
+            elif attrs.get("id") == DOCS_CONTAINER_ID:
+                role = "container"
+        elif tag == "main":
+            role = "main"
+        if role is not None:
+            # the first such element in document order wins, even if a later one nests inside it
+            if role in self.claimed:
+                return None
+            self.claimed.add(role)
+            return role
         elif tag == "a" and attrs.get("class") == DOCS_TAG_LINK_CLASS:
             return "taglink"
         elif tag == "article":
@@ -115,7 +123,7 @@ class PageScan(HTMLParser):
         return None
 
     def _close(self, element: _Element, end: int) -> None:
-        if element.role in ("post-content", "container", "main") and element.role not in self.spans:
+        if element.role in ("post-content", "container", "main"):
             self.spans[element.role] = self.html[element.start:end]
         elif element.role == "taglink":
             self.tag_links.append("".join(element.texts))

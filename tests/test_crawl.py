@@ -173,3 +173,8 @@ def test_extraction_can_fail_fast(spark):
     assert crawl.extract_pages(_pages(spark, [good]), on_error="raise").count() == 1
     with pytest.raises(Exception, match="page breaks rule body"):
         crawl.extract_pages(_pages(spark, [good, bad]), on_error="raise").collect()
+
+
+def test_first_element_wins_when_a_second_nests_inside():
+    html = page(HEAD, '<main>outer<main>inner</main></main><main>later</main>')
+    assert page_fields(html)["main"] == "<main>outer<main>inner</main></main>"
