@@ -23,7 +23,8 @@ def resolve_date(token: Column, run_ts: Column) -> Column:
     both keeping the time of day; a literal ``yyyy-MM-dd`` is that day at
     midnight; anything else is NULL.
     """
-    days_ago = F.regexp_extract(token, r"^([0-9]+)daysAgo$", 1)
+    # Up to 8 digits: any such offset stays inside the timestamp range.
+    days_ago = F.regexp_extract(token, r"^([0-9]{1,8})daysAgo$", 1)
     return (
         F.when(days_ago != "", F.timestamp_add("DAY", -days_ago.cast("int"), run_ts))
         .when(token == "yesterday", F.timestamp_add("DAY", F.lit(-1), run_ts))

@@ -154,3 +154,61 @@ SELECT response_id,
               THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS TIMESTAMP) END AS api_query_end_date
 FROM report_responses
 """
+
+# Per response: rows, rows with a missing or uncastable metric (integer metrics need integer
+# text), and whether it is the first-landed loadable response of its request.
+_RESPONSE_STATUS_SQL = """
+WITH m AS (
+  SELECT response_id, request_id, landed_at, len(rows) AS n,
+         len(list_filter(rows, lambda r:
+              r.metric_values[1].value IS NULL OR NOT regexp_matches(r.metric_values[1].value, '^\\s*[+-]?[0-9]+\\s*$')
+              OR TRY_CAST(r.metric_values[1].value AS BIGINT) IS NULL
+              OR TRY_CAST(r.metric_values[2].value AS DOUBLE) IS NULL
+              OR TRY_CAST(r.metric_values[3].value AS DOUBLE) IS NULL
+              OR TRY_CAST(r.metric_values[4].value AS DOUBLE) IS NULL
+              OR r.metric_values[5].value IS NULL OR NOT regexp_matches(r.metric_values[5].value, '^\\s*[+-]?[0-9]+\\s*$')
+              OR TRY_CAST(r.metric_values[5].value AS BIGINT) IS NULL)) AS bad_rows
+  FROM report_responses),
+f AS (
+  SELECT request_id, arg_min(response_id, (landed_at, response_id)) AS first_id
+  FROM m WHERE n > 0 AND bad_rows = 0 GROUP BY request_id)
+SELECT m.*, CASE WHEN n = 0 THEN 'empty' WHEN bad_rows > 0 THEN 'bad_metric'
+                 WHEN response_id <> first_id THEN 'repeat_request' END AS reason
+FROM m LEFT JOIN f USING (request_id)
+"""
+
+REPORT_REJECTS_SQL = """
+SELECT response_id, request_id, reason, CAST(bad_rows AS BIGINT) AS bad_rows
+FROM (""" + _RESPONSE_STATUS_SQL + """) WHERE reason IS NOT NULL
+"""
+
+_STAMP_SQL = """
+  CASE WHEN regexp_matches({t}, '^[0-9]+daysAgo$')
+         THEN run_ts - to_days(CAST(regexp_extract({t}, '^([0-9]+)daysAgo$', 1) AS INTEGER))
+       WHEN {t} = 'yesterday' THEN run_ts - INTERVAL 1 DAY
+       WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN CAST(try_strptime({t}, '%Y-%m-%d') AS TIMESTAMP) END"""
+
+# Rows of every loaded response, typed and stamped as the daily load appends them.
+TRAFFIC_DAILY_LOAD_SQL = """
+WITH s AS (""" + _RESPONSE_STATUS_SQL + """),
+r AS (
+  SELECT unnest(p.rows) AS r, p.run_ts, p.start_date, p.end_date
+  FROM report_responses p JOIN s USING (response_id) WHERE s.reason IS NULL)
+SELECT r.dimension_values[1].value AS browser, r.dimension_values[2].value AS city,
+       r.dimension_values[3].value AS region, r.dimension_values[4].value AS country,
+       r.dimension_values[5].value AS dateHourMinute, r.dimension_values[6].value AS deviceCategory,
+       r.dimension_values[7].value AS eventName,
+       CASE WHEN starts_with(r.dimension_values[8].value, 'http') THEN r.dimension_values[8].value
+            ELSE 'https://' || r.dimension_values[8].value END AS fullPageUrl,
+       r.dimension_values[9].value AS landingPage,
+       CAST(r.metric_values[1].value AS BIGINT) AS activeUsers,
+       CAST(r.metric_values[2].value AS DOUBLE) AS averageSessionDuration,
+       CAST(r.metric_values[3].value AS DOUBLE) AS engagementRate,
+       CAST(r.metric_values[4].value AS DOUBLE) AS bounceRate,
+       CAST(r.metric_values[5].value AS BIGINT) AS sessions,
+       strftime(run_ts, '%Y-%m-%d %H:%M:%S') AS api_query_date,
+""" + _STAMP_SQL.format(t="start_date") + """ AS api_query_start_date,
+""" + _STAMP_SQL.format(t="end_date") + """ AS api_query_end_date
+FROM r
+"""

@@ -70,6 +70,17 @@ def traffic_window(spark: SparkSession, folder: str, start: str = "2026-04-01",
     return traffic.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
+TRAFFIC_WINDOW_SQL = """
+SELECT browser, city, region, country, dateHourMinute AS date_hour_minute,
+       deviceCategory AS device_category, eventName AS event_name, fullPageUrl AS full_page_url,
+       landingPage AS landing_page, activeUsers AS active_users,
+       averageSessionDuration AS average_session_duration, engagementRate AS engagement_rate,
+       bounceRate AS bounce_rate, sessions, api_query_date, api_query_start_date, api_query_end_date
+FROM traffic_raw
+WHERE CAST(try_strptime(dateHourMinute, '%Y%m%d%H%M') AS DATE) BETWEEN DATE '2026-04-01' AND DATE '2026-04-07'
+"""
+
+
 def _run_partition(api_query_date):
     """Partition value of a load in the run-keyed traffic table: the run time's digits."""
     return F.regexp_replace(api_query_date, "[^0-9]", "")

@@ -17,6 +17,9 @@ CASES = [
     ("answer_sources", index_jobs, retrieval.ANSWER_SOURCES_SQL),
     ("flatten_report", loads, reports.FLATTEN_REPORT_SQL),
     ("report_load_stamps", loads, reports.REPORT_LOAD_STAMPS_SQL),
+    ("report_rejects", loads, reports.REPORT_REJECTS_SQL),
+    ("traffic_daily_load", loads, reports.TRAFFIC_DAILY_LOAD_SQL),
+    ("traffic_window", loads, loads.TRAFFIC_WINDOW_SQL),
 ]
 
 
