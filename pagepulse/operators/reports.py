@@ -168,7 +168,7 @@ WITH m AS (
               OR TRY_CAST(r.metric_values[4].value AS DOUBLE) IS NULL
               OR r.metric_values[5].value IS NULL OR NOT regexp_matches(r.metric_values[5].value, '^\\s*[+-]?[0-9]+\\s*$')
               OR TRY_CAST(r.metric_values[5].value AS BIGINT) IS NULL)) AS bad_rows
-  FROM report_responses),
+  FROM {source}),
 f AS (
   SELECT request_id, arg_min(response_id, (landed_at, response_id)) AS first_id
   FROM m WHERE n > 0 AND bad_rows = 0 GROUP BY request_id)
@@ -179,7 +179,7 @@ FROM m LEFT JOIN f USING (request_id)
 
 REPORT_REJECTS_SQL = """
 SELECT response_id, request_id, reason, CAST(bad_rows AS BIGINT) AS bad_rows
-FROM (""" + _RESPONSE_STATUS_SQL + """) WHERE reason IS NOT NULL
+FROM (""" + _RESPONSE_STATUS_SQL.format(source="report_responses") + """) WHERE reason IS NOT NULL
 """
 
 _STAMP_SQL = """
@@ -189,12 +189,12 @@ _STAMP_SQL = """
        WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
          THEN CAST(try_strptime({t}, '%Y-%m-%d') AS TIMESTAMP) END"""
 
-# Rows of every loaded response, typed and stamped as the daily load appends them.
-TRAFFIC_DAILY_LOAD_SQL = """
+# Rows of every loaded response of {source}, typed and stamped as the daily load appends them.
+_LOAD_SQL = """
 WITH s AS (""" + _RESPONSE_STATUS_SQL + """),
 r AS (
   SELECT unnest(p.rows) AS r, p.run_ts, p.start_date, p.end_date
-  FROM report_responses p JOIN s USING (response_id) WHERE s.reason IS NULL)
+  FROM {source} p JOIN s USING (response_id) WHERE s.reason IS NULL)
 SELECT r.dimension_values[1].value AS browser, r.dimension_values[2].value AS city,
        r.dimension_values[3].value AS region, r.dimension_values[4].value AS country,
        r.dimension_values[5].value AS dateHourMinute, r.dimension_values[6].value AS deviceCategory,
@@ -208,7 +208,27 @@ SELECT r.dimension_values[1].value AS browser, r.dimension_values[2].value AS ci
        CAST(r.metric_values[4].value AS DOUBLE) AS bounceRate,
        CAST(r.metric_values[5].value AS BIGINT) AS sessions,
        strftime(run_ts, '%Y-%m-%d %H:%M:%S') AS api_query_date,
-""" + _STAMP_SQL.format(t="start_date") + """ AS api_query_start_date,
-""" + _STAMP_SQL.format(t="end_date") + """ AS api_query_end_date
+""" + _STAMP_SQL.format(t="start_date").replace("{", "{{").replace("}", "}}") + """ AS api_query_start_date,
+""" + _STAMP_SQL.format(t="end_date").replace("{", "{{").replace("}", "}}") + """ AS api_query_end_date
 FROM r
 """
+
+
+def load_sql(source: str) -> str:
+    """DuckDB SQL of the rows the daily load appends from the responses in ``source``."""
+    return _LOAD_SQL.format(source=source)
+
+
+# Rows of every loaded response, typed and stamped as the daily load appends them.
+TRAFFIC_DAILY_LOAD_SQL = load_sql("report_responses")
+
+# The whole traffic table after backfilling runs dated 2026-06-02 to 2026-06-15.
+HISTORY_BACKFILL_SQL = """
+SELECT * FROM traffic_raw
+WHERE api_query_date NOT IN (
+  SELECT DISTINCT strftime(run_ts, '%Y-%m-%d %H:%M:%S') FROM report_responses
+  WHERE CAST(run_ts AS DATE) BETWEEN DATE '2026-06-02' AND DATE '2026-06-15')
+UNION ALL
+SELECT * FROM (""" + load_sql(
+    "(SELECT * FROM report_responses WHERE CAST(run_ts AS DATE) BETWEEN DATE '2026-06-02' AND DATE '2026-06-15')"
+) + ")"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators.engagement import PAGE_ENGAGEMENT_COLUMNS
+from pagepulse.operators.engagement import PAGE_ENGAGEMENT_COLUMNS, PAGE_ENGAGEMENT_SQL
+from pagepulse.operators.reports import TRAFFIC_DAILY_LOAD_SQL
 from pagepulse.plans.common import table_dir
 from pagepulse.sources.sinks import path_exists
 from pagepulse.sources.tables import read_table, stream_table
@@ -12,6 +13,15 @@ from pagepulse.streaming.ingest import ingested_pages, ingested_traffic, start_c
 from pagepulse.streaming.refresh import start_refresh_on_arrival
 
 
+# Streaming every landed response appends exactly the rows of one batch load of all of them.
+REPORT_STREAM_INGEST_SQL = TRAFFIC_DAILY_LOAD_SQL
+
+# The flagship mart over the raw traffic plus every row loaded from the landed responses.
+REFRESH_ON_ARRIVAL_SQL = PAGE_ENGAGEMENT_SQL.replace(
+    "FROM traffic_raw t", "FROM (SELECT * FROM traffic_raw UNION ALL (" + TRAFFIC_DAILY_LOAD_SQL + ")) t"
+)
+
+
 def report_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed report responses into the traffic table; returns all rows appended."""
     base = table_dir(spark, folder, "streams", "reports")

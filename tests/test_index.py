@@ -1,7 +1,7 @@
 import pytest
 
 from pagepulse.operators import index, reports, retrieval
-from pagepulse.plans import index_jobs, loads
+from pagepulse.plans import index_jobs, loads, stream_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     ("report_rejects", loads, reports.REPORT_REJECTS_SQL),
     ("traffic_daily_load", loads, reports.TRAFFIC_DAILY_LOAD_SQL),
     ("traffic_window", loads, loads.TRAFFIC_WINDOW_SQL),
+    ("history_backfill", loads, reports.HISTORY_BACKFILL_SQL),
+    ("report_stream_ingest", stream_jobs, stream_jobs.REPORT_STREAM_INGEST_SQL),
+    ("refresh_on_arrival", stream_jobs, stream_jobs.REFRESH_ON_ARRIVAL_SQL),
 ]
 
 
