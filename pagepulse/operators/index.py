@@ -41,9 +41,18 @@ def document_metadata(url, title):
     return F.create_map(F.lit("full_page_url"), url, F.lit("title"), title)
 
 
+def _field(value):
+    """A field as ``<length>:<text>``, or ``-`` for NULL: joined, fields cannot run into each other."""
+    return F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+
 def document_id(url, title, content):
-    """Identifier equal exactly for equal (url, title, content); NULLs are distinct from text."""
-    return F.sha2(F.to_json(F.array(F.struct(url.alias("u"), title.alias("t"), content.alias("c")))), 256)
+    """Identifier equal exactly for equal (url, title, content); NULL differs from any text.
+
+    SHA-256 of the length-prefixed fields, so the encoding is injective and any
+    engine with SHA-256 can reproduce it.
+    """
+    return F.sha2(F.concat_ws("|", _field(url), _field(title), _field(content)), 256)
 
 
 def to_documents(page_engagement: DataFrame) -> DataFrame:
@@ -284,3 +293,20 @@ FROM markdown_files
 WHERE starts_with(path, 'docs/') AND suffix(path, '.md')
   AND split_part(path, '/', -1) NOT IN ('README.md', 'README')
 """
+
+# Documents: mart rows with content, as the flagship mart is computed literally.
+INDEX_DOCUMENTS_SQL = """
+WITH mart AS (
+  SELECT t.fullPageUrl AS full_page_url, p.title, p.content
+  FROM traffic_raw t JOIN pages_raw p ON t.fullPageUrl = p.url
+  WHERE t.eventName = 'page_view'
+  GROUP BY t.fullPageUrl, t.api_query_start_date, t.api_query_end_date,
+           p.content, p.title, p.scrape_date, p.date)
+SELECT sha256(coalesce(length(full_page_url) || ':' || full_page_url, '-') || '|'
+              || coalesce(length(title) || ':' || title, '-') || '|'
+              || coalesce(length(content) || ':' || content, '-')) AS doc_id,
+       content AS text, full_page_url, title,
+       'Metadata: ' || chr(10) || 'full_page_url=>' || full_page_url || '::' || chr(10) || 'title=>'
+         || coalesce(title, 'None') || chr(10) || '-----' || chr(10) || 'Content: ' || content AS rendered
+FROM mart WHERE content IS NOT NULL AND content <> ''
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("traffic_daily_load", loads, reports.TRAFFIC_DAILY_LOAD_SQL),
     ("traffic_window", loads, loads.TRAFFIC_WINDOW_SQL),
     ("history_backfill", loads, reports.HISTORY_BACKFILL_SQL),
+    ("index_documents", index_jobs, index.INDEX_DOCUMENTS_SQL),
     ("report_stream_ingest", stream_jobs, stream_jobs.REPORT_STREAM_INGEST_SQL),
     ("refresh_on_arrival", stream_jobs, stream_jobs.REFRESH_ON_ARRIVAL_SQL),
 ]
