@@ -241,5 +241,5 @@ def marts_build(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         read_table(spark, folder, "traffic_raw"),
         read_table(spark, folder, "pages_raw"),
-        table_dir(spark, folder, "marts"),
+        table_dir(spark, folder, "model_build"),
     )
