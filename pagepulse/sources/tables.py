@@ -24,9 +24,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a file stream.
 
-    The stream watches the folder and picks the table's files by name, so new
-    files landed next to it (``<name>.parquet`` or ``<name>/part-*``) are
-    processed once each, tracked by the query's checkpoint.
+    The stream watches the folder and picks the table's files by name: every
+    file named ``<name>*.parquet`` landed there (``report_responses.parquet``,
+    ``report_responses-20260602.parquet``, ...) is processed once, tracked by
+    the query's checkpoint. For folders of part files, stream the folder itself.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
