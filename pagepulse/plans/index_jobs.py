@@ -76,12 +76,13 @@ def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
     return index.corpus_counts(_vectors(spark, folder))
 
 
-def chunk_reuse_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return index.chunk_reuse_plan(_vectors(spark, folder), CURRENT_RUN, PREVIOUS_RUN)
+def chunk_reuse_plan(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, previous_run: str = PREVIOUS_RUN) -> DataFrame:
+    return index.chunk_reuse_plan(_vectors(spark, folder), run_id, previous_run)
 
 
-def reembed_run(spark: SparkSession, folder: str) -> DataFrame:
-    return index.reembed_run(_vectors(spark, folder), OLDEST_RUN, current_embedder, CURRENT_EMBEDDER, OLDEST_RUN + "b")
+def reembed_run(spark: SparkSession, folder: str, run_id: str = OLDEST_RUN) -> DataFrame:
+    """The distinct chunks of ``run_id`` embedded by the current model, as run ``<run_id>b``."""
+    return index.reembed_run(_vectors(spark, folder), run_id, current_embedder, CURRENT_EMBEDDER, run_id + "b")
 
 
 def markdown_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,41 +117,41 @@ def _questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions")
 
 
-def retrieve(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), CURRENT_RUN, k=2, metric=retrieval.L2)
+def retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k, metric=retrieval.L2)
 
 
-def retrieve_cosine(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), CURRENT_RUN, k=2, metric=retrieval.COSINE)
+def retrieve_cosine(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k, metric=retrieval.COSINE)
 
 
-def approx_retrieve(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.approx_retrieve(_questions(spark, folder), _vectors(spark, folder), CURRENT_RUN, k=10)
+def approx_retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 10) -> DataFrame:
+    return retrieval.approx_retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k)
 
 
-def question_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.question_rejects(_questions(spark, folder), retrieval.run_rows(_vectors(spark, folder), CURRENT_RUN))
+def question_rejects(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -> DataFrame:
+    return retrieval.question_rejects(_questions(spark, folder), retrieval.run_rows(_vectors(spark, folder), run_id))
 
 
-def answer_context(spark: SparkSession, folder: str) -> DataFrame:
+def answer_context(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
     vectors = _vectors(spark, folder)
-    hits = retrieval.retrieve(_questions(spark, folder), vectors, CURRENT_RUN, k=2)
-    return retrieval.answer_context(hits, retrieval.run_index(vectors, CURRENT_RUN))
+    hits = retrieval.retrieve(_questions(spark, folder), vectors, run_id, k=k)
+    return retrieval.answer_context(hits, retrieval.run_index(vectors, run_id))
 
 
-def answer_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Source pages of retrieved answers (current run, k = 2) with their page_view traffic."""
+def answer_sources(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    """Source pages of retrieved answers with their page_view traffic."""
     vectors = _vectors(spark, folder)
-    hits = retrieval.retrieve(_questions(spark, folder), vectors, CURRENT_RUN, k=2)
-    return retrieval.answer_sources(hits, retrieval.run_index(vectors, CURRENT_RUN), traffic(spark, folder))
+    hits = retrieval.retrieve(_questions(spark, folder), vectors, run_id, k=k)
+    return retrieval.answer_sources(hits, retrieval.run_index(vectors, run_id), traffic(spark, folder))
 
 
-def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every searchable question answered from its two nearest chunks of the current run."""
+def answer_questions(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    """Every searchable question answered from its k nearest chunks of the run."""
     questions = _questions(spark, folder)
     vectors = _vectors(spark, folder)
-    hits = retrieval.retrieve(questions, vectors, CURRENT_RUN, k=2)
-    context = retrieval.answer_context(hits, retrieval.run_index(vectors, CURRENT_RUN)).drop("answer")
+    hits = retrieval.retrieve(questions, vectors, run_id, k=k)
+    context = retrieval.answer_context(hits, retrieval.run_index(vectors, run_id)).drop("answer")
     with_text = context.join(questions.select("query_id", "question"), "query_id")
     return answers.generate_answers(with_text)
 
