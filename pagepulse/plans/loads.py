@@ -64,7 +64,6 @@ def report_load_stamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_window(spark: SparkSession, folder: str, start: str = "2026-04-01", end: str = "2026-04-07") -> DataFrame:
     """Staged traffic whose minute falls on a day from ``start`` to ``end``, both included."""
-
     traffic = stage_traffic(read_table(spark, folder, "traffic_raw"))
     day = minute_day(F.col("date_hour_minute"))
     return traffic.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))

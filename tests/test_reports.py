@@ -189,3 +189,13 @@ def test_backfill_empties_runs_whose_responses_are_all_rejected(spark, scratch):
     backfill_runs(spark, spark.createDataFrame(bad, REPORT_RESPONSES), path, "2024-03-01", "2024-03-01")
     left = [r["fullPageUrl"] for r in read_partitioned(spark, path, TRAFFIC_RAW, "run").collect()]
     assert left == ["https://keep"]
+
+
+def test_empty_batch_writes_nothing_and_does_not_fail(spark, scratch):
+    from pagepulse.plans.loads import load_traffic
+
+    empty = spark.createDataFrame([], REPORT_RESPONSES)
+    only_empty_response = spark.createDataFrame([(1, 1, RUN, RUN, "2daysAgo", "yesterday", 0, [])], REPORT_RESPONSES)
+    for i, batch in enumerate([empty, only_empty_response]):
+        rows = load_traffic(spark, batch, os.path.join(scratch, "t"), os.path.join(scratch, "r"), f"load-{i}")
+        assert rows.count() == 0
