@@ -141,7 +141,9 @@ def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02"
     the same table.
     """
     path = table_dir(spark, folder, "tables", "traffic_by_run")
-    if not path_exists(spark, path):
+    # The copy is complete once a write job has committed (its success marker exists);
+    # rewriting it is idempotent, partition by partition.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         base = read_table(spark, folder, "traffic_raw")
         write_partitions(base.withColumn("run", _run_partition(F.col("api_query_date"))), path, "run")
     backfill_runs(spark, read_table(spark, folder, "report_responses"), path, start, end)

@@ -50,7 +50,8 @@ def start_refresh_on_arrival(
     chunked, and only chunks without a vector from an earlier run are embedded.
     """
     stats_path = f"{base}/window_stats"
-    if not path_exists(spark, stats_path):
+    # The base partition's folder appears only when its write job commits.
+    if not path_exists(spark, f"{stats_path}/part=base"):
         append_load(window_stats(stage_traffic(base_traffic)), stats_path, "base", "part")
     schema = _stats_schema(spark)
 
