@@ -14,7 +14,14 @@ from pagepulse.operators import crawl, engagement, reports
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.plans.common import table_dir
 from pagepulse.schemas import PAGE_FIELDS, PAGES_RAW, TRAFFIC_RAW
-from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned, write_partitions
+from pagepulse.sources.sinks import (
+    append_load,
+    path_exists,
+    publish_partitioned,
+    publish_table,
+    read_partitioned,
+    write_partitions,
+)
 from pagepulse.sources.tables import read_table
 
 
@@ -141,11 +148,10 @@ def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02"
     the same table.
     """
     path = table_dir(spark, folder, "tables", "traffic_by_run")
-    # The copy is complete once a write job has committed (its success marker exists);
-    # rewriting it is idempotent, partition by partition.
+    # The copy is complete once its write job has committed its success marker.
     if not path_exists(spark, f"{path}/_SUCCESS"):
         base = read_table(spark, folder, "traffic_raw")
-        write_partitions(base.withColumn("run", _run_partition(F.col("api_query_date"))), path, "run")
+        publish_partitioned(base.withColumn("run", _run_partition(F.col("api_query_date"))), path, "run")
     backfill_runs(spark, read_table(spark, folder, "report_responses"), path, start, end)
     return read_partitioned(spark, path, TRAFFIC_RAW, "run").drop("run")
 

@@ -29,6 +29,16 @@ def write_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     )
 
 
+def publish_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
+    """Write a whole partitioned table, replacing any previous one; commits a success marker."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_column)
+        .parquet(path)
+    )
+
+
 def append_load(df: DataFrame, path: str, load_id: str, partition_column: str = "load_id") -> None:
     """Append one load as its own partition (a rerun of the same load replaces it)."""
     write_partitions(df.withColumn(partition_column, F.lit(load_id)), path, partition_column)
