@@ -38,7 +38,11 @@ def spark():
     session = build_session(
         "local[4]",
         "pagepulse-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="pagepulse-warehouse-"), "spark.driver.memory": "4g"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="pagepulse-warehouse-"),
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="pagepulse-tests-"))
