@@ -89,6 +89,32 @@ def engagement_by_page_kind(traffic: DataFrame) -> DataFrame:
     )
 
 
+def landing_page_conversions(traffic: DataFrame) -> DataFrame:
+    """Per landing page: page_view, demo-request and sandbox-click sessions, and conversion rates.
+
+    One pass with conditional sums (partial aggregation per task); a rate is
+    NULL when the landing page has no page_view sessions. NULL landing pages
+    (loads before the dimension existed) form their own row.
+    """
+    event = F.col("event_name")
+
+    def sessions_of(name: str):
+        return F.sum(F.when(event == name, F.col("sessions"))).alias(name)
+
+    per_page = traffic.where(event.isin("page_view", "request_demo_submissions", "sandbox_btn_clicks")).groupBy(
+        "landing_page"
+    ).agg(sessions_of("page_view"), sessions_of("request_demo_submissions"), sessions_of("sandbox_btn_clicks"))
+    views = F.coalesce(F.col("page_view"), F.lit(0))
+    return per_page.select(
+        "landing_page",
+        views.alias("page_view_sessions"),
+        F.coalesce("request_demo_submissions", F.lit(0)).alias("demo_request_sessions"),
+        F.coalesce("sandbox_btn_clicks", F.lit(0)).alias("sandbox_click_sessions"),
+        F.try_divide(F.coalesce("request_demo_submissions", F.lit(0)), F.when(views > 0, views)).alias("demo_request_rate"),
+        F.try_divide(F.coalesce("sandbox_btn_clicks", F.lit(0)), F.when(views > 0, views)).alias("sandbox_click_rate"),
+    )
+
+
 def slice_dimension(traffic: DataFrame, column: str, value: str) -> DataFrame:
     """All rows whose ``column`` equals ``value`` exactly."""
     return traffic.where(F.col(column) == value)
@@ -201,3 +227,19 @@ SELECT day, kind, count(*) AS rows, CAST(sum(sessions) AS BIGINT) AS sessions,
        avg(averageSessionDuration) AS average_session_duration, avg(engagementRate) AS avg_engagement_rate
 FROM v WHERE day IS NOT NULL GROUP BY day, kind
 """
+
+LANDING_PAGE_CONVERSIONS_SQL = """
+WITH p AS (
+  SELECT landingPage AS landing_page,
+         coalesce(sum(sessions) FILTER (WHERE eventName = 'page_view'), 0) AS v,
+         coalesce(sum(sessions) FILTER (WHERE eventName = 'request_demo_submissions'), 0) AS d,
+         coalesce(sum(sessions) FILTER (WHERE eventName = 'sandbox_btn_clicks'), 0) AS s
+  FROM traffic_raw
+  WHERE eventName IN ('page_view', 'request_demo_submissions', 'sandbox_btn_clicks')
+  GROUP BY landingPage)
+SELECT landing_page, CAST(v AS BIGINT) AS page_view_sessions, CAST(d AS BIGINT) AS demo_request_sessions,
+       CAST(s AS BIGINT) AS sandbox_click_sessions,
+       CASE WHEN v > 0 THEN d / v END AS demo_request_rate,
+       CASE WHEN v > 0 THEN s / v END AS sandbox_click_rate
+FROM p
+"""

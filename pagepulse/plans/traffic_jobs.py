@@ -81,6 +81,10 @@ def engagement_by_page_kind(spark: SparkSession, folder: str) -> DataFrame:
     return explore.engagement_by_page_kind(traffic(spark, folder))
 
 
+def landing_page_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.landing_page_conversions(traffic(spark, folder))
+
+
 def country_rows(spark: SparkSession, folder: str, country: str = "Austria") -> DataFrame:
     return explore.slice_dimension(traffic(spark, folder), "country", country)
 

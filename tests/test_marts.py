@@ -21,6 +21,7 @@ CASES = [
     ("sessions_by_country", explore.SESSIONS_BY_COUNTRY_SQL, True),
     ("page_views_by_browser", explore.PAGE_VIEWS_BY_BROWSER_SQL, True),
     ("engagement_by_page_kind", explore.ENGAGEMENT_BY_PAGE_KIND_SQL, False),
+    ("landing_page_conversions", explore.LANDING_PAGE_CONVERSIONS_SQL, False),
     ("country_rows", explore.COUNTRY_ROWS_SQL, False),
     ("long_duration_rows", explore.LONG_DURATION_ROWS_SQL, False),
     ("missing_content_count", explore.MISSING_CONTENT_COUNT_SQL, False),
