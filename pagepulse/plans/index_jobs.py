@@ -147,13 +147,23 @@ def answer_sources(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN,
 
 
 def answer_questions(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
-    """Every searchable question answered from its k nearest chunks of the run."""
+    """Every question, answered from its k nearest chunks of the run when it can be searched.
+
+    Questions that cannot be searched against the run (not embedded, or by
+    another model) keep an empty context and a NULL answer.
+    """
     questions = _questions(spark, folder)
     vectors = _vectors(spark, folder)
     hits = retrieval.retrieve(questions, vectors, run_id, k=k)
     context = retrieval.answer_context(hits, retrieval.run_index(vectors, run_id)).drop("answer")
-    with_text = context.join(questions.select("query_id", "question"), "query_id")
-    return answers.generate_answers(with_text)
+    everyone = questions.select("query_id", "question").join(context, "query_id", "left").select(
+        "query_id",
+        "question",
+        F.coalesce("chunk_ids", F.array().cast("array<string>")).alias("chunk_ids"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
+        "context",
+    )
+    return answers.generate_answers(everyone)
 
 
 def index_ask(spark: SparkSession, folder: str, question: str = SMOKE_QUESTION, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:

@@ -195,3 +195,15 @@ def test_large_norm_vectors_keep_exact_order(spark):
     cs = [(f"c{i}", base + np.array([i * 1e-3, 0.0, 0.0])) for i in range(6)]
     qs = [(1, base + np.array([2.4e-3, 0.0, 0.0]))]
     _check(spark, qs, cs, 3, "l2")
+
+
+def test_every_question_gets_a_row(spark, sf001):
+    answered = index_jobs.answer_questions(spark, sf001)
+    questions = read_table(spark, sf001, "questions")
+    assert answered.count() == questions.count()
+    rejected = {r[0] for r in index_jobs.question_rejects(spark, sf001).collect()}
+    for row in answered.collect():
+        if row["query_id"] in rejected:
+            assert row["chunk_ids"] == [] and row["answer"] is None
+        else:
+            assert len(row["chunk_ids"]) == 2
