@@ -178,3 +178,30 @@ def test_extraction_can_fail_fast(spark):
 def test_first_element_wins_when_a_second_nests_inside():
     html = page(HEAD, '<main>outer<main>inner</main></main><main>later</main>')
     assert page_fields(html)["main"] == "<main>outer<main>inner</main></main>"
+
+
+def test_crawl_stream_survives_restart(spark, sf001, scratch):
+    import os
+
+    from pagepulse.streaming.ingest import ingested_pages, start_crawl_ingest
+
+    fetched = read_table(spark, sf001, "site_pages")
+    sitemaps = read_table(spark, sf001, "sitemaps")
+    landing = os.path.join(scratch, "landing")
+    ids = sorted(r[0] for r in fetched.select("fetch_id").collect())
+    half = ids[len(ids) // 2]
+    fetched.where(f"fetch_id < {half}").coalesce(1).write.parquet(os.path.join(landing, "site_pages_1"))
+    base, checkpoint = os.path.join(scratch, "tables"), os.path.join(scratch, "checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(SITE_PAGES).parquet(os.path.join(landing, "*"))
+        start_crawl_ingest(spark, stream, sitemaps, base, checkpoint).awaitTermination()
+
+    run()
+    fetched.where(f"fetch_id >= {half}").coalesce(1).write.parquet(os.path.join(landing, "site_pages_2"))
+    run()
+    run()
+    got = ingested_pages(spark, base)
+    assert got.select("scrape_date").distinct().count() == 2  # one scrape time per micro-batch
+    expected, _ = loads.scrape_rows(fetched, sitemaps, datetime(2024, 1, 1))
+    assert spark_rows(got.drop("scrape_date")) == spark_rows(expected.drop("scrape_date"))
