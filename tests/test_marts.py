@@ -2,7 +2,7 @@ import pytest
 
 from pagepulse.operators import checks, dedup, engagement, explore, staging
 from pagepulse.plans import traffic_jobs
-from tests.oracle import assert_same
+from tests.oracle import assert_same, spark_rows
 
 CASES = [
     ("stage_traffic", staging.STAGE_TRAFFIC_SQL, False),
@@ -110,15 +110,20 @@ def test_sample_and_preview(spark, sf001):
 
 
 def test_result_does_not_depend_on_partitioning(spark, sf001):
+    from tests.oracle import _close
+
+    jobs = ["page_engagement", "page_view_summary", "latest_load_traffic", "load_overlap", "page_content_changes"]
     before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = sorted(map(tuple, traffic_jobs.page_view_summary(spark, sf001).collect()), key=repr)
-        spark.conf.set("spark.sql.shuffle.partitions", "17")
-        many = sorted(map(tuple, traffic_jobs.page_view_summary(spark, sf001).collect()), key=repr)
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = {name: spark_rows(getattr(traffic_jobs, name)(spark, sf001)) for name in jobs}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert len(few) == len(many)
+    for name in jobs:
+        few, many = results["3"][name], results["17"][name]
+        assert len(few) == len(many) and all(_close(a, b) for a, b in zip(few, many)), name
 
 
 def test_merged_window_stats_equal_single_pass(spark, sf001):
