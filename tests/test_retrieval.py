@@ -207,3 +207,33 @@ def test_every_question_gets_a_row(spark, sf001):
             assert row["chunk_ids"] == [] and row["answer"] is None
         else:
             assert len(row["chunk_ids"]) == 2
+
+
+def test_embed_chunks_one_unit_vector_per_chunk(spark, sf001):
+    vectors = index_jobs.embed_chunks(spark, sf001).collect()
+    chunks = index_jobs.chunk_documents(spark, sf001)
+    assert len(vectors) == chunks.select("chunk_id").distinct().count()
+    norms = [np.linalg.norm(np.asarray(r["embedding"], dtype=np.float64)) for r in vectors]
+    assert all(abs(n - 1.0) < 1e-5 or n == 0.0 for n in norms)
+    assert {r["embedder"] for r in vectors} == {"embedder-b"}
+
+
+def test_index_build_reuses_vectors_of_unchanged_chunks(spark, sf001):
+    first = {r["chunk_id"]: list(r["embedding"]) for r in index_jobs.transform_and_index(spark, sf001, "build-1").collect()}
+    second = {r["chunk_id"]: list(r["embedding"]) for r in index_jobs.transform_and_index(spark, sf001, "build-2").collect()}
+    assert first == second and len(first) > 0
+
+
+def test_markdown_index_covers_every_corpus_node(spark, sf001):
+    from pagepulse.functions.chunking import markdown_nodes
+
+    corpus = index_jobs.markdown_corpus(spark, sf001).collect()
+    expected = sum(len(markdown_nodes(r["text"])) for r in corpus)
+    run = index_jobs.markdown_index(spark, sf001)
+    assert run.count() == expected and run.select("run_id").distinct().collect()[0][0] == "markdown"
+
+
+def test_index_ask_answers_from_its_nearest_chunks(spark, sf001):
+    row = index_jobs.index_ask(spark, sf001).collect()
+    assert len(row) == 1 and len(row[0]["chunk_ids"]) == 2
+    assert row[0]["context"] and (row[0]["answer"] is None or row[0]["answer"] in row[0]["context"])
