@@ -92,6 +92,11 @@ def _run_partition(api_query_date):
     return F.regexp_replace(api_query_date, "[^0-9]", "")
 
 
+def _sql_text(text: str) -> str:
+    """Text for a single-quoted SQL literal."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _empty_partitions(spark: SparkSession, path: str, schema, partition_column: str, values: list[str]) -> None:
     """Replace the given partitions of the table at ``path`` by nothing.
 
@@ -104,7 +109,7 @@ def _empty_partitions(spark: SparkSession, path: str, schema, partition_column:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE {name} ({columns}, `{partition_column}` string) USING parquet "
-        f"PARTITIONED BY (`{partition_column}`) LOCATION '{path}'"
+        f"PARTITIONED BY (`{partition_column}`) LOCATION '{_sql_text(path)}'"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -112,7 +117,10 @@ def _empty_partitions(spark: SparkSession, path: str, schema, partition_column:
         spark.createDataFrame([], schema).createOrReplaceTempView(empty)
         names = ", ".join(f"`{f.name}`" for f in schema.fields)
         for value in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_column}` = '{value}') SELECT {names} FROM {empty}")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_column}` = '{_sql_text(value)}') "
+                f"SELECT {names} FROM {empty}"
+            )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
