@@ -34,22 +34,44 @@ def build_session(master: str | None = None, app_name: str = "pagepulse", **conf
     return builder.getOrCreate()
 
 
+# Runtime setting that records a fallback folder when the cluster names none
+# (spark.checkpoint.dir is a static setting and cannot be set on a running session).
+FALLBACK_KEY = "pagepulse.sharedDir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts all live under it,
-    so every executor can reach them. A session without it is an error:
-    a machine-local folder would not survive the loss of an executor.
+    so every executor can reach them. Without it (and without a fallback set
+    by ``ensure_checkpoint_dir``) this is an error: a machine-local folder
+    would not survive the loss of an executor.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = value.get() if value.isDefined() else None
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_KEY, None)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
 
 
+def _align_context(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` the context's checkpoint directory if it has none (DataFrame.checkpoint needs it)."""
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or record ``fallback`` when none is set."""
+    try:
+        folder = checkpoint_dir(spark)
+    except RuntimeError:
+        if "://" not in fallback or fallback.startswith("file:"):
+            os.makedirs(fallback.replace("file:", "", 1), exist_ok=True)
+        spark.conf.set(FALLBACK_KEY, fallback)
+        folder = fallback.rstrip("/")
+    _align_context(spark, folder)
+    return folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The checkpoint folder; when the session names none, one under the warehouse.
 
@@ -57,22 +79,12 @@ def shared_dir(spark: SparkSession) -> str:
     shared storage, so it is the only fallback used.
     """
     try:
-        return checkpoint_dir(spark)
+        folder = checkpoint_dir(spark)
     except RuntimeError:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        if "://" not in fallback or fallback.startswith("file:"):
-            os.makedirs(fallback.replace("file:", "", 1), exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+    _align_context(spark, folder)
+    return folder
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:

@@ -33,3 +33,27 @@ def test_publishing_a_run_leaves_other_runs_alone(spark, scratch):
     assert load_run(spark, path, "508").count() == 0
     assert load_run(spark, path, "0417").schema["run_id"].dataType == T.StringType()
     assert load_run(spark, path, "0417").where(F.col("run_id") == "0417").count() == 3
+
+
+def test_shared_folder_fallbacks_without_a_configured_checkpoint_dir(tmp_path):
+    import subprocess
+    import sys
+    import textwrap
+
+    script = textwrap.dedent(
+        f"""
+        from pagepulse.session import build_session, ensure_checkpoint_dir, shared_dir
+        spark = build_session("local[1]", **{{"spark.sql.warehouse.dir": "{tmp_path}/warehouse"}})
+        assert spark.conf.get("spark.checkpoint.dir", None) is None
+        folder = shared_dir(spark)
+        assert folder.replace("file:", "", 1) == "{tmp_path}/warehouse/_checkpoints"
+        assert ensure_checkpoint_dir(spark, "{tmp_path}/other") == folder
+        assert spark.range(3).checkpoint().count() == 3
+        print("fallback ok")
+        """
+    )
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    env = {**os.environ, "SPARK_CONF_DIR": str(conf_dir), "PYTHONPATH": os.getcwd()}
+    out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
+    assert "fallback ok" in out.stdout, out.stderr[-2000:]
