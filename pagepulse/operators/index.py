@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagepulse.functions.chunking import html_nodes, markdown_nodes
+from pagepulse.functions.chunking import BLOCK_TAGS, html_nodes, markdown_nodes
 from pagepulse.functions.embedding import EmbedderFactory, embed_column
 from pagepulse.schemas import VECTORS
 from pagepulse.session import shared_dir
@@ -101,9 +101,12 @@ def distinct_documents(traffic: DataFrame, pages: DataFrame) -> DataFrame:
 _NODES = T.ArrayType(T.StructType([T.StructField("tag", T.StringType()), T.StructField("text", T.StringType())]))
 
 
-@F.pandas_udf(_NODES)
-def _html_nodes(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"tag": t, "text": x} for t, x in html_nodes(h)] for h in texts])
+def _html_nodes(tags):
+    @F.pandas_udf(_NODES)
+    def split(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"tag": t, "text": x} for t, x in html_nodes(h, tags)] for h in texts])
+
+    return split
 
 
 @F.pandas_udf(_NODES)
@@ -124,14 +127,14 @@ def _explode_nodes(docs: DataFrame, nodes) -> DataFrame:
     )
 
 
-def chunk_documents(documents: DataFrame) -> DataFrame:
-    """Nodes of each distinct document, split along its HTML block structure.
+def chunk_documents(documents: DataFrame, tags=BLOCK_TAGS) -> DataFrame:
+    """Nodes of each distinct document, split along its HTML block structure at ``tags``.
 
     Equal documents share a ``doc_id``, so they are chunked once: the
     de-duplication is a partial aggregate on the id before any HTML is parsed.
     """
     distinct = documents.dropDuplicates(["doc_id"])
-    return _explode_nodes(distinct, _html_nodes(F.col("text")))
+    return _explode_nodes(distinct, _html_nodes(tuple(tags))(F.col("text")))
 
 
 def markdown_documents(files: DataFrame, base: str, site: str, excluded_names=("README.md", "README"), excluded_paths=()) -> DataFrame:

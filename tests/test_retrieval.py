@@ -237,3 +237,11 @@ def test_index_ask_answers_from_its_nearest_chunks(spark, sf001):
     row = index_jobs.index_ask(spark, sf001).collect()
     assert len(row) == 1 and len(row[0]["chunk_ids"]) == 2
     assert row[0]["context"] and (row[0]["answer"] is None or row[0]["answer"] in row[0]["context"])
+
+
+def test_chunk_tags_are_a_parameter(spark):
+    html = "<div><h1>T</h1><p>a <b>bold</b> b</p></div>"
+    assert html_nodes(html, tags=("h1", "p", "b")) == [("h1", "T"), ("p", "a"), ("b", "bold"), ("p", "b")]
+    docs = spark.createDataFrame([("d", html, "u", "t")], "doc_id string, text string, full_page_url string, title string")
+    rows = index.chunk_documents(docs, tags=("p",)).select("tag", "text").collect()
+    assert [tuple(r) for r in rows] == [("p", "a bold b")]
