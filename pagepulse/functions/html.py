@@ -41,6 +41,7 @@ XML_SPACE = " \t\r\n"
 
 
 _UNTERMINATED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+_NEWLINE = re.compile("\n")
 
 
 def feed_whole(parser: HTMLParser, html: str) -> None:
@@ -75,10 +76,7 @@ class PageScan(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.html = html
-        self._line_starts = [0]
-        for i, ch in enumerate(html):
-            if ch == "\n":
-                self._line_starts.append(i + 1)
+        self._line_starts = [0] + [m.end() for m in _NEWLINE.finditer(html)]
         self.stack: list[_Element] = []
         self.head_state = 0  # 0 before <head>, 1 inside, 2 after
         self.metas: dict[str, tuple[bool, str | None]] = {}
