@@ -11,6 +11,8 @@ from pagepulse.functions.embedding import HashedBagOfWords, embed_column
 from pagepulse.operators import answers, index, retrieval
 from pagepulse.operators.engagement import page_engagement as engagement_mart
 from pagepulse.plans.common import pages, table_dir, traffic
+from pagepulse.schemas import VECTORS
+from pagepulse.sources.sinks import path_exists, publish_partitioned
 from pagepulse.sources.tables import read_table
 
 # Runs of the published index the jobs below work on.
@@ -62,13 +64,18 @@ def load_index(spark: SparkSession, folder: str, run_id: str = PREVIOUS_RUN) ->
 def publish_index(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -> DataFrame:
     """Publish the index folder with run ``run_id`` collapsed to one row per chunk.
 
-    Other runs are written as they are, partition by partition, and the target
-    run's partition is then replaced; both writes are idempotent.
+    The folder is built once from every run of the vectors table (its commit
+    leaves a success marker); afterwards only the target run's partition is
+    replaced, so republishing never rewrites the other runs.
     """
     path = table_dir(spark, folder, "index")
     vectors = _vectors(spark, folder)
-    index.publish_run(vectors.where(F.col("run_id") != run_id), path)
-    index.publish_run(retrieval.run_index(vectors, run_id), path)
+    collapsed = retrieval.run_index(vectors, run_id)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        whole = vectors.where(F.col("run_id") != run_id).unionByName(collapsed)
+        publish_partitioned(whole.select([f.name for f in VECTORS.fields]), path, "run_id")
+    else:
+        index.publish_run(collapsed, path)
     return index.read_index(spark, path)
 
 
