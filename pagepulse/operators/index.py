@@ -8,6 +8,8 @@ write, and a run is reloaded by id with a declared schema.
 
 from __future__ import annotations
 
+import urllib.parse
+
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -230,6 +232,23 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.schema(VECTORS).parquet(index_path)
 
 
+def latest_run(spark: SparkSession, index_path: str, exclude: str | None = None) -> str | None:
+    """The most recently published run (by its partition folder's time), from the listing only."""
+    if not path_exists(spark, index_path):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(index_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("run_id="):
+            run = urllib.parse.unquote(name[len("run_id="):])  # folder names escape special characters as %XX
+            if run != exclude:
+                runs.append((status.getModificationTime(), run))
+    return max(runs)[1] if runs else None
+
+
 def load_run(spark: SparkSession, index_path: str, run_id: str) -> DataFrame:
     """One published run, by its id (compared as text); partition pruning reads only its folder."""
     return read_index(spark, index_path).where(F.col("run_id") == run_id)

@@ -113,7 +113,9 @@ def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = N
     """
     run_id = run_id or datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%d%H%M%S")
     path = table_dir(spark, folder, "index_builds")
-    previous = index.read_index(spark, path).where(F.col("run_id") != run_id)
+    # Vectors to reuse come from the latest earlier run only; partition pruning reads just that run.
+    latest = index.latest_run(spark, path, exclude=run_id)
+    previous = index.load_run(spark, path, latest) if latest else index.read_index(spark, path).limit(0)
     chunks = index.chunk_documents(_distinct_documents(spark, folder))
     vectors = index.embed_with_reuse(chunks, previous, current_embedder, CURRENT_EMBEDDER, run_id)
     index.publish_run(vectors, path)

@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators.engagement import cluster_for_storage, engagement_from_stats, merge_window_stats, window_stats
-from pagepulse.operators.index import chunk_documents, documents_for_urls, embed_with_reuse, publish_run, read_index
+from pagepulse.operators.index import (
+    chunk_documents,
+    documents_for_urls,
+    embed_with_reuse,
+    latest_run,
+    load_run,
+    publish_run,
+    read_index,
+)
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.schemas import TRAFFIC_RAW
 from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned
@@ -67,7 +75,8 @@ def start_refresh_on_arrival(
         if index_path is not None:
             run_id = load_id
             docs = documents_for_urls(stats.select("full_page_url"), stage_pages(pages_raw))
-            previous = read_index(spark, index_path).where(F.col("run_id") != run_id)
+            latest = latest_run(spark, index_path, exclude=run_id)
+            previous = load_run(spark, index_path, latest) if latest else read_index(spark, index_path).limit(0)
             vectors = embed_with_reuse(chunk_documents(docs), previous, embedder_factory, embedder_name, run_id)
             publish_run(vectors, index_path)
 
