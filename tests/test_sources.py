@@ -1,6 +1,4 @@
-import json
 import os
-from datetime import datetime
 
 from pagepulse.functions.html import sitemap_locs
 from pagepulse.operators import crawl, index, reports
