@@ -74,8 +74,8 @@ def page_view_summary(traffic: DataFrame) -> DataFrame:
 
 
 def demo_page_view_summary(traffic: DataFrame, url_filter: Column | None = None) -> DataFrame:
-    """Page views for the demo mart; like the original model it has no demo-page filter
-    unless a URL predicate is given."""
+    """Page views for the demo mart. Without a URL predicate there is no demo-page
+    filter, so its rows equal ``page_view_summary``'s."""
     return event_summary(traffic, PAGE_VIEW, url_filter)
 
 
