@@ -245,3 +245,19 @@ def test_chunk_tags_are_a_parameter(spark):
     docs = spark.createDataFrame([("d", html, "u", "t")], "doc_id string, text string, full_page_url string, title string")
     rows = index.chunk_documents(docs, tags=("p",)).select("tag", "text").collect()
     assert [tuple(r) for r in rows] == [("p", "a bold b")]
+
+
+def test_inverted_file_recall_on_the_real_index(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "sf0.1")
+    questions, vectors = read_table(spark, folder, "questions"), read_table(spark, folder, "vectors")
+    exact = retrieval.retrieve(questions, vectors, "0529", k=10).collect()
+    approx = retrieval.approx_retrieve(questions, vectors, "0529", k=10, exact_limit=0).collect()
+    want, got = {}, {}
+    for r in exact:
+        want.setdefault(r["query_id"], set()).add(r["chunk_id"])
+    for r in approx:
+        got.setdefault(r["query_id"], set()).add(r["chunk_id"])
+    recall = np.mean([len(got.get(q, set()) & ids) / len(ids) for q, ids in want.items()])
+    assert recall >= 0.95 and set(got) == set(want)
