@@ -57,3 +57,22 @@ def test_shared_folder_fallbacks_without_a_configured_checkpoint_dir(tmp_path):
     env = {**os.environ, "SPARK_CONF_DIR": str(conf_dir), "PYTHONPATH": os.getcwd()}
     out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
     assert "fallback ok" in out.stdout, out.stderr[-2000:]
+
+
+def test_command_line_runs_a_job(sf001, tmp_path):
+    import subprocess
+    import sys
+
+    out = tmp_path / "counts"
+    env = {**os.environ, "PYTHONPATH": os.getcwd()}
+    done = subprocess.run(
+        [sys.executable, "-m", "pagepulse", "device_counts", sf001, "--output", str(out), "--master", "local[2]"],
+        env=env, capture_output=True, text=True, timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(str(out))
+    assert table.column_names == ["device_category", "rows"] and table.num_rows > 0
+    unknown = subprocess.run([sys.executable, "-m", "pagepulse", "nope", sf001, "--show", "1"], env=env, capture_output=True, text=True)
+    assert unknown.returncode != 0 and "unknown job" in unknown.stderr
