@@ -1 +1,2 @@
-"""Column -> Column helpers built from Spark's own expressions."""
+"""Column helpers built from Spark expressions, and per-task helpers (HTML/XML parsing,
+chunking, embedding, markup tokens) that run inside Arrow batches."""

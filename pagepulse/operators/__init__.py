@@ -1 +1 @@
-
+"""DataFrame -> DataFrame operators: marts, checks, loads, crawl extraction, indexing, retrieval."""

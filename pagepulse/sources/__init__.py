@@ -1 +1 @@
-"""Readers for landed and published tables."""
+"""Readers for landed and published tables, page fetching, and table writers."""
