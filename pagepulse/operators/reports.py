@@ -68,8 +68,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "request_id",
         "landed_at",
-        F.size("rows").alias("_n"),
-        F.size(F.filter("rows", _row_is_bad)).alias("bad_rows").cast("bigint"),
+        F.coalesce(F.size("rows"), F.lit(0)).alias("_n"),  # a missing list counts as empty
+        F.coalesce(F.size(F.filter("rows", _row_is_bad)), F.lit(0)).cast("bigint").alias("bad_rows"),
     )
     loadable = (F.col("_n") > 0) & (F.col("bad_rows") == 0)
     status = status.withColumn("_loadable", loadable)

@@ -199,3 +199,9 @@ def test_empty_batch_writes_nothing_and_does_not_fail(spark, scratch):
     for i, batch in enumerate([empty, only_empty_response]):
         rows = load_traffic(spark, batch, os.path.join(scratch, "t"), os.path.join(scratch, "r"), f"load-{i}")
         assert rows.count() == 0
+
+
+def test_missing_rows_list_is_empty(spark):
+    data = [(7, 70, datetime(2024, 3, 1, 7), RUN, "2daysAgo", "yesterday", 0, None)]
+    rejects = reports.report_rejects(spark.createDataFrame(data, REPORT_RESPONSES)).collect()
+    assert [(r["response_id"], r["reason"], r["bad_rows"]) for r in rejects] == [(7, "empty", 0)]
