@@ -176,6 +176,9 @@ def nearest_chunks(
     with equal vector lengths. Ties are broken by chunk_id; chunks without a
     defined distance (zero vectors under cosine) are never returned.
     """
+    # Rows without a vector have no distance to anything.
+    questions = questions.where(F.col("embedding").isNotNull())
+    index = index.where(F.col("embedding").isNotNull())
     q = questions.select("query_id", "embedding")
     c = index.select("chunk_id", "embedding")
     # Block sizing needs only row counts; counting the id columns keeps vectors out of those jobs.
@@ -411,6 +414,8 @@ def approx_nearest_chunks(
     are exact for their chunks; a true neighbour is missed only when it lies
     outside the probed cells.
     """
+    questions = questions.where(F.col("embedding").isNotNull())
+    index = index.where(F.col("embedding").isNotNull())
     nc = index.select("chunk_id").count()
     nq = questions.select("query_id").count()
     n_lists = n_lists or int(min(4096, max(16, round(math.sqrt(nc)))))

@@ -261,3 +261,10 @@ def test_inverted_file_recall_on_the_real_index(spark, data_root):
         got.setdefault(r["query_id"], set()).add(r["chunk_id"])
     recall = np.mean([len(got.get(q, set()) & ids) / len(ids) for q, ids in want.items()])
     assert recall >= 0.95 and set(got) == set(want)
+
+
+def test_rows_without_vectors_are_skipped(spark):
+    q = spark.createDataFrame([(1, [1.0, 0.0]), (2, None)], "query_id bigint, embedding array<float>")
+    c = spark.createDataFrame([("a", [1.0, 0.0]), ("b", None), ("c", [0.0, 1.0])], "chunk_id string, embedding array<float>")
+    rows = [tuple(r)[:3] for r in retrieval.nearest_chunks(q, c, k=3).collect()]
+    assert sorted(rows) == [(1, 1, "a"), (1, 2, "c")]
