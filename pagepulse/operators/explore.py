@@ -69,7 +69,6 @@ def engagement_by_page_kind(traffic: DataFrame) -> DataFrame:
     Rows are counted as loaded (overlapping loads count twice, as in the event
     marts); unparsable minutes are left out.
     """
-
     views = traffic.where(F.col("event_name") == "page_view").select(
         minute_day(F.col("date_hour_minute")).alias("day"),
         page_kind(F.col("full_page_url")).alias("kind"),
@@ -93,25 +92,24 @@ def landing_page_conversions(traffic: DataFrame) -> DataFrame:
     """Per landing page: page_view, demo-request and sandbox-click sessions, and conversion rates.
 
     One pass with conditional sums (partial aggregation per task); a rate is
-    NULL when the landing page has no page_view sessions. NULL landing pages
-    (loads before the dimension existed) form their own row.
+    NULL when the landing page has no page_view sessions. A NULL landing page
+    forms its own row.
     """
     event = F.col("event_name")
-
-    def sessions_of(name: str):
-        return F.sum(F.when(event == name, F.col("sessions"))).alias(name)
-
-    per_page = traffic.where(event.isin("page_view", "request_demo_submissions", "sandbox_btn_clicks")).groupBy(
-        "landing_page"
-    ).agg(sessions_of("page_view"), sessions_of("request_demo_submissions"), sessions_of("sandbox_btn_clicks"))
-    views = F.coalesce(F.col("page_view"), F.lit(0))
+    events = ["page_view", "request_demo_submissions", "sandbox_btn_clicks"]
+    per_page = (
+        traffic.where(event.isin(*events))
+        .groupBy("landing_page")
+        .agg(*[F.coalesce(F.sum(F.when(event == name, F.col("sessions"))), F.lit(0)).alias(name) for name in events])
+    )
+    views = F.when(F.col("page_view") > 0, F.col("page_view"))
     return per_page.select(
         "landing_page",
-        views.alias("page_view_sessions"),
-        F.coalesce("request_demo_submissions", F.lit(0)).alias("demo_request_sessions"),
-        F.coalesce("sandbox_btn_clicks", F.lit(0)).alias("sandbox_click_sessions"),
-        F.try_divide(F.coalesce("request_demo_submissions", F.lit(0)), F.when(views > 0, views)).alias("demo_request_rate"),
-        F.try_divide(F.coalesce("sandbox_btn_clicks", F.lit(0)), F.when(views > 0, views)).alias("sandbox_click_rate"),
+        F.col("page_view").alias("page_view_sessions"),
+        F.col("request_demo_submissions").alias("demo_request_sessions"),
+        F.col("sandbox_btn_clicks").alias("sandbox_click_sessions"),
+        F.try_divide("request_demo_submissions", views).alias("demo_request_rate"),
+        F.try_divide("sandbox_btn_clicks", views).alias("sandbox_click_rate"),
     )
 
 
