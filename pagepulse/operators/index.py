@@ -3,14 +3,15 @@
 The index is a Parquet table partitioned by ``run_id``: publishing a run
 overwrites only that run's partition (dynamic partition overwrite, committed
 when the write job ends), so readers of other runs never see a partial
-write, and a run is reloaded by id with a declared schema.
+write, and a run is reloaded by id with a declared schema. Equal documents
+and chunks share ids, so each is chunked and embedded once, and a new run
+reuses the vectors of chunks the previous run already holds.
 """
 
 from __future__ import annotations
 
 import urllib.parse
 
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
