@@ -68,8 +68,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "request_id",
         "landed_at",
-        F.coalesce(F.size("rows"), F.lit(0)).alias("_n"),  # a missing list counts as empty
-        F.coalesce(F.size(F.filter("rows", _row_is_bad)), F.lit(0)).cast("bigint").alias("bad_rows"),
+        # A missing list counts as empty (size is NULL, or -1 with ANSI mode off).
+        F.greatest(F.coalesce(F.size("rows"), F.lit(0)), F.lit(0)).alias("_n"),
+        F.greatest(F.coalesce(F.size(F.filter("rows", _row_is_bad)), F.lit(0)), F.lit(0)).cast("bigint").alias("bad_rows"),
     )
     loadable = (F.col("_n") > 0) & (F.col("bad_rows") == 0)
     status = status.withColumn("_loadable", loadable)

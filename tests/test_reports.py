@@ -205,3 +205,16 @@ def test_missing_rows_list_is_empty(spark):
     data = [(7, 70, datetime(2024, 3, 1, 7), RUN, "2daysAgo", "yesterday", 0, None)]
     rejects = reports.report_rejects(spark.createDataFrame(data, REPORT_RESPONSES)).collect()
     assert [(r["response_id"], r["reason"], r["bad_rows"]) for r in rejects] == [(7, "empty", 0)]
+
+
+def test_rules_hold_with_ansi_mode_off(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        data = [(7, 70, datetime(2024, 3, 1, 7), RUN, "2daysAgo", "yesterday", 0, None)]
+        rejects = reports.report_rejects(spark.createDataFrame(data, REPORT_RESPONSES)).collect()
+        assert [(r["reason"], r["bad_rows"]) for r in rejects] == [("empty", 0)]
+        rows, rejected = reports.load_responses(_responses(spark))
+        assert rows.count() == 3 and sorted(r["reason"] for r in rejected.collect()) == ["bad_metric", "empty", "repeat_request"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
