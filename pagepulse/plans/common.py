@@ -12,6 +12,10 @@ from pagepulse.sources.sinks import publish_table
 from pagepulse.sources.tables import read_table
 
 
+# The documentation site: origin of relative links in its pages and of Markdown page URLs.
+SITE_ORIGIN = "https://learn.orbitcrew.example"
+
+
 def source_key(folder: str) -> str:
     """Short stable key for a source folder, so tables built from different sources never mix."""
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators import crawl
+from pagepulse.plans.common import SITE_ORIGIN
 from pagepulse.sources.tables import read_table
 
-# The documentation site whose relative links article listings carry.
-SITE_ORIGIN = "https://learn.orbitcrew.example"
-
 
 def sitemap_urls(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.sitemap_urls(read_table(spark, folder, "sitemaps"))

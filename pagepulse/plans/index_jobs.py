@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.embedding import HashedBagOfWords, embed_column
 from pagepulse.operators import answers, index, retrieval
 from pagepulse.operators.engagement import page_engagement as engagement_mart
-from pagepulse.plans.common import pages, table_dir, traffic
+from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
 from pagepulse.sources.sinks import path_exists, publish_partitioned
 from pagepulse.sources.tables import read_table
@@ -24,7 +24,6 @@ CURRENT_EMBEDDER = "embedder-b"
 CURRENT_DIMS = 64
 # The question the index build is smoke-tested with.
 SMOKE_QUESTION = "How to manage dependencies in a flow?"
-SITE_ORIGIN = "https://learn.orbitcrew.example"
 
 
 def current_embedder() -> HashedBagOfWords:
