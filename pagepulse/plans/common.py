@@ -22,6 +22,7 @@ def source_key(folder: str) -> str:
 
 
 def table_dir(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A folder for one of this library's tables, under the shared folder and keyed by source."""
     return workspace(spark, source_key(folder), *parts)
 
 

@@ -36,6 +36,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents for indexing: each flagship-mart row with content, copies kept."""
     return _documents(spark, folder)
 
 
@@ -44,10 +45,12 @@ def _distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of every distinct document, split along its HTML block structure."""
     return index.chunk_documents(_distinct_documents(spark, folder))
 
 
 def embed_chunks(spark: SparkSession, folder: str, run_id: str = "current") -> DataFrame:
+    """A vector for every distinct chunk of the current documents, by the current model."""
     chunks = index.chunk_documents(_distinct_documents(spark, folder))
     return index.embed_chunks(chunks, current_embedder, CURRENT_EMBEDDER, run_id)
 
@@ -57,6 +60,7 @@ def _vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_index(spark: SparkSession, folder: str, run_id: str = PREVIOUS_RUN) -> DataFrame:
+    """One published index run, by its run id (compared as text)."""
     return _vectors(spark, folder).where(F.col("run_id") == run_id)
 
 
@@ -79,10 +83,12 @@ def publish_index(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -
 
 
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes, distinct chunks and distinct documents, model and vector length of each run."""
     return index.corpus_counts(_vectors(spark, folder))
 
 
 def chunk_reuse_plan(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, previous_run: str = PREVIOUS_RUN) -> DataFrame:
+    """For each distinct chunk of a run: reuse the previous run's vector, or embed it."""
     return index.chunk_reuse_plan(_vectors(spark, folder), run_id, previous_run)
 
 
@@ -92,6 +98,7 @@ def reembed_run(spark: SparkSession, folder: str, run_id: str = OLDEST_RUN) -> D
 
 
 def markdown_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Markdown files under docs/, minus READMEs, with their site URLs."""
     return index.markdown_documents(read_table(spark, folder, "markdown_files"), "docs", SITE_ORIGIN)
 
 
@@ -126,22 +133,27 @@ def _questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    """The k chunks of a run nearest each searchable question, squared Euclidean distance."""
     return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k, metric=retrieval.L2)
 
 
 def retrieve_cosine(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    """The k chunks of a run nearest each searchable question, cosine distance."""
     return retrieval.retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k, metric=retrieval.COSINE)
 
 
 def approx_retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 10) -> DataFrame:
+    """Up to k near chunks per searchable question; may miss a few neighbours on large runs."""
     return retrieval.approx_retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k)
 
 
 def question_rejects(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -> DataFrame:
+    """Questions that cannot be searched against a run, with the reason."""
     return retrieval.question_rejects(_questions(spark, folder), retrieval.run_rows(_vectors(spark, folder), run_id))
 
 
 def answer_context(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
+    """Retrieved chunk ids, source pages and joined texts per searchable question."""
     vectors = _vectors(spark, folder)
     hits = retrieval.retrieve(_questions(spark, folder), vectors, run_id, k=k)
     return retrieval.answer_context(hits, retrieval.run_index(vectors, run_id))

@@ -58,14 +58,17 @@ def traffic_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One text row per landed report row, names paired with positional values."""
     return reports.flatten_report(read_table(spark, folder, "report_responses"))
 
 
 def report_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses the daily load does not take, with the reason."""
     return reports.report_rejects(read_table(spark, folder, "report_responses"))
 
 
 def report_load_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The run-time text and resolved window each landed response's rows receive."""
     return reports.load_stamps(read_table(spark, folder, "report_responses"))
 
 
@@ -252,6 +255,7 @@ def build_marts(spark: SparkSession, traffic_raw: DataFrame, pages_raw: DataFram
 
 
 def marts_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both staging views, rebuild all eight marts, and report each mart's row count."""
     return build_marts(
         spark,
         read_table(spark, folder, "traffic_raw"),
