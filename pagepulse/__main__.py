@@ -46,6 +46,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job, and write or show its result."""
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["--list"]:
         print("\n".join(job_names()))

@@ -191,6 +191,7 @@ class PageScan(HTMLParser):
                 el.texts.append(data)
 
     def finish(self) -> "PageScan":
+        """Close elements left open at the end of the page."""
         end = len(self.html)
         while self.stack:
             self._close(self.stack.pop(), end)
@@ -198,6 +199,7 @@ class PageScan(HTMLParser):
 
 
 def scan_page(html: str | None) -> PageScan:
+    """Parse one page in a single pass."""
     scan = PageScan(html or "")
     feed_whole(scan, html or "")
     return scan.finish()

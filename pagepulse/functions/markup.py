@@ -26,6 +26,7 @@ class HashedWordTokenizer:
     specials: int = 4  # 0 pad, 1 start, 2 end, 3 unknown
 
     def tokenize(self, text: str) -> list[int]:
+        """Token ids of one text."""
         out = []
         for token in _WORD.findall(text.lower()):
             h = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)

@@ -25,6 +25,7 @@ class ExtractiveAnswerer:
     name = "extractive-overlap"
 
     def answer(self, questions: list[str], contexts: list[str]) -> list[str | None]:
+        """One answer (or None) per question, from its context."""
         out = []
         for question, context in zip(questions, contexts):
             words = set(_WORD.findall((question or "").lower()))

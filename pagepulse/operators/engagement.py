@@ -70,6 +70,7 @@ def event_summary(traffic: DataFrame, event_name: str, url_filter: Column | None
 
 
 def page_view_summary(traffic: DataFrame) -> DataFrame:
+    """Engagement of page_view traffic per URL and landing page."""
     return event_summary(traffic, PAGE_VIEW)
 
 
@@ -80,10 +81,12 @@ def demo_page_view_summary(traffic: DataFrame, url_filter: Column | None = None)
 
 
 def demo_submission_summary(traffic: DataFrame) -> DataFrame:
+    """Engagement of demo-request submissions per URL and landing page."""
     return event_summary(traffic, DEMO_SUBMISSION)
 
 
 def sandbox_click_summary(traffic: DataFrame) -> DataFrame:
+    """Engagement of sandbox button clicks per URL and landing page."""
     return event_summary(traffic, SANDBOX_CLICK)
 
 
@@ -193,6 +196,7 @@ def cluster_for_storage(mart: DataFrame) -> DataFrame:
 
 
 def page_engagement_from_raw(traffic_raw: DataFrame, pages_raw: DataFrame) -> DataFrame:
+    """The flagship mart from the raw traffic and page tables."""
     return page_engagement(stage_traffic(traffic_raw), stage_pages(pages_raw))
 
 

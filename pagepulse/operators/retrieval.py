@@ -74,10 +74,12 @@ def classify_questions(questions: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def searchable_questions(questions: DataFrame, index: DataFrame) -> DataFrame:
+    """Questions that can be searched against the run."""
     return classify_questions(questions, index).where(F.col("reason").isNull()).drop("reason")
 
 
 def question_rejects(questions: DataFrame, index: DataFrame) -> DataFrame:
+    """Questions that cannot be searched against the run, with the reason."""
     return classify_questions(questions, index).where(F.col("reason").isNotNull()).select("query_id", "reason")
 
 

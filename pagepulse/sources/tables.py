@@ -13,6 +13,7 @@ from pagepulse.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a source table: ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

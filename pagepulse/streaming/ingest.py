@@ -25,6 +25,7 @@ LOADED_REQUESTS = T.StructType([T.StructField("request_id", T.LongType()), T.Str
 
 
 def batch_load_id(batch_id: int) -> str:
+    """Partition value of one micro-batch's output; sorts in batch order."""
     return f"batch-{batch_id:010d}"
 
 
@@ -67,6 +68,7 @@ def start_report_ingest(
 
 
 def ingested_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Every traffic row the report ingest has appended."""
     return read_partitioned(spark, f"{base}/traffic", TRAFFIC_RAW).drop("load_id")
 
 
@@ -89,4 +91,5 @@ def start_crawl_ingest(
 
 
 def ingested_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page row the crawl ingest has appended."""
     return read_partitioned(spark, f"{base}/pages", PAGES_RAW).drop("load_id")
