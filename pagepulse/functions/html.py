@@ -170,7 +170,8 @@ class PageScan(HTMLParser):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_ELEMENTS and self.stack and self.stack[-1].tag == tag:
             element = self.stack.pop()
-            self._close(element, self._tag_end(element.start))
+            # the raw tag text, not a search for ">", which may occur inside an attribute value
+            self._close(element, element.start + len(self.get_starttag_text() or ""))
 
     def handle_endtag(self, tag):
         for depth in range(len(self.stack) - 1, -1, -1):

@@ -205,3 +205,8 @@ def test_crawl_stream_survives_restart(spark, sf001, scratch):
     assert got.select("scrape_date").distinct().count() == 2  # one scrape time per micro-batch
     expected, _ = loads.scrape_rows(fetched, sitemaps, datetime(2024, 1, 1))
     assert spark_rows(got.drop("scrape_date")) == spark_rows(expected.drop("scrape_date"))
+
+
+def test_self_closed_element_with_a_bracket_in_an_attribute():
+    html = page(HEAD, '<main title="a>b"/><p>x</p>')
+    assert page_fields(html)["main"] == '<main title="a>b"/>'
