@@ -45,3 +45,14 @@ def test_markdown_tree(spark, sf001, scratch):
     corpus = index.markdown_documents(scanned, "docs", "https://site.example")
     expected = index.markdown_documents(read_table(spark, sf001, "markdown_files"), "docs", "https://site.example")
     assert sorted(map(tuple, corpus.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_landed_pages_keep_every_listed_url(spark, sf001):
+    from pagepulse.sources.fetch import landed_pages
+
+    fetched = read_table(spark, sf001, "site_pages")
+    listed = fetched.select("url").limit(3).unionByName(spark.createDataFrame([("https://x.example/never-fetched",)], "url string"))
+    rows = landed_pages(listed, fetched.dropDuplicates(["url"])).collect()
+    assert len(rows) == 4
+    assert [r["html"] for r in rows if r["url"] == "https://x.example/never-fetched"] == [None]
+    assert all(r["html"] for r in rows if r["url"] != "https://x.example/never-fetched")
