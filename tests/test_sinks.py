@@ -7,6 +7,8 @@ from pagepulse.operators.index import load_run, publish_run, read_index
 from pagepulse.schemas import VECTORS
 from pagepulse.sources.sinks import append_load, read_partitioned
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def test_retried_load_replaces_its_own_partition(spark, scratch):
     path = os.path.join(scratch, "t")
@@ -54,7 +56,7 @@ def test_shared_folder_fallbacks_without_a_configured_checkpoint_dir(tmp_path):
     )
     conf_dir = tmp_path / "conf"
     conf_dir.mkdir()
-    env = {**os.environ, "SPARK_CONF_DIR": str(conf_dir), "PYTHONPATH": os.getcwd()}
+    env = {**os.environ, "SPARK_CONF_DIR": str(conf_dir), "PYTHONPATH": ROOT}
     out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
     assert "fallback ok" in out.stdout, out.stderr[-2000:]
 
@@ -64,7 +66,7 @@ def test_command_line_runs_a_job(sf001, tmp_path):
     import sys
 
     out = tmp_path / "counts"
-    env = {**os.environ, "PYTHONPATH": os.getcwd()}
+    env = {**os.environ, "PYTHONPATH": ROOT}
     done = subprocess.run(
         [sys.executable, "-m", "pagepulse", "device_counts", sf001, "--output", str(out), "--master", "local[2]"],
         env=env, capture_output=True, text=True, timeout=300,
