@@ -26,10 +26,13 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return it as read back.
 
     The new frame has no lineage, so a lost executor costs a reread of its
-    files and nothing is computed twice.
+    files and nothing is computed twice. Shuffle files of the finished write
+    are deleted once the driver's JVM collects its plan, so it is asked to;
+    otherwise large jobs would keep those of all their steps.
     """
     path = workspace(df.sparkSession, "steps", uuid.uuid4().hex)
     df.write.option("compression", CODEC).parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,7 +27,7 @@ ROUNDS = 3
 # A border after all rounds depends on this many words at either side, and no two borders are further apart than twice that.
 CONTEXT = 2 ** (ROUNDS - 1)
 LEAST_WINDOW = 4 * CONTEXT - 1
-NAMES = "doc_id long, name long"
+NAMES = "text_id long, name long, twice boolean"
 WINDOWS = "doc_id long, name long, check int"
 KEPT = "doc_id long, text string, n_words long, n_removed long"
 
@@ -77,8 +77,8 @@ class Windows:
         if len(self.starts):
             self.marks = _sliding(named, size - 2 * CONTEXT + 1, np.minimum)[self.starts + CONTEXT]
 
-    def marking(self) -> tuple[np.ndarray, np.ndarray]:
-        """(text, name) of the borders that mark a window, at most two for each text and name."""
+    def marking(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, name, whether at two places) of the borders that mark a window."""
         text = self.row[self.borders]
         spread = np.uint64(0x9E3779B97F4A7C15)
         used = np.isin(
@@ -87,9 +87,9 @@ class Windows:
         text, names = text[used], self.names[used]
         order = np.lexsort((names, text))
         text, names = text[order], names[order]
-        more = np.zeros(len(text), bool)
-        more[2:] = (names[2:] == names[:-2]) & (text[2:] == text[:-2])
-        return text[~more], names[~more]
+        new = np.ones(len(text) + 1, bool)
+        new[1:-1] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
+        return text[new[:-1]], names[new[:-1]], ~new[1:][new[:-1]]
 
     def identify(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """96 bits that stand for the words of each chosen window."""
@@ -105,15 +105,34 @@ def _listed(batch: pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def border_names(docs: DataFrame, size: int) -> DataFrame:
-    """The names of the borders that mark windows, with the documents they are in."""
+    """The names of the borders that mark windows, with the texts they are in."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text, names = Windows(batch.column("text"), size).marking()
-            ids = batch.column("doc_id").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(names.view(np.int64))], ["doc_id", "name"])
+            text, names, twice = Windows(batch.column("text"), size).marking()
+            ids = batch.column("text_id").to_numpy()[text]
+            columns = [pa.array(ids), pa.array(names.view(np.int64)), pa.array(twice)]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "name", "twice"])
 
-    return docs.mapInArrow(run, NAMES)
+    return docs.select("text", F.xxhash64("text").alias("text_id")).mapInArrow(run, NAMES)
+
+
+def _with_names(docs: DataFrame, size: int) -> DataFrame:
+    """``docs`` plus ``copied``, whether an earlier document has the same text, and else ``names``, those that come again."""
+    names = stored(border_names(docs, size))
+    places = names.groupBy("name").agg(
+        F.min("text_id").alias("least"), F.max("text_id").alias("most"), F.max("twice").alias("twice")
+    )
+    again = places.where("least < most OR twice").select("name")
+    listed = names.join(again, "name").groupBy("text_id").agg(F.collect_set("name").alias("names"))
+    ids = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.md5("text").alias("digest"))
+    first = ids.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    known = ids.join(first, "digest").select("doc_id", "text_id", (F.col("doc_id") > F.col("first")).alias("copied"))
+    known = known.dropDuplicates(["doc_id"])
+    # Copies need no names, and without them their text_id matches nothing.
+    own = known.where("NOT copied").join(listed, "text_id", "left").select("doc_id", "copied", "names")
+    rest = known.where("copied").select("doc_id", "copied", F.lit(None).cast("array<long>").alias("names"))
+    return stored(docs.join(own.union(rest), "doc_id"))
 
 
 def _repeatable(found: Windows, batch: pa.RecordBatch) -> np.ndarray:
@@ -156,22 +175,20 @@ def remove_earlier_passages(docs: DataFrame, size: int = 20) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id, or before it in the
     same one. Returns ``doc_id``, the words left as ``text``, joined by one
-    space, ``n_words`` and ``n_removed``. NULL texts have no words. Doc_ids
-    must be unique and not NULL. ``size`` is at least ``LEAST_WINDOW``.
+    space, ``n_words`` and ``n_removed``. NULL texts have no words. Rows with
+    the same doc_id count as one document; those without one are left out.
+    ``size`` is at least ``LEAST_WINDOW``.
     """
     if size < LEAST_WINDOW:
         raise ValueError(f"windows need at least {LEAST_WINDOW} words")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    names = stored(border_names(docs, size))
-    again = names.groupBy("name").agg(F.count("*").alias("places")).where("places > 1").select("name")
-    listed = names.join(again, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    marked = stored(docs.join(listed, "doc_id"))  # whole texts, of the documents that may repeat something
-    windows = stored(repeatable_windows(marked, size))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = _with_names(docs, size)
+    windows = stored(repeatable_windows(docs.where("names IS NOT NULL"), size))
     earliest = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
     later = windows.join(earliest.where("docs > 1"), ["name", "check"]).where("doc_id > first")
     later = later.groupBy("doc_id").agg(F.collect_list("name").alias("later"))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = Windows(batch.column("text"), size)
             chosen = _repeatable(found, batch)
@@ -183,13 +200,14 @@ def remove_earlier_passages(docs: DataFrame, size: int = 20) -> DataFrame:
             np.add.at(cover, found.starts[chosen[gone]] + size, -1)
             yield _kept(batch.column("doc_id"), found.words, np.cumsum(cover[:-1]) == 0)
 
-    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_or_drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
-            yield _kept(batch.column("doc_id"), words, np.ones(len(words.starts), bool))
+            dropped = batch.column("copied").to_numpy(zero_copy_only=False) & (words.counts >= size)
+            yield _kept(batch.column("doc_id"), words, np.repeat(~dropped, words.counts))
 
-    cut = marked.join(later, "doc_id", "left").mapInArrow(run, KEPT)
-    return cut.union(docs.join(marked.select("doc_id"), "doc_id", "left_anti").mapInArrow(whole, KEPT))
+    partly = docs.where("names IS NOT NULL").join(later, "doc_id", "left").mapInArrow(cut, KEPT)
+    return partly.union(docs.where("names IS NULL").mapInArrow(keep_or_drop, KEPT))
 
 
 def _in_own_list(batch: pa.RecordBatch, column: str, text: np.ndarray, name: np.ndarray) -> np.ndarray:
