@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.corpus import read_corpus, stored, text_slices
-from pagepulse.llm.words import RangeHash, Words, mix, split_words
+from pagepulse.llm.repeats import listed_values, one_for_each, with_repeated_names
+from pagepulse.llm.words import RangeHash, Words, mix, sliding, split_words
 
 ROUNDS = 3
 # A border after all rounds depends on this many words at either side, and no two borders are further apart than twice that.
 CONTEXT = 2 ** (ROUNDS - 1)
 LEAST_WINDOW = 4 * CONTEXT - 1
-NAMES = "text_id long, name long, twice boolean"
 WINDOWS = "doc_id long, name long, check int"
 KEPT = "doc_id long, text string, n_words long, n_removed long"
 
@@ -48,15 +48,6 @@ def _borders(names: np.ndarray, row: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """Least or greatest of each ``width`` neighbouring values."""
-    span, out = 1, values
-    while span * 2 <= width:
-        out = best(out[:-span], out[span:])
-        span *= 2
-    return best(out[: len(out) - (width - span)], out[width - span :]) if width > span else out
-
-
 class Windows:
     """The windows of ``size`` words of a slice of texts: where they start, and the border name that marks each."""
 
@@ -75,7 +66,7 @@ class Windows:
         named[self.borders] = self.names
         self.marks = np.empty(0, np.uint64)
         if len(self.starts):
-            self.marks = _sliding(named, size - 2 * CONTEXT + 1, np.minimum)[self.starts + CONTEXT]
+            self.marks = sliding(named, size - 2 * CONTEXT + 1, np.minimum)[self.starts + CONTEXT]
 
     def marking(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, name, whether at two places) of the borders that mark a window."""
@@ -84,12 +75,7 @@ class Windows:
         used = np.isin(
             self.names + text.astype(np.uint64) * spread, self.marks + self.row[self.starts].astype(np.uint64) * spread
         )
-        text, names = text[used], self.names[used]
-        order = np.lexsort((names, text))
-        text, names = text[order], names[order]
-        new = np.ones(len(text) + 1, bool)
-        new[1:-1] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
-        return text[new[:-1]], names[new[:-1]], ~new[1:][new[:-1]]
+        return one_for_each(text[used], self.names[used])
 
     def identify(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """96 bits that stand for the words of each chosen window."""
@@ -99,45 +85,9 @@ class Windows:
         return whole.view(np.int64), (mix(parts) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _listed(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    """All values in a column of lists."""
-    return np.unique(batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-
-
-def border_names(docs: DataFrame, size: int) -> DataFrame:
-    """The names of the borders that mark windows, with the texts they are in."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            text, names, twice = Windows(batch.column("text"), size).marking()
-            ids = batch.column("text_id").to_numpy()[text]
-            columns = [pa.array(ids), pa.array(names.view(np.int64)), pa.array(twice)]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "name", "twice"])
-
-    return docs.select("text", F.xxhash64("text").alias("text_id")).mapInArrow(run, NAMES)
-
-
-def _with_names(docs: DataFrame, size: int) -> DataFrame:
-    """``docs`` plus ``copied``, whether an earlier document has the same text, and else ``names``, those that come again."""
-    names = stored(border_names(docs, size))
-    places = names.groupBy("name").agg(
-        F.min("text_id").alias("least"), F.max("text_id").alias("most"), F.max("twice").alias("twice")
-    )
-    again = places.where("least < most OR twice").select("name")
-    listed = names.join(again, "name").groupBy("text_id").agg(F.collect_set("name").alias("names"))
-    ids = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.md5("text").alias("digest"))
-    first = ids.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    known = ids.join(first, "digest").select("doc_id", "text_id", (F.col("doc_id") > F.col("first")).alias("copied"))
-    known = known.dropDuplicates(["doc_id"])
-    # Copies need no names, and without them their text_id matches nothing.
-    own = known.where("NOT copied").join(listed, "text_id", "left").select("doc_id", "copied", "names")
-    rest = known.where("copied").select("doc_id", "copied", F.lit(None).cast("array<long>").alias("names"))
-    return stored(docs.join(own.union(rest), "doc_id"))
-
-
 def _repeatable(found: Windows, batch: pa.RecordBatch) -> np.ndarray:
     """Windows marked by a name that occurs again somewhere."""
-    return np.flatnonzero(np.isin(found.marks.view(np.int64), _listed(batch, "names")))
+    return np.flatnonzero(np.isin(found.marks.view(np.int64), listed_values(batch, "names")))
 
 
 def repeatable_windows(docs: DataFrame, size: int) -> DataFrame:
@@ -182,7 +132,7 @@ def remove_earlier_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     if size < LEAST_WINDOW:
         raise ValueError(f"windows need at least {LEAST_WINDOW} words")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = _with_names(docs, size)
+    docs = with_repeated_names(docs, lambda texts: Windows(texts, size).marking())
     windows = stored(repeatable_windows(docs.where("names IS NOT NULL"), size))
     earliest = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
     later = windows.join(earliest.where("docs > 1"), ["name", "check"]).where("doc_id > first")

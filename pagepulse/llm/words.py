@@ -30,6 +30,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit code for each byte."""
+    return _BYTE_CODES[data]
+
+
 @functools.lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
@@ -43,6 +48,15 @@ def powers(count: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
     return _powers(size, base)[:count], _powers(size, pow(base, -1, 2**64))[:count]
 
 
+def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """Least or greatest of each ``width`` neighbouring values."""
+    span, out = 1, values
+    while span * 2 <= width:
+        out = best(out[:-span], out[span:])
+        span *= 2
+    return best(out[: len(out) - (width - span)], out[width - span :]) if width > span else out
+
+
 class RangeHash:
     """Hashes any range of a sequence of codes from running sums; equal ranges have equal hashes."""
 
@@ -80,7 +94,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return RangeHash(_BYTE_CODES[self.data])(self.starts, self.ends)
+        return RangeHash(byte_codes(self.data))(self.starts, self.ends)
 
     def runs_left(self) -> np.ndarray:
         """Number of words from each word to the end of its text, itself included."""
