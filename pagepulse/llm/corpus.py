@@ -15,6 +15,8 @@ from pagepulse.sources.tables import table_path
 
 # Text bytes that one step of a task holds as arrays; a single longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+# Folders that ``stored`` wrote in this process; their names are random.
+_WRITTEN: set[str] = set()
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,18 +35,32 @@ def stored(df: DataFrame) -> DataFrame:
     path = workspace(df.sparkSession, "steps", uuid.uuid4().hex)
     df.write.option("compression", CODEC).parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
+    _WRITTEN.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose texts add up to about ``SLICE_BYTES``; NULL texts become empty."""
+def discard(df: DataFrame) -> None:
+    """Delete the files of a frame that ``stored`` returned in this process, once nothing reads it any more."""
+    for path in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        own = next((x for x in _WRITTEN if x.rpartition("/")[2] == path.rpartition("/")[2]), None)
+        if own:
+            _WRITTEN.remove(own)
+            spark = df.sparkSession
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose texts add up to about ``most_bytes``; NULL texts become empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
         sizes = pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False)
         start = total = 0
         for row, size in enumerate(sizes):
-            if total and total + size > SLICE_BYTES:
+            if total and total + size > most_bytes:
                 yield batch.slice(start, row - start)
                 start, total = row, 0
             total += int(size)

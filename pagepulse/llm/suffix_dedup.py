@@ -24,6 +24,7 @@ from pagepulse.llm.repeats import listed_values, one_for_each, with_repeated_nam
 from pagepulse.llm.words import RangeHash, byte_codes, sliding, text_bytes
 
 PLACE_BYTES = 32  # bytes that name a place
+SLICE_BYTES = 1 << 20  # text whose windows a task holds at a time
 SHARD_BYTES = 1 << 20  # fragments that one task sorts at a time
 HOT_FRAGMENTS = 2_000  # different fragments of one name from which on their windows are compared one by one
 FRAGMENTS = "name long, fragment binary, doc_id long, at long"
@@ -105,14 +106,17 @@ class Places:
 
     def repeatable(self, batch: pa.RecordBatch) -> np.ndarray:
         """Windows (places in ``starts``) marked by a name that comes again somewhere."""
-        return np.flatnonzero(np.isin(self.marks.astype(np.int64), listed_values(batch, "names")))
+        opens = np.ones(len(self.marks), bool)
+        opens[1:] = self.marks[1:] != self.marks[:-1]
+        again = np.isin(self.marks[opens].astype(np.int64), listed_values(batch, "names"))
+        return np.flatnonzero(again[np.cumsum(opens) - 1])
 
 
 def _fragments(docs: DataFrame, size: int) -> DataFrame:
     """Bytes under each run of windows with one mark, with the document and place of the first of equal ones in it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most_bytes=SLICE_BYTES):
             found, ids = Places(batch.column("text"), size), batch.column("doc_id").to_numpy()
             chosen = found.repeatable(batch)
             starts, marks = found.starts[chosen], found.marks[chosen]
@@ -186,7 +190,7 @@ def remove_earlier_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     document; those without one are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_repeated_names(docs, lambda texts: Places(texts, size).marking())
+    docs = with_repeated_names(docs, lambda texts: Places(texts, size).marking(), SLICE_BYTES)
     again = docs.where("names IS NOT NULL")
     # Equal fragments need sorting once; only the earliest can hold first windows.
     same = _fragments(again, size).groupBy("name", "fragment")
@@ -199,7 +203,7 @@ def remove_earlier_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     first = first.groupBy("doc_id").agg(F.collect_list(F.struct("at", "length")).alias("first"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most_bytes=SLICE_BYTES):
             found = Places(batch.column("text"), size)
             gone = np.zeros(len(found.data) + 1, bool)
             gone[found.starts[found.repeatable(batch)]] = True
@@ -213,7 +217,7 @@ def remove_earlier_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
             yield _kept(batch.column("doc_id"), found.data, found.bounds, np.cumsum(cover) > 0)
 
     def keep_or_drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most_bytes=SLICE_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             dropped = batch.column("copied").to_numpy(zero_copy_only=False) & (np.diff(bounds) >= size)
             yield _kept(batch.column("doc_id"), data, bounds, np.repeat(dropped, np.diff(bounds)))
