@@ -34,9 +34,21 @@ class HashedWordTokenizer:
         return out
 
 
-def tag_id(tag: str, tag_vocab: int = 256) -> int:
-    """Stable id of an HTML tag name; 0 is reserved for padding."""
-    return 1 + int(hashlib.md5(tag.encode("utf-8")).hexdigest()[:8], 16) % (tag_vocab - 1)
+# The elements of HTML, in alphabetical order. An element's id is its place in the list, from 1 on.
+TAGS = """
+a abbr address area article aside audio b base bdi bdo blockquote body br button canvas caption cite code col
+colgroup data datalist dd del details dfn dialog div dl dt em embed fieldset figcaption figure footer form h1 h2 h3
+h4 h5 h6 head header hgroup hr html i iframe img input ins kbd label legend li link main map mark math menu meta
+meter nav noscript object ol optgroup option output p picture pre progress q rp rt ruby s samp script search section
+select slot small source span strong style sub summary sup svg table tbody td template textarea tfoot th thead time
+title tr track u ul var video wbr
+""".split()
+_TAG_IDS = {tag: place for place, tag in enumerate(TAGS, 1)}
+
+
+def tag_id(tag: str) -> int:
+    """Id of an HTML element; 0 stands for padding, and all unknown elements share the last id."""
+    return _TAG_IDS.get(tag, len(TAGS) + 1)
 
 
 class _TextNodes(HTMLParser):
@@ -73,12 +85,14 @@ class _TextNodes(HTMLParser):
 
 
 def markup_windows(html: str | None, tokenizer, window: int = 512, max_depth: int = 50) -> list[dict]:
-    """Token windows of one page with per-token XPath tag and subscript id sequences."""
+    """Token windows of one page with per-token XPath tag and subscript id sequences.
+
+    Sequences are padded to ``max_depth``; deeper paths are kept whole.
+    """
     parser = _TextNodes()
     feed_whole(parser, html or "")
     ids, tags, subs = [], [], []
     for path, text in parser.nodes:
-        path = path[-max_depth:]
         tag_seq = [tag_id(t) for t, _ in path] + [0] * (max_depth - len(path))
         sub_seq = [s for _, s in path] + [0] * (max_depth - len(path))
         for token in tokenizer.tokenize(text):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.session import workspace
-from pagepulse.sources.sinks import publish_table
+from pagepulse.sources.sinks import publish_version
 from pagepulse.sources.tables import read_table
 
 
@@ -37,6 +37,5 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it as read back."""
-    publish_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Publish ``df`` as the newest version of the table at ``path`` and return it as read back."""
+    return publish_version(df, path)

@@ -13,7 +13,7 @@ from pagepulse.operators.engagement import page_engagement as engagement_mart
 from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
 from pagepulse.sources.sinks import path_exists, publish_partitioned
-from pagepulse.sources.tables import read_table
+from pagepulse.sources.tables import read_table, table_version
 
 # Runs of the published index the jobs below work on.
 CURRENT_RUN = "0529"
@@ -22,13 +22,15 @@ OLDEST_RUN = "0417"
 # The index's current embedding model and its vector length.
 CURRENT_EMBEDDER = "embedder-b"
 CURRENT_DIMS = 64
+# The offline embedder that the jobs below run; its vectors carry its own name.
+OFFLINE_EMBEDDER = "hashed-words-64"
 # The question the index build is smoke-tested with.
-SMOKE_QUESTION = "How to manage dependencies in a flow?"
+SMOKE_QUESTION = "How do I get started?"
 
 
-def current_embedder() -> HashedBagOfWords:
-    """Offline stand-in for the index's current embedding model."""
-    return HashedBagOfWords(name=CURRENT_EMBEDDER, dims=CURRENT_DIMS)
+def offline_embedder() -> HashedBagOfWords:
+    """The embedder that needs no model files."""
+    return HashedBagOfWords(name=OFFLINE_EMBEDDER, dims=CURRENT_DIMS)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embed_chunks(spark: SparkSession, folder: str, run_id: str = "current") -> DataFrame:
     """A vector for every distinct chunk of the current documents, by the current model."""
     chunks = index.chunk_documents(_distinct_documents(spark, folder))
-    return index.embed_chunks(chunks, current_embedder, CURRENT_EMBEDDER, run_id)
+    return index.embed_chunks(chunks, offline_embedder, OFFLINE_EMBEDDER, run_id)
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +69,11 @@ def load_index(spark: SparkSession, folder: str, run_id: str = PREVIOUS_RUN) ->
 def publish_index(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -> DataFrame:
     """Publish the index folder with run ``run_id`` collapsed to one row per chunk.
 
-    The folder is built once from every run of the vectors table (its commit
-    leaves a success marker); afterwards only the target run's partition is
+    The folder is built once from every run of each state of the vectors table
+    (its commit leaves a success marker); afterwards only the target run's partition is
     replaced, so republishing never rewrites the other runs.
     """
-    path = table_dir(spark, folder, "index")
+    path = table_dir(spark, folder, "index", table_version(spark, folder, "vectors"))
     vectors = _vectors(spark, folder)
     collapsed = retrieval.run_index(vectors, run_id)
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -94,7 +96,7 @@ def chunk_reuse_plan(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN
 
 def reembed_run(spark: SparkSession, folder: str, run_id: str = OLDEST_RUN) -> DataFrame:
     """The distinct chunks of ``run_id`` embedded by the current model, as run ``<run_id>b``."""
-    return index.reembed_run(_vectors(spark, folder), run_id, current_embedder, CURRENT_EMBEDDER, run_id + "b")
+    return index.reembed_run(_vectors(spark, folder), run_id, offline_embedder, CURRENT_EMBEDDER, run_id + "b")
 
 
 def markdown_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +107,7 @@ def markdown_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def markdown_index(spark: SparkSession, folder: str) -> DataFrame:
     """Chunk and embed the Markdown corpus and publish it as its own index run."""
     corpus = index.markdown_documents(read_table(spark, folder, "markdown_files"), "docs", SITE_ORIGIN)
-    vectors = index.embed_chunks(index.chunk_markdown(corpus), current_embedder, CURRENT_EMBEDDER, "markdown")
+    vectors = index.embed_chunks(index.chunk_markdown(corpus), offline_embedder, OFFLINE_EMBEDDER, "markdown")
     path = table_dir(spark, folder, "markdown_index")
     index.publish_run(vectors, path)
     return index.load_run(spark, path, "markdown")
@@ -123,7 +125,7 @@ def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = N
     latest = index.latest_run(spark, path, exclude=run_id)
     previous = index.load_run(spark, path, latest) if latest else index.read_index(spark, path).limit(0)
     chunks = index.chunk_documents(_distinct_documents(spark, folder))
-    vectors = index.embed_with_reuse(chunks, previous, current_embedder, CURRENT_EMBEDDER, run_id)
+    vectors = index.embed_with_reuse(chunks, previous, offline_embedder, OFFLINE_EMBEDDER, run_id)
     index.publish_run(vectors, path)
     return index.load_run(spark, path, run_id)
 
@@ -193,9 +195,9 @@ def index_ask(spark: SparkSession, folder: str, question: str = SMOKE_QUESTION,
     with the offline embedder as a new run and the question is embedded by the
     same model; retrieval then compares like with like.
     """
-    run = index.reembed_run(_vectors(spark, folder), run_id, current_embedder, "offline", run_id + "-offline")
+    run = index.reembed_run(_vectors(spark, folder), run_id, offline_embedder, "offline", run_id + "-offline")
     asked = spark.createDataFrame([(0, question)], "query_id bigint, question string")
-    asked = asked.withColumn("embedding", embed_column(F.col("question"), current_embedder))
+    asked = asked.withColumn("embedding", embed_column(F.col("question"), offline_embedder))
     hits = retrieval.nearest_chunks(asked, run, k=k)
     context = retrieval.answer_context(hits, run).drop("answer").join(asked.select("query_id", "question"), "query_id")
     return answers.generate_answers(context)

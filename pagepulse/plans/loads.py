@@ -18,11 +18,11 @@ from pagepulse.sources.sinks import (
     append_load,
     path_exists,
     publish_partitioned,
-    publish_table,
+    publish_version,
     read_partitioned,
     write_partitions,
 )
-from pagepulse.sources.tables import read_table
+from pagepulse.sources.tables import read_table, table_version
 
 
 def new_load_id() -> str:
@@ -154,11 +154,11 @@ def backfill_runs(spark: SparkSession, responses: DataFrame, traffic_path: str,
 def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02", end: str = "2026-06-15") -> DataFrame:
     """Backfill past report runs into a run-partitioned copy of the traffic table.
 
-    The copy is made once from the raw table, partitioned by run; each backfill
-    overwrites exactly the partitions of the runs it reloads, so a rerun gives
-    the same table.
+    The copy is made once from each state of the raw table, partitioned by run;
+    each backfill overwrites exactly the partitions of the runs it reloads, so
+    a rerun gives the same table.
     """
-    path = table_dir(spark, folder, "tables", "traffic_by_run")
+    path = table_dir(spark, folder, "tables", "traffic_by_run", table_version(spark, folder, "traffic_raw"))
     # The copy is complete once its write job has committed its success marker.
     if not path_exists(spark, f"{path}/_SUCCESS"):
         base = read_table(spark, folder, "traffic_raw")
@@ -206,8 +206,13 @@ def write_scrape(site_pages: DataFrame, sitemaps: DataFrame, scrape_ts: datetime
 
 
 def site_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Scrape every listed content page and append one snapshot to the pages table."""
+    """Scrape every listed content page and append one snapshot to the pages table.
+
+    Rejected pages and sitemaps that list nothing go to tables of their own.
+    """
     load_id = new_load_id()
+    rejected = crawl.sitemap_rejects(read_table(spark, folder, "sitemaps"))
+    append_load(rejected, table_dir(spark, folder, "tables", "sitemap_rejects"), load_id)
     pages_path = table_dir(spark, folder, "tables", "pages")
     write_scrape(
         read_table(spark, folder, "site_pages"),
@@ -235,8 +240,8 @@ MART_BUILDERS = {
 def build_marts(spark: SparkSession, traffic_raw: DataFrame, pages_raw: DataFrame, mart_dir: str) -> DataFrame:
     """Publish both staging views and rebuild all eight marts; report each mart's row count.
 
-    Each mart is replaced in full by its own write job, whose files become
-    visible only when that job commits.
+    Each mart is written as a new version, which readers find once it is
+    complete; earlier versions stay readable.
     """
     traffic = stage_traffic(traffic_raw)
     pages = stage_pages(pages_raw)
@@ -246,8 +251,7 @@ def build_marts(spark: SparkSession, traffic_raw: DataFrame, pages_raw: DataFram
     for name, build in MART_BUILDERS.items():
         path = f"{mart_dir}/{name}"
         df = build(spark.table("stg_traffic"), spark.table("stg_pages"))
-        publish_table(df, path)
-        counts.append(spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count"))
+        counts.append(publish_version(df, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count"))
     result = counts[0]
     for df in counts[1:]:
         result = result.unionByName(df)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagepulse.operators.engagement import PAGE_ENGAGEMENT_COLUMNS, PAGE_ENGAGEMENT_SQL
 from pagepulse.operators.reports import TRAFFIC_DAILY_LOAD_SQL
 from pagepulse.plans.common import table_dir
-from pagepulse.sources.sinks import path_exists
-from pagepulse.sources.tables import read_table, stream_table
+from pagepulse.plans.traffic_jobs import page_engagement
+from pagepulse.sources.sinks import latest_version
+from pagepulse.sources.tables import read_table, stream_table, table_version
 from pagepulse.streaming.ingest import ingested_pages, ingested_traffic, start_crawl_ingest, start_report_ingest
 from pagepulse.streaming.refresh import start_refresh_on_arrival
 
@@ -42,7 +43,8 @@ def crawl_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed responses onto the traffic table, rebuilding the flagship mart per batch."""
-    base = table_dir(spark, folder, "streams", "refresh")
+    # Changed traffic or pages start the stream anew; otherwise it goes on from what it has loaded.
+    base = table_dir(spark, folder, "streams", "refresh", table_version(spark, folder, "traffic_raw", "pages_raw"))
     mart = f"{base}/page_engagement"
     query = start_refresh_on_arrival(
         spark,
@@ -54,6 +56,7 @@ def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
         f"{base}/_checkpoint",
     )
     query.awaitTermination()
-    if not path_exists(spark, mart):
-        return spark.createDataFrame([], PAGE_ENGAGEMENT_COLUMNS)
-    return spark.read.schema(PAGE_ENGAGEMENT_COLUMNS).parquet(mart)
+    latest = latest_version(spark, mart)
+    if latest is None:
+        return page_engagement(spark, folder)
+    return spark.read.schema(PAGE_ENGAGEMENT_COLUMNS).parquet(latest)

@@ -7,6 +7,9 @@ its rows twice, and readers of other loads are never disturbed.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +60,26 @@ def publish_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", CODEC).parquet(path)
 
 
+def publish_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and return that version as read back.
+
+    Versions are folders named by their time. One counts once its write job has
+    committed, so a failed build leaves the table as it was, and frames
+    that read an earlier version stay valid. Remove old versions when no
+    reader needs them.
+    """
+    version = f"{path}/version={datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.option("compression", CODEC).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of the table at ``path``, if there is one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return max((x.getPath().getParent().toString() for x in found or []), default=None)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, partition_column: str = "load_id"
 ) -> DataFrame:

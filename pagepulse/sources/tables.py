@@ -7,6 +7,8 @@ filter pushdown reach the Parquet reader and no type is inferred.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.schemas import TABLES
@@ -23,14 +25,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream.
+    """Read a landed table as a file stream; the query's checkpoint tracks which files are done.
 
-    The stream watches the folder and picks the table's files by name: every
-    file named ``<name>*.parquet`` landed there (``report_responses.parquet``,
-    ``report_responses-20260602.parquet``, ...) is processed once, tracked by
-    the query's checkpoint. For folders of part files, stream the folder itself.
+    A table that is a folder of part files is streamed as that folder.
+    Otherwise every file named ``<name>*.parquet`` landed in ``folder``
+    (``report_responses.parquet``, ``report_responses-20260602.parquet``, ...)
+    belongs to it.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(folder, name)
+    if any(is_folder for _, _, is_folder in _entries(spark, path)):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
+def _entries(spark: SparkSession, pattern: str) -> list[tuple[str, str, bool]]:
+    """(path, size and time, whether a folder) of what a path or pattern names, on any file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [(x.getPath().toString(), f"{x.getLen()} {x.getModificationTime()}", x.isDirectory()) for x in found or []]
+
+
+def table_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short key that changes whenever a file of one of the tables is added, removed or replaced."""
+    listed = []
+    for name in names:
+        path = table_path(folder, name)
+        entries = _entries(spark, path)
+        if any(is_folder for _, _, is_folder in entries):
+            entries = _entries(spark, f"{path}/*")
+        listed += [f"{name} {path.rpartition('/')[2]} {state}" for path, state, _ in entries]
+    return hashlib.sha1("\n".join(sorted(listed)).encode()).hexdigest()[:12]

@@ -25,7 +25,7 @@ from pagepulse.operators.index import (
 )
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.schemas import TRAFFIC_RAW
-from pagepulse.sources.sinks import append_load, path_exists, publish_table, read_partitioned
+from pagepulse.sources.sinks import append_load, path_exists, publish_version, read_partitioned
 from pagepulse.streaming.ingest import batch_load_id, load_report_batch
 
 
@@ -71,7 +71,7 @@ def start_refresh_on_arrival(
         append_load(window_stats(stage_traffic(loaded)), stats_path, load_id, "part")
         stats = merge_window_stats(read_partitioned(spark, stats_path, schema, "part").drop("part"))
         mart = engagement_from_stats(stats, stage_pages(pages_raw))
-        publish_table(cluster_for_storage(mart), mart_path)
+        publish_version(cluster_for_storage(mart), mart_path)
         if index_path is not None:
             run_id = load_id
             docs = documents_for_urls(stats.select("full_page_url"), stage_pages(pages_raw))

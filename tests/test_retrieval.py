@@ -215,7 +215,7 @@ def test_embed_chunks_one_unit_vector_per_chunk(spark, sf001):
     assert len(vectors) == chunks.select("chunk_id").distinct().count()
     norms = [np.linalg.norm(np.asarray(r["embedding"], dtype=np.float64)) for r in vectors]
     assert all(abs(n - 1.0) < 1e-5 or n == 0.0 for n in norms)
-    assert {r["embedder"] for r in vectors} == {"embedder-b"}
+    assert {r["embedder"] for r in vectors} == {"hashed-words-64"}
 
 
 def test_index_build_reuses_vectors_of_unchanged_chunks(spark, sf001):
