@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.corpus import read_corpus, stored, text_slices
-from pagepulse.llm.words import RangeHash, mix, split_words
+from pagepulse.llm.words import RangeHash, split_words
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -82,7 +82,7 @@ class Benchmark:
 
     def __init__(self, texts: list[str]):
         words = split_words(pa.array(texts, pa.string()), plain=True)
-        hashes, ranges = words.hashes(), None
+        hashes = words.hashes()
         ranges = RangeHash(hashes)
         self.shingles: list[Counter] = []
         by_length: dict[int, list[int]] = {}

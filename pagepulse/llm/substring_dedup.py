@@ -55,7 +55,7 @@ class Windows:
         self.words, self.size = split_words(texts), size
         self.row, left = self.words.row, self.words.runs_left()
         hashes = self.words.hashes()
-        self._ranges, self._second = RangeHash(hashes), None
+        self._ranges = RangeHash(hashes)
         self.starts = np.flatnonzero(left >= size)
         since = np.arange(len(self.row)) - self.words.first[self.row]
         borders = _borders(hashes, self.row)
