@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.dates import minute_day
@@ -60,6 +60,35 @@ def unmatched_traffic_urls(traffic: DataFrame, pages_raw: DataFrame) -> DataFram
     return per_url.join(page_urls, "full_page_url", "left_anti")
 
 
+def plain_url(url: Column) -> Column:
+    """A URL without letter case, http scheme, query, fragment and closing slashes: equal for variants of one page."""
+    return F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(F.lower(url), r"^https?://", ""), r"(?s)[?#].*", ""), r"/+\z", ""
+    )
+
+
+def resolve_traffic_urls(traffic: DataFrame, pages_raw: DataFrame) -> DataFrame:
+    """The scraped page that each page_view URL means, with the URL's rows and sessions.
+
+    ``match`` is ``exact`` for a page of exactly that URL, ``variant`` for the
+    least URL of the same plain form, else ``none``. Traffic is reduced per
+    URL before it meets the pages.
+    """
+    per_url = (
+        traffic.where(F.col("event_name") == "page_view")
+        .groupBy("full_page_url")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("sessions").alias("sessions"))
+        .withColumn("plain", plain_url(F.col("full_page_url")))
+    )
+    urls = pages_raw.select("url").distinct()
+    variants = urls.groupBy(plain_url(F.col("url")).alias("plain")).agg(F.min("url").alias("variant"))
+    found = per_url.join(urls, per_url["full_page_url"] == urls["url"], "left").join(variants, "plain", "left")
+    match = F.when(F.col("url").isNotNull(), "exact").when(F.col("variant").isNotNull(), "variant").otherwise("none")
+    return found.select(
+        "full_page_url", match.alias("match"), F.coalesce("url", "variant").alias("page_url"), "rows", "sessions"
+    )
+
+
 def duplicate_listings(pages_raw: DataFrame) -> DataFrame:
     """(url, scrape_date) pairs stored more than once; ``identical`` when all copies agree.
 
@@ -130,6 +159,23 @@ WHERE eventName = 'page_view' AND fullPageUrl IS NOT NULL
 GROUP BY fullPageUrl
 """
 
+TRAFFIC_URL_RESOLUTION_SQL = r"""
+WITH urls AS (
+  SELECT url, regexp_replace(regexp_replace(regexp_replace(lower(url), '^https?://', ''), '[?#].*', '', 's'), '/+$', '') AS plain
+  FROM pages_raw),
+views AS (
+  SELECT fullPageUrl AS url, count(*) AS rows, CAST(sum(sessions) AS BIGINT) AS sessions,
+         regexp_replace(regexp_replace(regexp_replace(lower(fullPageUrl), '^https?://', ''), '[?#].*', '', 's'), '/+$', '') AS plain
+  FROM traffic_raw WHERE eventName = 'page_view' GROUP BY fullPageUrl)
+SELECT url AS full_page_url,
+       CASE WHEN url IN (SELECT url FROM urls) THEN 'exact'
+            WHEN plain IN (SELECT plain FROM urls) THEN 'variant' ELSE 'none' END AS match,
+       CASE WHEN url IN (SELECT url FROM urls) THEN url
+            ELSE (SELECT min(u.url) FROM urls u WHERE u.plain = views.plain) END AS page_url,
+       rows, sessions
+FROM views
+"""
+
 DUPLICATE_LISTINGS_SQL = """
 SELECT url, scrape_date, count(*) AS copies,
        count(DISTINCT (title, content, url, date, author, tags, canonical, alternate,

@@ -13,7 +13,7 @@ shuffle volume grows as rows x blocks, not rows x rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagepulse.session import shared_dir
+
 HITS = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -32,6 +34,11 @@ HITS = T.StructType(
 L2 = "l2"
 COSINE = "cosine"
 
+# Chunks that one task compares at a time: vectors of so many bytes in double precision, and so many rows.
+BLOCK_BYTES = 64 << 20
+MOST_BLOCK_ROWS = 65_536
+LEAST_BLOCK_ROWS = 4_096
+
 
 def run_rows(vectors: DataFrame, run_id: str) -> DataFrame:
     """All stored rows of one run, copies included."""
@@ -100,8 +107,11 @@ def _exact(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
         return np.where(norms > 0, 1.0 - dots / norms, np.nan)
 
 
-def block_top_k(qids, qmat, cids, cmat, k: int, metric: str, sub_batch: int = 256):
-    """For each question, its k best (distance, chunk_id) among the block's chunks."""
+def block_top_k(qids, qmat, cids, cmat, k: int, metric: str, sub_batch: int = 256, decimals: int | None = None):
+    """For each question, its k best (distance, chunk_id) among the block's chunks.
+
+    With ``decimals``, distances are rounded before they are ranked.
+    """
     out_q, out_c, out_d = [], [], []
     if len(qids) == 0 or len(cids) == 0:
         return out_q, out_c, out_d
@@ -127,11 +137,13 @@ def block_top_k(qids, qmat, cids, cmat, k: int, metric: str, sub_batch: int = 25
             if not np.isfinite(kth[row]):
                 cand = np.flatnonzero(np.isfinite(approx[row]))
             else:
-                tol = 1e-9 * (scale[row] + abs(kth[row]))
+                tol = 1e-9 * (scale[row] + abs(kth[row])) + (0 if decimals is None else 10.0**-decimals)
                 cand = np.flatnonzero(approx[row] <= kth[row] + tol)
             if cand.size == 0:
                 continue
             exact = _exact(qb[row], cmat[cand], metric)
+            if decimals is not None:
+                exact = np.round(exact, decimals)
             keep = ~np.isnan(exact)
             cand, exact = cand[keep], exact[keep]
             order = np.lexsort((cids[cand], exact))[:k]
@@ -143,7 +155,7 @@ def block_top_k(qids, qmat, cids, cmat, k: int, metric: str, sub_batch: int = 25
     return out_q, out_c, out_d
 
 
-def _scorer(k: int, metric: str):
+def _scorer(k: int, metric: str, decimals: int | None = None):
     def score(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
         q, c, d = block_top_k(
             questions["query_id"].to_numpy(),
@@ -152,6 +164,7 @@ def _scorer(k: int, metric: str):
             _matrix(chunks["embedding"]),
             k,
             metric,
+            decimals=decimals,
         )
         return pd.DataFrame(
             {
@@ -170,10 +183,15 @@ def nearest_chunks(
     k: int = 2,
     metric: str = L2,
     question_block: int = 4096,
-    chunk_block: int = 65536,
+    chunk_block: int | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Exact k nearest chunks per question: (query_id, rank, chunk_id, distance).
 
+    A block holds ``chunk_block`` chunks; by default as many as ``BLOCK_BYTES``
+    of vectors allow, and fewer where that leaves cores idle. With
+    ``decimals``, distances are rounded before they are ranked.
+
     ``questions`` has (query_id, embedding) and ``index`` (chunk_id, embedding),
     with equal vector lengths. Ties are broken by chunk_id; chunks without a
     defined distance (zero vectors under cosine) are never returned.
@@ -185,7 +203,11 @@ def nearest_chunks(
     c = index.select("chunk_id", "embedding")
     # Block sizing needs only row counts; counting the id columns keeps vectors out of those jobs.
     n_blocks_q = max(1, math.ceil(questions.select("query_id").count() / question_block))
-    n_blocks_c = max(1, math.ceil(index.select("chunk_id").count() / chunk_block))
+    nc, dims = index.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    if chunk_block is None:
+        spread = math.ceil(nc / index.sparkSession.sparkContext.defaultParallelism)
+        chunk_block = min(MOST_BLOCK_ROWS, max(1, BLOCK_BYTES // (8 * max(dims or 0, 1))), max(spread, LEAST_BLOCK_ROWS))
+    n_blocks_c = max(1, math.ceil(nc / chunk_block))
     q = q.select(
         F.pmod(F.xxhash64("query_id"), F.lit(n_blocks_q)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1))).alias("cb"),
@@ -198,7 +220,7 @@ def nearest_chunks(
         "chunk_id",
         "embedding",
     )
-    hits = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_scorer(k, metric), HITS)
+    hits = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_scorer(k, metric, decimals), HITS)
     # Each chunk block sends at most k per question; the global k best are ranked here.
     ranked = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
     hits = hits.withColumn("rank", F.row_number().over(ranked).cast("int")).where(F.col("rank") <= k)
@@ -327,38 +349,46 @@ def _nearest_cells(mat: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray
     return np.take_along_axis(part, order, axis=1)
 
 
-def _assign(df: DataFrame, id_col: str, centroids: np.ndarray, n: int) -> DataFrame:
-    """Rows of (id, cell, embedding) for the ``n`` nearest cells of each row."""
+def _search_cells(mat: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, cell) pairs: each row's ``n`` nearest cells, and further ones until they hold ``k`` chunks; none is empty."""
+    used = np.flatnonzero(sizes)
+    order = used[_nearest_cells(mat, centroids[used], len(used))]
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    rows, places = np.nonzero((np.arange(len(used)) < n) | (before < k))
+    return rows, order[rows, places]
+
+
+def _assign(df: DataFrame, id_col: str, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Rows of (id, cell, embedding) for the (row, cell) pairs that ``choose`` names for each batch of vectors."""
     schema = T.StructType(
         [df.schema[id_col], T.StructField("cell", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType()))]
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            cells = _nearest_cells(_matrix(pdf["embedding"]), centroids, n)
-            yield pd.DataFrame(
-                {
-                    id_col: np.repeat(pdf[id_col].to_numpy(), cells.shape[1]),
-                    "cell": cells.ravel().astype("int32"),
-                    "embedding": np.repeat(pdf["embedding"].to_numpy(), cells.shape[1]),
-                }
-            )
+            if len(pdf):
+                rows, cells = choose(_matrix(pdf["embedding"]))
+                chosen = pdf.iloc[rows]
+                yield pd.DataFrame(
+                    {
+                        id_col: chosen[id_col].to_numpy(),
+                        "cell": cells.astype("int32"),
+                        "embedding": chosen["embedding"].to_numpy(),
+                    }
+                )
 
     return df.select(id_col, "embedding").mapInPandas(run, schema)
 
 
-def train_centroids(index: DataFrame, n_lists: int, iterations: int = 3, seed: int = 7) -> np.ndarray:
-    """k-means centroids of the index vectors, computed with Spark.
+def train_centroids(vectors: DataFrame, n_lists: int, iterations: int = 3, seed: int = 7) -> np.ndarray:
+    """At most ``n_lists`` different k-means centroids of distinct vectors (column ``embedding``), computed with Spark.
 
-    Starts from ``n_lists`` vectors chosen by a seeded hash (a bounded
-    sample: n_lists x dims floats reach the driver). Each Lloyd step assigns
-    every vector to its nearest centroid inside tasks, sums vectors per cell
-    per partition, and adds the partial sums per cell, so the driver only
-    ever receives n_lists rows.
+    Starts from vectors chosen by a seeded hash. Each Lloyd step assigns every
+    vector to its nearest centroid inside tasks, sums vectors per cell per
+    partition, and adds the partial sums per cell, so the driver only ever
+    receives ``n_lists`` rows.
     """
-    sample = index.orderBy(F.xxhash64(F.lit(seed), "chunk_id"), "chunk_id").limit(n_lists).select("embedding")
+    sample = vectors.select("embedding").orderBy(F.xxhash64(F.lit(seed), "embedding"), "embedding").limit(n_lists)
     centroids = np.stack([np.asarray(r[0], dtype=np.float64) for r in sample.collect()])
     partial_schema = T.StructType(
         [
@@ -388,13 +418,14 @@ def train_centroids(index: DataFrame, n_lists: int, iterations: int = 3, seed: i
             )
 
         totals = (
-            index.select("embedding").mapInPandas(partial_sums, partial_schema)
+            vectors.select("embedding").mapInPandas(partial_sums, partial_schema)
             .groupBy("cell").applyInPandas(add, partial_schema)
             .collect()
         )
         centroids = current.copy()
         for row in totals:
             centroids[row["cell"]] = np.asarray(row["total"]) / row["n"]
+        centroids = np.unique(centroids, axis=0)
     return centroids
 
 
@@ -409,36 +440,55 @@ def approx_nearest_chunks(
 ) -> DataFrame:
     """Approximate k nearest chunks (squared L2) with an inverted-file index.
 
-    Chunks are assigned to their nearest of ``n_lists`` k-means cells; each
-    question is searched only in its ``n_probe`` nearest cells. A cell larger
-    than ``chunk_block`` is split into sub-blocks (questions probing it are
-    sent to each), so a hot cell never lands in one task. Distances returned
-    are exact for their chunks; a true neighbour is missed only when it lies
-    outside the probed cells.
+    Chunks are assigned to their nearest of ``n_lists`` k-means cells (by
+    default the square root of their number); each question is searched in its
+    ``n_probe`` nearest cells, and in further ones until these hold k chunks,
+    so every question gets k rows if the index has them. A cell with more than
+    ``chunk_block`` chunks or ``question_block`` questions is split by both,
+    so a hot cell or question never lands in one task. Distances returned are
+    exact for their chunks; a true neighbour is missed only when it lies
+    outside the searched cells. Rows without a vector are left out.
     """
+    spark = index.sparkSession
+    shared_dir(spark)
     questions = questions.where(F.col("embedding").isNotNull())
-    index = index.where(F.col("embedding").isNotNull())
-    nc = index.select("chunk_id").count()
-    nq = questions.select("query_id").count()
-    n_lists = n_lists or int(min(4096, max(16, round(math.sqrt(nc)))))
+    # Read for training, for the sizes of cells and for the search: computed once.
+    index = index.where(F.col("embedding").isNotNull()).select("chunk_id", "embedding").checkpoint()
+    nc = index.count()
+    if nc == 0:
+        return spark.createDataFrame([], "query_id long, rank int, chunk_id string, distance double")
+    n_lists = n_lists or max(16, round(math.sqrt(nc)))
     n_probe = n_probe or max(4, math.ceil(2 * math.sqrt(n_lists)))
-    centroids = train_centroids(index, n_lists)
-    chunks = _assign(index, "chunk_id", centroids, 1)
-    probes = _assign(questions, "query_id", centroids, n_probe)
-    sizes = chunks.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
-    splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / chunk_block)).cast("int").alias("_splits"))
-    n_qb = max(1, math.ceil(nq * n_probe / n_lists / question_block))
-    chunks = chunks.join(F.broadcast(splits), "cell").select(
+    distinct = index.select("embedding").distinct().persist()
+    centroids = train_centroids(distinct, n_lists)
+    distinct.unpersist()
+
+    def per_cell(assigned: DataFrame) -> np.ndarray:
+        counts = np.zeros(len(centroids), np.int64)
+        for row in assigned.groupBy("cell").count().collect():
+            counts[row["cell"]] = row["count"]
+        return counts
+
+    chunks = _assign(index, "chunk_id", lambda mat: (np.arange(len(mat)), _nearest_cells(mat, centroids, 1)[:, 0]))
+    sizes = per_cell(chunks)
+    probes = _assign(questions, "query_id", lambda mat: _search_cells(mat, centroids, sizes, n_probe, k))
+    parts = [
+        (cell, max(1, math.ceil(held / chunk_block)), max(1, math.ceil(asked / question_block)))
+        for cell, (held, asked) in enumerate(zip(sizes.tolist(), per_cell(probes).tolist()))
+    ]
+    # One row per cell.
+    splits = F.broadcast(spark.createDataFrame(parts, "cell int, chunk_parts int, question_parts int"))
+    chunks = chunks.join(splits, "cell").select(
         "cell",
-        F.pmod(F.xxhash64("chunk_id"), F.col("_splits")).alias("sub"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
+        F.pmod(F.xxhash64("chunk_id"), F.col("chunk_parts")).alias("sub"),
+        F.explode(F.sequence(F.lit(0), F.col("question_parts") - 1)).alias("qb"),
         "chunk_id",
         "embedding",
     )
-    probes = probes.join(F.broadcast(splits), "cell").select(
+    probes = probes.join(splits, "cell").select(
         "cell",
-        F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("sub"),
-        F.pmod(F.xxhash64("query_id"), F.lit(n_qb)).alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("chunk_parts") - 1)).alias("sub"),
+        F.pmod(F.xxhash64("query_id"), F.col("question_parts")).alias("qb"),
         "query_id",
         "embedding",
     )
@@ -449,19 +499,53 @@ def approx_nearest_chunks(
     return best.select("query_id", "rank", "chunk_id", "distance")
 
 
-def approx_retrieve(
-    questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 10, exact_limit: int = 200_000, **ivf
-) -> DataFrame:
-    """Up to k nearest chunks of a run per searchable question, squared L2, distances exact.
+def approx_retrieve(questions: DataFrame, vectors: DataFrame, run_id: str, k: int = 10, **cells) -> DataFrame:
+    """Up to k near chunks of a run per searchable question, squared L2, distances exact; may miss a few neighbours."""
+    searchable = searchable_questions(questions, run_rows(vectors, run_id))
+    return approx_nearest_chunks(searchable, run_index(vectors, run_id), k, **cells)
+
+
+def release_check(questions: DataFrame, vectors: DataFrame, old_run: str, new_run: str, k: int = 10) -> DataFrame:
+    """How the pages found for each question differ between two runs.
 
-    Runs of at most ``exact_limit`` distinct chunks are searched exactly; larger
-    runs use the inverted-file search, which may miss a few neighbours.
+    One row per question searchable against both: the pages of its k nearest
+    chunks in each run by best rank, how many both share, and the distance of
+    the nearest chunk in each.
     """
-    index = run_index(vectors, run_id)
-    searchable = searchable_questions(questions, run_rows(vectors, run_id))
-    if index.select("chunk_id").count() <= exact_limit:
-        return nearest_chunks(searchable, index, k, L2)
-    return approx_nearest_chunks(searchable, index, k, **ivf)
+    asked = searchable_questions(questions, run_rows(vectors, old_run))
+    asked = searchable_questions(asked, run_rows(vectors, new_run))
+
+    def found(run_id: str, name: str) -> DataFrame:
+        index = run_index(vectors, run_id)
+        hits = nearest_chunks(asked, index, k).join(index.select("chunk_id", "full_page_url"), "chunk_id")
+        pages = hits.groupBy("query_id", "full_page_url").agg(F.min("rank").alias("rank"), F.min("distance").alias("distance"))
+        ranked = F.array_sort(F.collect_list(F.struct("rank", "full_page_url")))
+        return pages.groupBy("query_id").agg(
+            ranked["full_page_url"].alias(f"{name}_pages"), F.min("distance").alias(f"{name}_distance")
+        )
+
+    return found(old_run, "old").join(found(new_run, "new"), "query_id").select(
+        "query_id", "old_pages", "new_pages",
+        F.size(F.array_intersect("old_pages", "new_pages")).alias("shared_pages"),
+        "old_distance", "new_distance",
+    )
+
+
+_FOUND_PAGES_SQL = _PAIR_SQL.format(distance=_L2_DISTANCE) + """,
+pages AS (
+  SELECT query_id, full_page_url, min(rank) AS rank, min(distance) AS distance
+  FROM ranked JOIN (SELECT DISTINCT chunk_id, full_page_url FROM vectors WHERE run_id = '0529') USING (chunk_id)
+  WHERE rank <= 10 GROUP BY query_id, full_page_url)
+SELECT query_id, list(full_page_url ORDER BY rank) AS pages, min(distance) AS distance FROM pages GROUP BY query_id
+"""
+
+# Pages of the ten nearest chunks in runs 0508 and 0529, for questions searchable against both.
+INDEX_RELEASE_CHECK_SQL = f"""
+SELECT query_id, o.pages AS old_pages, n.pages AS new_pages,
+       CAST(len(list_intersect(o.pages, n.pages)) AS INTEGER) AS shared_pages,
+       o.distance AS old_distance, n.distance AS new_distance
+FROM ({_FOUND_PAGES_SQL.replace("0529", "0508")}) o JOIN ({_FOUND_PAGES_SQL}) n USING (query_id)
+"""
 
 # Source pages of the two nearest chunks (squared L2) of run 0529, with their page_view traffic.
 ANSWER_SOURCES_SQL = _PAIR_SQL.format(distance=_L2_DISTANCE) + """,

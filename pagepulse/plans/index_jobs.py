@@ -188,16 +188,46 @@ def answer_questions(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN
     return answers.generate_answers(everyone)
 
 
+def _embedded(questions: DataFrame) -> DataFrame:
+    """Questions with the vectors that the offline embedder gives their text."""
+    vector = embed_column(F.col("question"), offline_embedder).alias("embedding")
+    return questions.select("query_id", "question", vector, F.lit(OFFLINE_EMBEDDER).alias("embedder"))
+
+
 def index_ask(spark: SparkSession, folder: str, question: str = SMOKE_QUESTION, run_id: str = CURRENT_RUN, k: int = 2) -> DataFrame:
     """Reload a published run and answer one question from its nearest chunks.
 
-    The run's own model is not reachable offline, so the run is re-embedded
-    with the offline embedder as a new run and the question is embedded by the
-    same model; retrieval then compares like with like.
+    The run's own model is not reachable offline, so its chunks are embedded
+    by the offline embedder and published once for each state of the vectors
+    table; asking again embeds only the question.
     """
-    run = index.reembed_run(_vectors(spark, folder), run_id, offline_embedder, "offline", run_id + "-offline")
-    asked = spark.createDataFrame([(0, question)], "query_id bigint, question string")
-    asked = asked.withColumn("embedding", embed_column(F.col("question"), offline_embedder))
-    hits = retrieval.nearest_chunks(asked, run, k=k)
+    path = table_dir(spark, folder, "offline_runs", table_version(spark, folder, "vectors"), run_id)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        embedded = index.reembed_run(_vectors(spark, folder), run_id, offline_embedder, OFFLINE_EMBEDDER, run_id)
+        publish_partitioned(embedded, path, "run_id")
+    run = index.load_run(spark, path, run_id)
+    asked = _embedded(spark.createDataFrame([(0, question)], "query_id bigint, question string"))
+    hits = retrieval.nearest_chunks(retrieval.searchable_questions(asked, run), run, k=k)
     context = retrieval.answer_context(hits, run).drop("answer").join(asked.select("query_id", "question"), "query_id")
     return answers.generate_answers(context)
+
+
+def index_and_ask(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Build and publish an index run from the current mart, reload it, and find the k best passages for every question.
+
+    Questions are embedded by the run's own embedder; those without a letter
+    or number have no passages. Distances are rounded to six decimals before
+    they are ranked.
+    """
+    run = transform_and_index(spark, folder)
+    asked = _embedded(_questions(spark, folder).where(F.col("question").rlike(r"[\p{L}\p{N}]")))
+    hits = retrieval.nearest_chunks(retrieval.searchable_questions(asked, run), run, k=k, decimals=6)
+    metadata = index.document_metadata(F.col("full_page_url"), F.col("title"))
+    return hits.join(run, "chunk_id").select("query_id", "rank", "chunk_id", "text", metadata.alias("metadata"), "distance")
+
+
+def index_release_check(
+    spark: SparkSession, folder: str, old_run: str = PREVIOUS_RUN, new_run: str = CURRENT_RUN, k: int = 10
+) -> DataFrame:
+    """How the pages found for each question differ between the previous index run and the new one."""
+    return retrieval.release_check(_questions(spark, folder), _vectors(spark, folder), old_run, new_run, k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators import checks, dedup, engagement, explore
+from pagepulse.operators import checks, dedup, engagement, explore, history
 from pagepulse.plans.common import pages, publish_and_read, table_dir, traffic
 from pagepulse.sources.tables import read_table
 
@@ -152,6 +152,16 @@ def unmatched_traffic_urls(spark: SparkSession, folder: str) -> DataFrame:
     return checks.unmatched_traffic_urls(traffic(spark, folder), read_table(spark, folder, "pages_raw"))
 
 
+def traffic_url_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """The scraped page that each page_view URL means, across slash, case, scheme, query and fragment variants."""
+    return checks.resolve_traffic_urls(traffic(spark, folder), read_table(spark, folder, "pages_raw"))
+
+
+def page_version_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views, sessions and mean engagement per version of each page's content."""
+    return history.page_version_engagement(traffic(spark, folder), read_table(spark, folder, "pages_raw"))
+
+
 def duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
     """URLs stored more than once in one scrape, and whether the copies agree."""
     return checks.duplicate_listings(read_table(spark, folder, "pages_raw"))

@@ -1,6 +1,6 @@
 import pytest
 
-from pagepulse.operators import checks, dedup, engagement, explore, staging
+from pagepulse.operators import checks, dedup, engagement, explore, history, staging
 from pagepulse.plans import traffic_jobs
 from tests.oracle import assert_same, spark_rows
 
@@ -30,6 +30,8 @@ CASES = [
     ("load_window_check", checks.LOAD_WINDOW_CHECK_SQL, False),
     ("load_overlap", checks.LOAD_OVERLAP_SQL, False),
     ("unmatched_traffic_urls", checks.UNMATCHED_TRAFFIC_URLS_SQL, False),
+    ("traffic_url_resolution", checks.TRAFFIC_URL_RESOLUTION_SQL, False),
+    ("page_version_engagement", history.PAGE_VERSION_ENGAGEMENT_SQL, False),
     ("duplicate_listings", checks.DUPLICATE_LISTINGS_SQL, False),
     ("page_content_changes", checks.PAGE_CONTENT_CHANGES_SQL, False),
     ("latest_load_traffic", dedup.LATEST_LOAD_TRAFFIC_SQL, False),

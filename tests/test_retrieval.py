@@ -8,6 +8,7 @@ from pagepulse.functions.embedding import HashedBagOfWords
 from pagepulse.operators import index, retrieval
 from pagepulse.plans import index_jobs
 from pagepulse.sources.tables import read_table
+from tests.oracle import assert_same
 
 
 def brute_force(qs, cs, k, metric):
@@ -253,7 +254,7 @@ def test_inverted_file_recall_on_the_real_index(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     questions, vectors = read_table(spark, folder, "questions"), read_table(spark, folder, "vectors")
     exact = retrieval.retrieve(questions, vectors, "0529", k=10).collect()
-    approx = retrieval.approx_retrieve(questions, vectors, "0529", k=10, exact_limit=0).collect()
+    approx = retrieval.approx_retrieve(questions, vectors, "0529", k=10).collect()
     want, got = {}, {}
     for r in exact:
         want.setdefault(r["query_id"], set()).add(r["chunk_id"])
@@ -268,3 +269,30 @@ def test_rows_without_vectors_are_skipped(spark):
     c = spark.createDataFrame([("a", [1.0, 0.0]), ("b", None), ("c", [0.0, 1.0])], "chunk_id string, embedding array<float>")
     rows = [tuple(r)[:3] for r in retrieval.nearest_chunks(q, c, k=3).collect()]
     assert sorted(rows) == [(1, 1, "a"), (1, 2, "c")]
+
+
+def test_approximate_search_answers_every_question_when_most_vectors_are_equal(spark):
+    rng = np.random.default_rng(3)
+    vectors = [[1.0, 0.0, 0.0]] * 900 + rng.normal(size=(100, 3)).tolist()
+    chunks = spark.createDataFrame([(f"{i:04}", v) for i, v in enumerate(vectors)], "chunk_id string, embedding array<float>")
+    asked = [(i, v) for i, v in enumerate(rng.normal(size=(5, 3)).tolist())]
+    questions = spark.createDataFrame(asked, "query_id long, embedding array<float>")
+    found = retrieval.approx_nearest_chunks(questions, chunks, k=10, chunk_block=200, question_block=2)
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(5), 10)
+    assert retrieval.approx_nearest_chunks(questions, chunks.limit(0)).count() == 0
+
+
+def test_release_check_matches_sql(spark, sf001):
+    assert_same(index_jobs.index_release_check(spark, sf001), sf001, retrieval.INDEX_RELEASE_CHECK_SQL)
+
+
+def test_asking_a_built_index_finds_the_passages_nearest_the_question_text(spark, sf0001):
+    rows = index_jobs.index_and_ask(spark, sf0001).collect()
+    questions = {r["query_id"]: r["question"] for r in index_jobs._questions(spark, sf0001).collect()}
+    by_text = {}
+    for row in rows:
+        text = questions[row["query_id"]].strip().lower()
+        place = by_text.setdefault((text, row["rank"]), (row["chunk_id"], row["distance"]))
+        assert place == (row["chunk_id"], row["distance"]) and set(row["metadata"]) == {"full_page_url", "title"}
+    wordy = {i for i, q in questions.items() if any(c.isalnum() for c in q)}
+    assert {r["query_id"] for r in rows} == wordy and len(rows) == 2 * len(wordy)
