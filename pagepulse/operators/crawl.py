@@ -8,7 +8,7 @@ rule, which candidate becomes the body) is one, after the parse.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -69,6 +69,31 @@ def sitemap_rejects(sitemaps: DataFrame) -> DataFrame:
     )
 
 
+def newest_fetches(fetches: DataFrame, of: str, fetch_id: str) -> DataFrame:
+    """The latest fetch of each value of ``of`` (ties: the greatest id); only ids and times meet in the aggregate."""
+    newest = fetches.groupBy(of).agg(F.max(F.struct("fetched_at", fetch_id))[fetch_id].alias(fetch_id))
+    return fetches.join(newest.select(fetch_id), fetch_id, "left_semi")
+
+
+def crawl_site(sitemaps: DataFrame, request: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Request every content URL that ``sitemaps`` list and extract the pages: one row per listed entry.
+
+    ``request`` takes a frame of distinct ``url`` values and returns ``url``
+    and ``html``, at most one row for each, so any fetcher can stand behind
+    it. ``outcome`` is ``ok``, ``no_response`` or the first rule that
+    the page breaks; the page's fields are NULL unless it is ``ok``.
+    """
+    listed = sitemap_urls(sitemaps).where("kept").select("sitemap_id", "position", "url")
+    answered = request(listed.select("url").distinct()).where(F.col("html").isNotNull())
+    extracted = extract_with_errors(answered.select(F.lit(None).cast("long").alias("fetch_id"), "url", "html"))
+    outcome = F.coalesce("error", F.lit("ok")).alias("outcome")
+    fields = [F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in EXTRACTED_COLUMNS[2:]]
+    pages = extracted.select("url", outcome, *fields)
+    return listed.join(pages, "url", "left").select(
+        "sitemap_id", "position", "url", F.coalesce("outcome", F.lit("no_response")).alias("outcome"), *EXTRACTED_COLUMNS[2:]
+    )
+
+
 def page_kind_mix(listed: DataFrame) -> DataFrame:
     """Listed entries and distinct URLs per sitemap fetch and page kind (NULL kind included)."""
     return listed.groupBy("sitemap_id", "kind").agg(

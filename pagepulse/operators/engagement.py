@@ -93,8 +93,8 @@ def sandbox_click_summary(traffic: DataFrame) -> DataFrame:
 WINDOW_KEYS = ["full_page_url", "api_query_start_date", "api_query_end_date"]
 
 
-def window_stats(traffic: DataFrame) -> DataFrame:
-    """Mergeable page_view statistics per (url, load window) of staged traffic.
+def window_stats(traffic: DataFrame, *by: str) -> DataFrame:
+    """Mergeable page_view statistics per (url, load window), and column in ``by``, of staged traffic.
 
     Count, mean and sum of squared deviations (``_m2``) of durations, their
     maximum, sums and counts of both rates, and the sum of sessions. Partial
@@ -103,7 +103,7 @@ def window_stats(traffic: DataFrame) -> DataFrame:
     d = F.col("average_session_duration")
     return (
         traffic.where(F.col("event_name") == PAGE_VIEW)
-        .groupBy(*WINDOW_KEYS)
+        .groupBy(*by, *WINDOW_KEYS)
         .agg(
             F.count(d).alias("_n"),
             F.avg(d).alias("_mean"),
@@ -128,6 +128,8 @@ def merge_window_stats(stats: DataFrame) -> DataFrame:
     w = Window.partitionBy(*WINDOW_KEYS)
     weighted = F.col("_n") * F.col("_mean")
     mean_all = F.try_divide(F.sum(weighted).over(w), F.sum("_n").over(w))
+    # Equal means are taken as they are: rounding would give equal durations a deviation.
+    mean_all = F.when(F.min("_mean").over(w) == F.max("_mean").over(w), F.max("_mean").over(w)).otherwise(mean_all)
     spread = F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_mean_all")) ** 2
     return (
         stats.withColumn("_mean_all", mean_all)

@@ -178,25 +178,37 @@ def embed_chunks(chunks: DataFrame, factory: EmbedderFactory, embedder_name: str
     )
 
 
+def passage_id():
+    """Identifier of a chunk by what is embedded of it: its page's URL and title, and its text."""
+    return document_id(F.col("full_page_url"), F.col("title"), F.col("text"))
+
+
+def reuse_status(run: DataFrame, previous: DataFrame) -> DataFrame:
+    """Chunks of a run with ``status``: ``reused`` if the previous run holds the same passage, else ``embedded``."""
+    known = previous.select(passage_id().alias("_passage")).distinct().withColumn("status", F.lit("reused"))
+    marked = run.withColumn("_passage", passage_id()).join(known, "_passage", "left").drop("_passage")
+    return marked.withColumn("status", F.coalesce("status", F.lit("embedded")))
+
+
 def embed_with_reuse(
     chunks: DataFrame, previous: DataFrame, factory: EmbedderFactory, embedder_name: str, run_id: str
 ) -> DataFrame:
     """Vectors for the distinct chunks of a new run, reusing ``previous`` vectors where possible.
 
-    A chunk whose id and embedder match a vector of the previous run keeps that
-    vector; only the rest are embedded. Re-indexing then costs in proportion
-    to the chunks that changed.
+    A passage that the previous run holds by the same embedder, at whatever
+    position of its page, keeps that vector; only the rest are embedded.
+    Re-indexing then costs in proportion to the passages that changed.
     """
-    distinct = chunks.dropDuplicates(["chunk_id"])
+    distinct = chunks.dropDuplicates(["chunk_id"]).withColumn("_passage", passage_id())
     kept = (
         previous.where(F.col("embedder") == embedder_name)
-        .select("chunk_id", F.col("embedding").alias("_reused"))
-        .dropDuplicates(["chunk_id"])
+        .select(passage_id().alias("_passage"), F.col("embedding").alias("_reused"))
+        .dropDuplicates(["_passage"])
     )
     # Both branches below read the matched chunks: cut the lineage once (a reliable
     # checkpoint in the shared folder) instead of recomputing mart, documents and chunks twice.
     shared_dir(chunks.sparkSession)
-    matched = distinct.join(kept, "chunk_id", "left").checkpoint()
+    matched = distinct.join(kept, "_passage", "left").checkpoint()
     reused = matched.where(F.col("_reused").isNotNull()).select(
         "chunk_id", "doc_id", "text", "full_page_url", "title", F.col("_reused").alias("embedding")
     )

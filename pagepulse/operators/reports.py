@@ -56,15 +56,9 @@ def load_stamps(responses: DataFrame) -> DataFrame:
     )
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Decide per response whether the load takes it, and why not.
-
-    ``reason`` is NULL for a loaded response, else ``empty`` (no rows),
-    ``bad_metric`` (some metric text does not cast) or ``repeat_request``
-    (an earlier-landed response of the same request is loaded). Works on a
-    projection without the row payload, so the window shuffles only ids.
-    """
-    status = responses.select(
+def measure_responses(responses: DataFrame) -> DataFrame:
+    """Ids, landing time, number of rows and of bad rows of each response, without the rows themselves."""
+    return responses.select(
         "response_id",
         "request_id",
         "landed_at",
@@ -72,8 +66,22 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.greatest(F.coalesce(F.size("rows"), F.lit(0)), F.lit(0)).alias("_n"),
         F.greatest(F.coalesce(F.size(F.filter("rows", _row_is_bad)), F.lit(0)), F.lit(0)).cast("bigint").alias("bad_rows"),
     )
+
+
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Decide per response whether the load takes it, and why not (see ``classify_measured``)."""
+    return classify_measured(measure_responses(responses))
+
+
+def classify_measured(measured: DataFrame) -> DataFrame:
+    """Decide from the measures of ``measure_responses``, used twice here, which responses a load takes.
+
+    ``reason`` is NULL for a loaded response, else ``empty`` (no rows),
+    ``bad_metric`` (some metric text does not cast) or ``repeat_request``
+    (an earlier-landed response of the same request is loaded).
+    """
     loadable = (F.col("_n") > 0) & (F.col("bad_rows") == 0)
-    status = status.withColumn("_loadable", loadable)
+    status = measured.withColumn("_loadable", loadable)
     # The first-landed loadable response of each request, by a partial aggregate
     # (no window gathers a request's many re-landed copies into one task).
     first = (

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.embedding import HashedBagOfWords, embed_column
 from pagepulse.operators import answers, index, retrieval
+from pagepulse.operators.dedup import latest_scrape_pages
 from pagepulse.operators.engagement import page_engagement as engagement_mart
+from pagepulse.operators.staging import stage_pages
 from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
 from pagepulse.sources.sinks import path_exists, publish_partitioned
@@ -130,6 +132,29 @@ def transform_and_index(spark: SparkSession, folder: str, run_id: str | None = N
     return index.load_run(spark, path, run_id)
 
 
+def _latest_chunks(pages_raw: DataFrame) -> DataFrame:
+    """Chunks of the latest scrape of every page with content."""
+    return index.chunk_documents(index.to_documents(stage_pages(latest_scrape_pages(pages_raw))))
+
+
+def index_refresh(spark: SparkSession, folder: str, new_since: str = "2026-05-27") -> DataFrame:
+    """Re-index the pages after scrapes from ``new_since`` on, embedding only passages that the run before them lacks.
+
+    The index of the earlier scrapes is built and published once for each
+    state of the pages table; the new index is a run of its own beside it.
+    """
+    path = table_dir(spark, folder, "refreshed_index", table_version(spark, folder, "pages_raw"))
+    scrapes = read_table(spark, folder, "pages_raw")
+    old_run, new_run = f"before-{new_since}", f"since-{new_since}"
+    if not path_exists(spark, f"{path}/run_id={old_run}"):
+        earlier = scrapes.where(F.col("scrape_date") < F.lit(new_since).cast("timestamp_ntz"))
+        index.publish_run(index.embed_chunks(_latest_chunks(earlier), offline_embedder, OFFLINE_EMBEDDER, old_run), path)
+    previous = index.load_run(spark, path, old_run)
+    vectors = index.embed_with_reuse(_latest_chunks(scrapes), previous, offline_embedder, OFFLINE_EMBEDDER, new_run)
+    index.publish_run(vectors, path)
+    return index.reuse_status(index.load_run(spark, path, new_run), previous).drop("run_id")
+
+
 def _questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions")
 

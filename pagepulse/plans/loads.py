@@ -14,6 +14,7 @@ from pagepulse.operators import crawl, engagement, reports
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.plans.common import table_dir
 from pagepulse.schemas import PAGE_FIELDS, PAGES_RAW, TRAFFIC_RAW
+from pagepulse.sources.fetch import landed_pages
 from pagepulse.sources.sinks import (
     append_load,
     path_exists,
@@ -35,14 +36,14 @@ def load_traffic(spark: SparkSession, responses: DataFrame, traffic_path: str, r
 
     Returns the rows appended by this load, read back from the table.
     """
-    # The status is a few ids per response; keeping it lets both writes share one classification.
-    status = reports.classify_responses(responses).persist()
+    # A few numbers per response: kept, they let both writes share one scan of the nested rows.
+    measured = reports.measure_responses(responses).persist()
     try:
-        rows, rejects = reports.load_responses(responses, status)
+        rows, rejects = reports.load_responses(responses, reports.classify_measured(measured))
         append_load(rejects, rejects_path, load_id)
         append_load(rows, traffic_path, load_id)
     finally:
-        status.unpersist()
+        measured.unpersist()
     return read_partitioned(spark, traffic_path, TRAFFIC_RAW).where(F.col("load_id") == load_id).drop("load_id")
 
 
@@ -75,8 +76,10 @@ def report_load_stamps(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_window(spark: SparkSession, folder: str, start: str = "2026-04-01", end: str = "2026-04-07") -> DataFrame:
     """Staged traffic whose minute falls on a day from ``start`` to ``end``, both included."""
     traffic = stage_traffic(read_table(spark, folder, "traffic_raw"))
-    day = minute_day(F.col("date_hour_minute"))
-    return traffic.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    minute = F.col("date_hour_minute")
+    # The range of the text reaches the scan, which skips row groups by it; the date test stays exact.
+    near = minute.between(start.replace("-", ""), end.replace("-", "") + "9999")
+    return traffic.where(near & minute_day(minute).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
 TRAFFIC_WINDOW_SQL = """
@@ -225,6 +228,53 @@ def site_scrape_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, pages_path, PAGES_RAW).where(F.col("load_id") == load_id).drop("load_id")
 
 
+def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl every content page of the newest sitemaps, append the good ones to the pages table and report each entry.
+
+    Landed pages stand in for the web: a URL's answer is its latest fetch.
+    The report is written first, so pages are requested and parsed once.
+    """
+    load_id = new_load_id()
+    scrape_date = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    sitemaps = crawl.newest_fetches(read_table(spark, folder, "sitemaps"), "sitemap_url", "sitemap_id")
+    web = crawl.newest_fetches(read_table(spark, folder, "site_pages"), "url", "fetch_id")
+    append_load(crawl.sitemap_rejects(sitemaps), table_dir(spark, folder, "tables", "sitemap_rejects"), load_id)
+    report = crawl.crawl_site(sitemaps, lambda urls: landed_pages(urls, web))
+    path = table_dir(spark, folder, "tables", "crawls")
+    append_load(report, path, load_id)
+    crawled = read_partitioned(spark, path, report.schema).where(F.col("load_id") == load_id).drop("load_id")
+    good = crawled.where("outcome = 'ok'").select(*PAGE_FIELDS, scrape_date.alias("scrape_date"))
+    append_load(good, table_dir(spark, folder, "tables", "pages"), load_id)
+    return crawled
+
+
+def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship mart from stored statistics per load; a run aggregates only loads that are new or have grown.
+
+    Statistics carry the number of rows that their load had. Only those that
+    agree with the traffic table count, so a run that was interrupted, a
+    repeated run or a removed load never distorts the mart.
+    """
+    base = table_dir(spark, folder, "engagement_by_load")
+    staged = stage_traffic(read_table(spark, folder, "traffic_raw"))
+    loads = staged.groupBy("api_query_date").agg(F.count(F.lit(1)).alias("load_rows"))
+    loads = publish_version(loads, f"{base}/loads")
+    schema = engagement.window_stats(staged, "api_query_date").join(loads, "api_query_date").drop("api_query_date").schema
+    stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
+    counted = stats.select(F.col("load").alias("api_query_date"), "load_rows").distinct()
+    # One value per load to aggregate: the scan skips row groups without them.
+    changed = [x[0] for x in loads.join(counted, ["api_query_date", "load_rows"], "left_anti").select("api_query_date").collect()]
+    if changed:
+        fresh = engagement.window_stats(staged.where(F.col("api_query_date").isin(changed)), "api_query_date")
+        fresh = fresh.join(loads, "api_query_date").withColumnRenamed("api_query_date", "load")
+        write_partitions(fresh.hint("rebalance", "load"), f"{base}/window_stats", "load")
+        stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
+    current = stats.withColumnRenamed("load", "api_query_date").join(loads, ["api_query_date", "load_rows"], "left_semi")
+    merged = engagement.merge_window_stats(current.drop("api_query_date", "load_rows"))
+    mart = engagement.engagement_from_stats(merged, stage_pages(read_table(spark, folder, "pages_raw")))
+    return publish_version(engagement.cluster_for_storage(mart), f"{base}/mart")
+
+
 MART_BUILDERS = {
     "page_engagement": lambda t, p: engagement.cluster_for_storage(engagement.page_engagement(t, p)),
     "page_view_summary": lambda t, p: engagement.page_view_summary(t),

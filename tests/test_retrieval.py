@@ -152,7 +152,8 @@ def test_embed_with_reuse_only_embeds_new_chunks(spark):
         "chunk_id string, doc_id string, text string, full_page_url string, title string",
     )
     previous = spark.createDataFrame(
-        [("a", [1.0, 0.0], "m"), ("b", [0.0, 1.0], "other")], "chunk_id string, embedding array<float>, embedder string"
+        [("moved", "alpha", "u", "t", [1.0, 0.0], "m"), ("b", "beta", "u", "t", [0.0, 1.0], "other")],
+        "chunk_id string, text string, full_page_url string, title string, embedding array<float>, embedder string",
     )
     out = {r["chunk_id"]: r for r in index.embed_with_reuse(chunks, previous, lambda: Counting(dims=2), "m", "r2").collect()}
     assert sorted(out) == ["a", "b"]
