@@ -25,8 +25,9 @@ CELL_ROWS = 2_500  # vectors that one task compares
 DEALT_ROWS = 20_000  # vectors of one cell that one task deals to smaller cells
 CENTRES = 64  # sampled for each cell that is split
 SEPARATION = 0.8  # greatest cosine between two centres, so that one dense group has one centre
+BORDER = 0.1  # a vector also goes to a further cell if its cosine to that centre is less than its best one by at most this
 NEIGHBOURS, BEAM, DETOUR = 24, 64, 1.2
-NODES = "node long, copies long, vector array<float>, label int, cell string"
+NODES = "node long, copies long, vector array<float>, label int, cell string, parent_size long"
 FOUND = "node long, links long, linked long"
 
 
@@ -53,30 +54,38 @@ def _separate(sample: np.ndarray) -> np.ndarray:
 
 
 def _deal(nodes: DataFrame, overlap: int) -> DataFrame:
-    """Deal the nodes to cells of at most ``CELL_ROWS``, each node to ``overlap`` cells at every split.
+    """Deal the nodes to cells of at most ``CELL_ROWS``, those near a border to up to ``overlap`` cells at every split.
 
     A group too dense for two centres stays one cell, marked by a final "!".
+    So does a large cell with over half the rows of the one it came from:
+    splitting it on would copy rows without saving comparisons.
     """
+    columns = ["node", "copies", "vector", "label"]
 
     def split(_: tuple, rows: pa.Table, sampled: pa.Table) -> pa.Table:
         if not len(rows) or not len(sampled):
-            return rows.select(["node", "copies", "vector", "label", "cell"])
+            return rows.select([*columns, "cell", "size"]).rename_columns([*columns, "cell", "parent_size"])
         centres = _separate(_matrix(pa.array(sampled.column("sample").to_pylist()[0])))
         if len(centres) == 1:
             cells = [x + "!" for x in rows.column("cell").to_pylist()]
-            return rows.select(["node", "copies", "vector", "label"]).append_column("cell", pa.array(cells))
-        order = np.argsort(-(_matrix(rows.column("vector")) @ centres.T), axis=1, kind="stable")[:, :overlap]
+            return rows.select(columns).append_column("cell", pa.array(cells)).append_column("parent_size", rows.column("size"))
+        cosine = _matrix(rows.column("vector")) @ centres.T
+        order = np.argsort(-cosine, axis=1, kind="stable")[:, :overlap]
+        near = np.take_along_axis(cosine, order, axis=1)
+        row, rank = np.nonzero(near >= near[:, :1] - BORDER)
         names = rows.column("cell").to_pylist()
-        row, child = np.repeat(np.arange(len(rows)), order.shape[1]), order.ravel()
-        dealt = rows.select(["node", "copies", "vector", "label"]).take(pa.array(row))
-        return dealt.append_column("cell", pa.array([f"{names[r]}.{c}" for r, c in zip(row, child)], pa.string()))
+        dealt = rows.select([*columns, "size"]).take(pa.array(row))
+        cells = pa.array([f"{names[r]}.{c}" for r, c in zip(row, order[row, rank])], pa.string())
+        return dealt.select(columns).append_column("cell", cells).append_column("parent_size", dealt.column("size"))
 
-    done, rest = [], nodes.withColumn("cell", F.col("label").cast("string"))
+    done, rest = [], nodes.select(*columns, F.col("label").cast("string").alias("cell"), F.lit(None).cast("long").alias("parent_size"))
     while True:
         sizes = rest.groupBy("cell").agg(F.count("*").alias("size"))
-        sized = stored(rest.join(sizes, "cell"))
+        stuck = (F.col("size") > CELL_ROWS) & (F.col("size") * 2 > F.col("parent_size")) & ~F.col("cell").endswith("!")
+        named = F.when(stuck, F.concat("cell", F.lit("!"))).otherwise(F.col("cell"))
+        sized = stored(rest.join(sizes, "cell").withColumn("cell", named))
         small = (F.col("size") <= CELL_ROWS) | F.col("cell").endswith("!")
-        done.append(sized.where(small).select("node", "copies", "vector", "label", "cell"))
+        done.append(sized.where(small).select(*columns, "cell"))
         large = sized.where(~small)
         if not large.limit(1).count():
             break

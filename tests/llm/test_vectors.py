@@ -24,6 +24,25 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert all(x["n_links"] <= want[x["vec_id"]] and x["kept"] == (x["vec_id"] == x["component_id"]) for x in got)
 
 
+def _brute_force(vectors, least=0.93):
+    """Links of each vector, all of one label."""
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    return (unit @ unit.T >= least).sum(axis=1) - 1
+
+
+def _one_label(spark, vectors):
+    return spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+
+
+def test_dense_groups_larger_than_a_cell_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 50)
+    rng = np.random.default_rng(2)
+    centres = np.repeat(np.eye(16)[:2], [90, 70], axis=0)
+    vectors = np.vstack([centres + rng.normal(size=(160, 16)) * 0.02, rng.normal(size=(3, 16))]).astype(np.float32)
+    got = {x["vec_id"]: x["n_links"] for x in vector_dedup.near_vector_groups(_one_label(spark, vectors)).collect()}
+    assert got == dict(enumerate(_brute_force(vectors)))
+
+
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {x["node"]: x["component"] for x in components(links).collect()}
