@@ -3,10 +3,12 @@
 Vectors are dealt to overlapping cells around well separated centres until a
 cell fits one task. Each cell gets a flat graph whose neighbour lists are
 pruned robustly: a neighbour is left out if another one is clearly closer to
-it. A search starts at the cell's medoid, keeps the best nodes, and goes on
-from every node within the range; what it finds is verified in double
-precision. Recall is audited against brute force, and cells overlap more if
-it is too low.
+it. A vector in several cells has a list in each, which joins their graphs. A
+search starts at the vector itself, keeps the best nodes, goes on from every
+node within the range, and follows the nearest ones into their other cells;
+what it finds is verified in double precision. Recall is audited against
+brute force. Cells overlap more if it is too low, and in the end all vectors
+of a label are compared.
 """
 
 from __future__ import annotations
@@ -27,8 +29,11 @@ CENTRES = 64  # sampled for each cell that is split
 SEPARATION = 0.8  # greatest cosine between two centres, so that one dense group has one centre
 BORDER = 0.1  # a vector also goes to a further cell if its cosine to that centre is less than its best one by at most this
 NEIGHBOURS, BEAM, DETOUR = 24, 64, 1.2
+CROSSING = 8  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
 NODES = "node long, copies long, vector array<float>, label int, cell string, parent_size long"
-FOUND = "node long, links long, linked long"
+GRAPH = "cell string, node long, copies long, vector array<float>, cells array<string>, home boolean, near array<long>"
+# What a search found in one cell, or, with a cell, where it goes on: from which entry, and how near its nearest nodes are.
+FOUND = "node long, links long, linked long, cell string, entry long, cosine float, bar float"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -121,13 +126,18 @@ def _prune(vectors: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return adjacency | adjacency.T
 
 
-def _search(vectors: np.ndarray, adjacency: np.ndarray, reach: float) -> np.ndarray:
-    """Cosines of each node to the nodes that its search saw (-2: not seen), all searches in step."""
+def _search(vectors: np.ndarray, adjacency: np.ndarray, reach: float, queries: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Cosines of each query to the nodes that its search saw (-2: not seen), all searches in step.
+
+    Searches start at the medoid and at the node in ``starts``, if that is not negative.
+    """
     count = len(vectors)
-    seen = np.full((count, count), -2, np.float32)
+    seen = np.full((len(queries), count), -2, np.float32)
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    seen[:, medoid] = vectors @ vectors[medoid]
-    steps, expanded = adjacency.astype(np.float32), np.zeros((count, count), bool)
+    seen[:, medoid] = queries @ vectors[medoid]
+    given = np.flatnonzero(starts >= 0)
+    seen[given, starts[given]] = np.einsum("ij,ij->i", queries[given], vectors[starts[given]])
+    steps, expanded = adjacency.astype(np.float32), np.zeros(seen.shape, bool)
     while True:
         bar = np.partition(seen, count - BEAM, axis=1)[:, count - BEAM, None] if count > BEAM else -2
         front = ~expanded & (seen > -2) & ((seen >= bar) | (seen >= reach))
@@ -137,82 +147,159 @@ def _search(vectors: np.ndarray, adjacency: np.ndarray, reach: float) -> np.ndar
         query, node = np.nonzero((front.astype(np.float32) @ steps > 0) & (seen == -2))
         for at in range(0, len(query), 1 << 17):
             part = slice(at, at + (1 << 17))
-            seen[query[part], node[part]] = np.einsum("ij,ij->i", vectors[query[part]], vectors[node[part]])
-
-
-def _close(exact: np.ndarray, seen: np.ndarray, least: float) -> np.ndarray:
-    """Pairs seen from either side whose cosine in double precision is at least ``least``."""
-    left, right = np.nonzero(np.triu((seen >= least - 1e-4) | (seen.T >= least - 1e-4), 1))
-    sure = np.zeros(seen.shape, bool)
-    for at in range(0, len(left), 1 << 17):
-        a, b = left[at : at + (1 << 17)], right[at : at + (1 << 17)]
-        sure[a, b] = np.einsum("ij,ij->i", exact[a], exact[b]) >= least
-    return sure | sure.T
+            seen[query[part], node[part]] = np.einsum("ij,ij->i", queries[query[part]], vectors[node[part]])
 
 
-def links_in_cell(exact: np.ndarray, least: float) -> np.ndarray:
-    """Which unit vectors of a cell are linked, by graph search."""
-    vectors, count = exact.astype(np.float32), len(exact)
+def neighbour_lists(vectors: np.ndarray) -> np.ndarray:
+    """Adjacency (nodes x nodes) of the graph of a cell's unit vectors."""
+    count = len(vectors)
     rng = np.random.default_rng(count)
     adjacency = np.zeros((count, count), bool)
     adjacency[np.arange(count)[:, None], rng.integers(0, count, (count, NEIGHBOURS))] = True
     for _ in range(2):
-        seen = _search(vectors, adjacency | adjacency.T, 2.0)
+        seen = _search(vectors, adjacency | adjacency.T, 2.0, vectors, np.arange(count))
         np.fill_diagonal(seen, -2)
         adjacency = _prune(vectors, seen)
-    return _close(exact, np.maximum(seen, _search(vectors, adjacency, least - 0.05)), least)
+    return adjacency
 
 
-def _compare(cells: DataFrame, least: float) -> DataFrame:
-    """(node, links, linked): how many vectors each node is linked to, and one of them that leads to its component.
+def _graphs(cells: DataFrame) -> DataFrame:
+    """The nodes of each cell with their neighbour lists in it, all cells they are in, and whether this one counts them.
 
-    Nodes that meet in several cells are compared in the first of them. A
-    dense cell too large for one task is cut into blocks, and every two
-    blocks are compared directly.
+    A dense cell too large for one task becomes several, its blocks. They
+    have no lists, as their nodes are compared directly, and each node is
+    listed in all of them.
     """
-    listed = cells.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = cells.join(listed, "node").join(sizes, "cell").withColumn("block", block)
-    meeting = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
+    dense = F.col("cell").endswith("!")
+    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.concat("cell", k.cast("string")))
+    own = F.concat("cell", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("string"))
+    placed = cells.join(sizes, "cell").select(
+        "node", "copies", "vector", F.when(dense, own).otherwise(F.col("cell")).alias("place"),
+        F.when(dense, every).otherwise(F.array("cell")).alias("every"),
     )
-    tasks = rows.withColumn("meeting", F.explode(meeting)).select("*", "meeting.low", "meeting.high")
-
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        cell, low, high = (x.as_py() for x in key)
-        exact, nodes = _matrix(table.column("vector")), table.column("node").to_numpy()
-        copies, own = table.column("copies").to_numpy(), table.column("block").to_numpy()
-        if low == high:
-            linked = links_in_cell(exact, least)
+    listed = placed.groupBy("node").agg(F.flatten(F.collect_set("every")).alias("cells"), F.min("place").alias("first"))
+    rows = placed.join(listed, "node").withColumn("home", F.col("place") == F.col("first")).withColumnRenamed("place", "cell")
+
+    def build(key: tuple, table: pa.Table) -> pa.Table:
+        nodes, near = table.column("node").to_numpy(), [[]] * len(table)
+        if "!" not in key[0].as_py():
+            near = [nodes[x] for x in neighbour_lists(_matrix(table.column("vector")).astype(np.float32))]
+        return table.append_column("near", pa.array(near, pa.list_(pa.int64())))
+
+    return rows.select("cell", "node", "copies", "vector", "cells", "home").groupBy("cell").applyInArrow(build, GRAPH)
+
+
+def _positions(nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted node is in ``nodes``, or -1."""
+    order = np.argsort(nodes)
+    at = order[np.minimum(np.searchsorted(nodes, wanted, sorter=order), len(nodes) - 1)]
+    return np.where(nodes[at] == wanted, at, -1)
+
+
+def _close(queries: np.ndarray, vectors: np.ndarray, seen: np.ndarray, least: float) -> np.ndarray:
+    """Pairs seen whose cosine in double precision is at least ``least``."""
+    query, node = np.nonzero(seen >= least - 1e-4)
+    sure = np.zeros(seen.shape, bool)
+    for at in range(0, len(query), 1 << 17):
+        a, b = query[at : at + (1 << 17)], node[at : at + (1 << 17)]
+        sure[a, b] = np.einsum("ij,ij->i", queries[a], vectors[b]) >= least
+    return sure
+
+
+def _least_linked(ids: np.ndarray, nodes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For queries and nodes the least id that links lead to."""
+    none = np.iinfo(np.int64).max
+    of_query, of_node = ids, nodes
+    while True:
+        query = np.minimum(of_query, np.where(linked, of_node, none).min(axis=1))
+        node = np.minimum(of_node, np.where(linked, query[:, None], none).min(axis=0))
+        if (query == of_query).all() and (node == of_node).all():
+            return query, node
+        of_query, of_node = query, node
+
+
+def _search_cells(asked: DataFrame, graphs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Search the cells that ``asked`` (node, cell, entry, bar) names for each node."""
+
+    def run(key: tuple, asked: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(asked) or not len(rows):
+            return pa.table({name: [] for name in names}).cast(types)
+        cell, exact, wanted = key[0].as_py(), _matrix(rows.column("vector")), _matrix(asked.column("vector"))
+        ids, found = asked.column("node").to_numpy(), rows.column("node").to_numpy()
+        vectors, queries = exact.astype(np.float32), wanted.astype(np.float32)
+        if "!" in cell:
+            seen = queries @ vectors.T
         else:
-            linked = (exact @ exact.T >= least) & (own[:, None] != own)
-        cells_of = table.column("cells").to_pylist()
-        groups: dict[tuple, list[int]] = {}
-        for row, cells in enumerate(cells_of):
-            groups.setdefault(tuple(cells), []).append(row)
-        counted = linked.copy()
-        for first, rows in groups.items():  # leave out pairs that an earlier common cell counts
-            earlier = {x for x in first if x < cell}
-            for second, others in groups.items() if earlier else ():
-                if earlier & set(second):
-                    counted[np.ix_(rows, others)] = False
-        least_row = np.where(linked.any(axis=1), np.where(linked, nodes, np.iinfo(np.int64).max).min(axis=1), nodes)
-        # Hanging each node on its least neighbour may leave a component in parts; follow labels until they settle.
-        label = np.minimum(nodes, least_row)
-        while True:
-            spread = np.minimum(label, np.where(linked, label, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
-            if (spread == label).all():
-                break
-            label = spread
-        return pa.table({"node": nodes, "links": counted.astype(np.int64) @ copies, "linked": label})
-
-    return tasks.groupBy("cell", "low", "high").applyInArrow(run, FOUND)
-
-
-def audit_recall(nodes: DataFrame, found: DataFrame, least: float, sample: int = 200) -> float:
-    """Share of the links of about ``sample`` nodes that were found, by comparing these with all nodes."""
+            near = rows.column("near").combine_chunks()
+            adjacency = np.zeros((len(found), len(found)), bool)
+            adjacency[np.repeat(np.arange(len(found)), near.value_lengths().to_numpy()), _positions(found, near.flatten().to_numpy())] = True
+            seen = _search(vectors, adjacency, least - 0.05, queries, _positions(found, asked.column("entry").to_numpy()))
+        itself = ids[:, None] == found
+        seen[itself] = -2
+        linked = _close(wanted, exact, seen, least)
+        home, copies = rows.column("home").to_numpy(), rows.column("copies").to_numpy()
+        links = (linked & home).astype(np.float64) @ copies
+        of_query, of_node = _least_linked(ids, found, linked | itself)
+        hung = np.flatnonzero(of_node < found)
+        parts = [(ids, links.astype(np.int64), of_query), (found[hung], np.zeros(len(hung), np.int64), of_node[hung])]
+        tables = [pa.table({"node": a, "links": b, "linked": c}) for a, b, c in parts]
+
+        bar = asked.column("bar").to_numpy()
+        if len(found) > CROSSING:
+            bar = np.maximum(bar, np.partition(seen, -CROSSING, axis=1)[:, -CROSSING])
+        followed = np.where(seen >= np.minimum(bar, least - 0.05)[:, None], seen, -2)
+        members: dict[str, list[int]] = {}
+        for row, cells in enumerate(rows.column("cells").to_pylist()):
+            for other in cells:
+                if other != cell:
+                    members.setdefault(other, []).append(row)
+        for other, at in members.items():
+            best = followed[:, at].argmax(axis=1)
+            cosine = followed[np.arange(len(ids)), np.array(at)[best]]
+            go = np.flatnonzero(cosine > -2)
+            entry = found[np.array(at)[best[go]]]
+            tables.append(pa.table({"node": ids[go], "cell": [other] * len(go), "entry": entry, "cosine": cosine[go], "bar": bar[go]}))
+        return pa.concat_tables([pa.table({n: t.column(n) if n in t.column_names else pa.nulls(len(t)) for n in names}).cast(types) for t in tables])
+
+    types = pa.schema([
+        ("node", pa.int64()), ("links", pa.int64()), ("linked", pa.int64()), ("cell", pa.string()),
+        ("entry", pa.int64()), ("cosine", pa.float32()), ("bar", pa.float32()),
+    ])
+    names = types.names
+    parts = asked.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
+    queries = asked.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("node", F.lit(5)), "parts").cast("int"))
+    queries = queries.join(nodes.select("node", "vector"), "node").select("cell", "part", "node", "vector", "entry", "bar")
+    places = graphs.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return queries.groupBy("cell", "part").cogroup(places.groupBy("cell", "part")).applyInArrow(run, FOUND)
+
+
+def _compare(cells: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """(node, links, linked): how many vectors each node is linked to, and one of them that leads to its component.
+
+    Rows of a node add up: each node found is counted in one of its cells
+    only. A search enters a cell once, and ends when the nodes it follows lead
+    to no further cell.
+    """
+    graphs = stored(_graphs(cells))
+    asked = graphs.where("home").select("node", F.explode("cells").alias("cell"), F.col("node").alias("entry"), F.lit(-2).cast("float").alias("bar"))
+    asked, entered, found = stored(asked), None, None
+    while asked.limit(1).count():
+        entered = asked.select("node", "cell") if entered is None else entered.union(asked.select("node", "cell"))
+        step = stored(_search_cells(asked, graphs, nodes, least))
+        links = step.where("cell IS NULL").select("node", "links", "linked")
+        found = links if found is None else found.union(links)
+        onward = step.where("cell IS NOT NULL").groupBy("node", "cell").agg(F.max_by("entry", "cosine").alias("entry"), F.max("bar").alias("bar"))
+        asked = stored(onward.join(entered, ["node", "cell"], "left_anti"))
+    return found
+
+
+def audit_recall(nodes: DataFrame, found: DataFrame, least: float, sample: int = 1_000) -> float:
+    """Mean share of its links that were found for a node, over those of about ``sample`` nodes that have any.
+
+    These are compared with all nodes. Each counts the same, so that a group
+    with many links does not hide what others lack.
+    """
     total = max(nodes.count(), 1)
     chosen = nodes.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(total)) < sample).collect()
     if not chosen:
@@ -229,8 +316,10 @@ def audit_recall(nodes: DataFrame, found: DataFrame, least: float, sample: int =
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(batch.column("copies").to_numpy() @ near)], ["node", "true"])
 
     true = nodes.select("node", "copies", "vector", "label").mapInArrow(run, "node long, true long")
-    row = true.groupBy("node").agg(F.sum("true").alias("true")).join(found, "node").agg(F.sum("true"), F.sum(F.least("links", "true"))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    linked = true.groupBy("node").agg(F.sum("true").alias("true")).where(F.col("true") > 0)
+    share = F.least(F.coalesce("links", F.lit(0)), "true") / F.col("true")
+    recall = linked.join(found, "node", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def near_vector_groups(vectors: DataFrame, least: float = 0.93, least_recall: float = 0.97) -> DataFrame:
@@ -245,10 +334,12 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.93, least_recall: fl
     # Equal vectors are one node; each of them is linked to the others.
     same = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(same.select("node", "copies", "vector", "label"))
-    for overlap in (2, 4, 8, CENTRES):
-        found = stored(_compare(_deal(nodes, overlap), least))
+    for overlap in (2, 4, 8, None):
+        # Without an overlap, each label is one dense cell, so every pair is compared.
+        whole = nodes.withColumn("cell", F.concat(F.col("label").cast("string"), F.lit("!")))
+        found = _compare(_deal(nodes, overlap) if overlap else whole, nodes, least)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if audit_recall(nodes, links, least) >= least_recall:
+        if overlap is None or audit_recall(nodes, links, least) >= least_recall:
             break
     groups = components(found.where("node != linked").select("node", "linked"))
     known = nodes.join(links, "node").join(groups, "node", "left")

@@ -43,6 +43,30 @@ def test_dense_groups_larger_than_a_cell_are_compared_whole(spark, monkeypatch):
     assert got == dict(enumerate(_brute_force(vectors)))
 
 
+def test_pairs_are_found_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 150)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(600, 32))
+    hot = rng.normal(size=32) + rng.normal(size=(100, 32)) * 0.05
+    vectors = np.vstack([base, base + rng.normal(size=base.shape) * 0.3, hot]).astype(np.float32)
+    want = _brute_force(vectors)
+    got = {x["vec_id"]: x["n_links"] for x in vector_dedup.near_vector_groups(_one_label(spark, vectors)).collect()}
+    share = [min(got[k], n) / n for k, n in enumerate(want[:1200]) if n]
+    assert len(share) > 500 and np.mean(share) >= 0.97
+    assert all(got[k] <= n for k, n in enumerate(want))
+
+
+def test_recall_counts_every_vector_the_same(spark):
+    pair, hot = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0]], [[0.0, 1.0, k / 1000] for k in range(18)]
+    nodes = [(k, 1, x, 0) for k, x in enumerate(pair + hot)]
+    found = [(k, 0 if k < 2 else 17) for k in range(20)]  # the pair's links are missing
+    recall = vector_dedup.audit_recall(
+        spark.createDataFrame(nodes, "node long, copies long, vector array<float>, label int"),
+        spark.createDataFrame(found, "node long, links long"), 0.93,
+    )
+    assert recall == 0.9
+
+
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {x["node"]: x["component"] for x in components(links).collect()}
