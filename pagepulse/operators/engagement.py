@@ -93,6 +93,10 @@ def sandbox_click_summary(traffic: DataFrame) -> DataFrame:
 WINDOW_KEYS = ["full_page_url", "api_query_start_date", "api_query_end_date"]
 
 
+# Columns that ``window_stats`` reads.
+STATS_INPUT = ["event_name", *WINDOW_KEYS, "average_session_duration", "engagement_rate", "bounce_rate", "sessions"]
+
+
 def window_stats(traffic: DataFrame, *by: str) -> DataFrame:
     """Mergeable page_view statistics per (url, load window), and column in ``by``, of staged traffic.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.dates import format_run_time, minute_day
@@ -248,29 +248,36 @@ def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return crawled
 
 
+def _row_hash(*columns: str) -> Column:
+    """Hash of a row as a decimal, so that sums do not overflow; xxhash64 skips NULLs, so where they are is hashed too."""
+    return F.xxhash64(*columns, *(F.col(x).isNull() for x in columns)).cast("decimal(20,0)")
+
+
 def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship mart from stored statistics per load; a run aggregates only loads that are new or have grown.
+    """The flagship mart from stored statistics per load; a run aggregates only loads that are new or have changed.
 
-    Statistics carry the number of rows that their load had. Only those that
-    agree with the traffic table count, so a run that was interrupted, a
-    repeated run or a removed load never distorts the mart.
+    Statistics carry the number of rows that their load had and a checksum of
+    these rows, whatever their order. Only those that agree with the traffic
+    table count, so a run that was interrupted, a repeated run, or a removed
+    or revised load never distorts the mart.
     """
     base = table_dir(spark, folder, "engagement_by_load")
     staged = stage_traffic(read_table(spark, folder, "traffic_raw"))
-    loads = staged.groupBy("api_query_date").agg(F.count(F.lit(1)).alias("load_rows"))
+    loads = staged.groupBy("api_query_date").agg(F.count(F.lit(1)).alias("load_rows"), F.sum(_row_hash(*engagement.STATS_INPUT)).alias("load_hash"))
+    state = ["api_query_date", "load_rows", "load_hash"]
     loads = publish_version(loads, f"{base}/loads")
     schema = engagement.window_stats(staged, "api_query_date").join(loads, "api_query_date").drop("api_query_date").schema
     stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
-    counted = stats.select(F.col("load").alias("api_query_date"), "load_rows").distinct()
+    counted = stats.select(F.col("load").alias("api_query_date"), "load_rows", "load_hash").distinct()
     # One value per load to aggregate: the scan skips row groups without them.
-    changed = [x[0] for x in loads.join(counted, ["api_query_date", "load_rows"], "left_anti").select("api_query_date").collect()]
+    changed = [x[0] for x in loads.join(counted, state, "left_anti").select("api_query_date").collect()]
     if changed:
         fresh = engagement.window_stats(staged.where(F.col("api_query_date").isin(changed)), "api_query_date")
         fresh = fresh.join(loads, "api_query_date").withColumnRenamed("api_query_date", "load")
         write_partitions(fresh.hint("rebalance", "load"), f"{base}/window_stats", "load")
         stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
-    current = stats.withColumnRenamed("load", "api_query_date").join(loads, ["api_query_date", "load_rows"], "left_semi")
-    merged = engagement.merge_window_stats(current.drop("api_query_date", "load_rows"))
+    current = stats.withColumnRenamed("load", "api_query_date").join(loads, state, "left_semi")
+    merged = engagement.merge_window_stats(current.drop(*state))
     mart = engagement.engagement_from_stats(merged, stage_pages(read_table(spark, folder, "pages_raw")))
     return publish_version(engagement.cluster_for_storage(mart), f"{base}/mart")
 

@@ -44,6 +44,17 @@ def test_incremental_mart_follows_new_and_grown_loads(spark, scratch):
     assert measured() == measured() == [(pytest.approx(0.2), pytest.approx(0.2), 7)]
 
 
+def test_incremental_mart_follows_revised_loads(spark, scratch):
+    def measured(duration):
+        row = _view("2026-05-02 06:00:00", duration)
+        spark.createDataFrame([row], TRAFFIC_RAW).write.mode("overwrite").parquet(table_path(scratch, "traffic_raw"))
+        return loads.page_engagement_incremental(spark, scratch).first()["average_session_duration"]
+
+    page = ("t", "<p>x</p>", "https://x.example/docs/a", None, None, "", "", "", None, DAY)
+    spark.createDataFrame([page], PAGES_RAW).write.parquet(table_path(scratch, "pages_raw"))
+    assert [measured(0.1), measured(0.5)] == [0.1, 0.5]
+
+
 def test_refreshed_index_reuses_passages_of_the_old_one(spark, scratch):
     def page(url, content, scraped):
         return ("t", content, url, None, None, "", "", "", None, scraped)
