@@ -155,6 +155,15 @@ def test_personal_data_needs_valid_checksums_or_context(spark):
     ]}
 
 
+def test_spaced_account_numbers_end_before_the_next_word(spark):
+    # Published sample account numbers in made-up sentences.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "NL91 ABNA 0417 1643 00", "AT611904300234573201"]
+    text = f"{accounts[0]} BIC CAIXESBB, {accounts[1]} EUR 20, {accounts[1]} {accounts[2]} 2026 {accounts[3]} OK"
+    row = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    found = [text[x["start"] : x["end"]] for x in row["spans"] if x["kind"] == "iban"]
+    assert found == [accounts[k] for k in (0, 1, 1, 2, 3)]
+
+
 def test_quality_is_learned_for_texts_held_out(spark, sf001):
     scores = quality.quality_scores(spark, sf001).where("held_out")
     pairs = Counter((x["quality"], x["predicted"]) for x in scores.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect())
