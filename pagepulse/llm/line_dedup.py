@@ -119,7 +119,8 @@ class RepeatedLines:
         if batch:  # counts are taken anew for the lines that this batch touches, and others stay
             touched = touched.distinct()
             held = held.join(touched, KEY, "left_semi")
-        counts = held.groupBy(*KEY).agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
+        # Rows and batches may repeat a document.
+        counts = held.select(*KEY, "doc_id").distinct().groupBy(*KEY).agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
         now = counts.where(F.col("docs") >= self.least_docs)
         if batch:
             now = now.unionByName(before.join(touched, KEY, "left_anti"))

@@ -109,6 +109,13 @@ def test_repeated_lines_go_and_come_back_after_deletions(spark, docs, scratch):
     assert {x["doc_id"]: x["text"] for x in got} == _clean(left)
 
 
+def test_repeated_rows_of_a_document_count_once(spark, scratch):
+    line = "a line that is long enough to count"
+    rows = [(1, line), (2, line), (2, line)]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert [x["n_dropped"] for x in kept.collect()] == [0, 0, 0]
+
+
 def test_cuckoo_filter_holds_what_was_not_removed():
     hashes = np.random.default_rng(2).integers(1, 2**63, 20_000, dtype=np.int64).view(np.uint64)
     table = cuckoo.build(hashes[:10_000])
