@@ -7,7 +7,9 @@ opened hold a set number of vectors. These are compared exactly. The number is
 measured: true neighbours of sampled queries tell how far a search must go.
 
 Vectors also get one more coordinate that makes them all equally long, so the
-largest inner product is the smallest angle.
+largest inner product is the smallest angle. A query is compared with its own
+surroundings in the first tree before all others. Of the rest, only vectors
+that are nearer than the last one needed so far are passed on.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ LEAF_SAMPLE = 12
 SAMPLE_ROWS = 30_000  # vectors that the hyperplanes are fitted on
 BLOCK_ROWS = 4_096  # vectors, and queries, that one task compares at a time
 AUDITED = 100  # queries whose true neighbours are found by brute force
+ROUNDING = 1e-12  # relative, between two ways to add up one inner product
 RECALL = 0.96  # share of the audited neighbours that a search must reach
 
 
@@ -80,7 +84,9 @@ class Forest:
         self._planes: list[tuple] = []
         self.branches: list[int] = []  # of each leaf
         self._count = 0
-        self.roots = [self._grow(np.arange(len(sample)), None) for _ in range(trees)]
+        self.roots = [self._grow(np.arange(len(sample)), None)]
+        self.first = self._count  # branches of the first tree, numbered before all others
+        self.roots += [self._grow(np.arange(len(sample)), None) for _ in range(trees - 1)]
         none = np.zeros(self.width + 1)
         self.normals = np.array([x[0] for x in self._planes] or [none])
         self.offsets = np.array([x[1] for x in self._planes] or [0.0])
@@ -211,30 +217,37 @@ def _place(nodes: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _ask(queries: DataFrame, forest: Forest, sizes: np.ndarray, budget: float) -> DataFrame:
-    """(node, vector, branch, leaves): what each query has to be compared with, one row per branch."""
+    """(node, vector, branch, leaves, home): what each query has to be compared with, one row per branch.
+
+    ``home`` marks the branch of the first tree that the query itself falls into.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, branches, lists = [], [], []
+            rows, branches, lists, homes = [], [], [], []
             for row, query in enumerate(matrix(batch.column("vector"), forest.width).astype(np.float64)):
                 leaves = np.array([leaf for leaf, _ in forest.search(query, sizes, budget)])
+                home = next((x for x in forest.branches[leaves] if x < forest.first), -1)
                 leaves = leaves[np.argsort(forest.branches[leaves], kind="stable")]
                 of = forest.branches[leaves]
                 for part in np.split(leaves, np.flatnonzero(np.diff(of)) + 1):
                     rows.append(row)
                     branches.append(int(forest.branches[part[0]]))
                     lists.append(part)
+                    homes.append(bool(branches[-1] == home))
             took = batch.select(["node", "vector"]).take(pa.array(rows, pa.int64()))
-            columns = [*took.columns, pa.array(branches, pa.int64()), pa.array(lists, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "branch", "leaves"])
+            columns = [*took.columns, pa.array(branches, pa.int64()), pa.array(lists, pa.list_(pa.int64())), pa.array(homes, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "branch", "leaves", "home"])
 
     kind = queries.schema["vector"].dataType.simpleString()
-    return queries.select("node", "vector").mapInArrow(run, f"node long, vector {kind}, branch long, leaves array<long>")
+    schema = f"node long, vector {kind}, branch long, leaves array<long>, home boolean"
+    return queries.select("node", "vector").mapInArrow(run, schema)
 
 
 def _compare(asks: DataFrame, nodes: DataFrame, forest: Forest, count: int) -> DataFrame:
-    """(asked, ids, score) of the ``count`` nearest nodes of each query in each branch.
+    """(asked, node, ids, score) of the ``count`` nearest nodes of each query in each branch.
 
+    A node whose score is below the query's ``bar`` (NULL: none) is left out.
     A branch, or its queries, with more than ``BLOCK_ROWS`` rows is cut into
     blocks, and each block of one side meets each of the other.
     """
@@ -269,7 +282,9 @@ def _compare(asks: DataFrame, nodes: DataFrame, forest: Forest, count: int) -> D
                 who = row[slice(*np.searchsorted(wanted, [one, one + 1]))]
                 scores[who, at] = queries[who].astype(np.float64) @ wide[:, at]
             best = _best(scores, count)
-            found = np.take_along_axis(scores, best, axis=1) > -np.inf
+            bar = pc.fill_null(some.column("bar"), np.finfo(np.float64).min / 2).to_numpy()
+            bar = bar - ROUNDING * np.abs(bar)
+            found = np.take_along_axis(scores, best, axis=1) >= bar[:, None]
             exact = _exact(queries, vectors[best])[found]
             asker = some.column("node").to_numpy()[np.nonzero(found)[0]]
             ids = rows.column("ids").take(pa.array(best[found]))
@@ -315,7 +330,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
     truth = true_neighbours(nodes, audited_vectors, audited.column("own").to_numpy(), neighbours)
     budget = needed_budget(forest, sizes, audited_vectors, truth, recall)
     asks = stored(_ask(asked, forest, sizes, budget))
-    found = _compare(asks, nodes, forest, copies).dropDuplicates(["asked", "node"])
+    near = stored(_compare(asks.where("home").withColumn("bar", F.lit(None).cast("double")), nodes, forest, copies))
+    scores = F.sort_array(F.collect_list("score"), asc=False)
+    bars = near.groupBy(F.col("asked").alias("node")).agg(F.get(scores, F.lit(copies - 1)).alias("bar"))
+    rest = _compare(asks.where("NOT home").join(bars, "node", "left"), nodes, forest, copies)
+    found = near.unionByName(rest).dropDuplicates(["asked", "node"])
     place = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "node"))
     found = found.withColumn("place", place).where(F.col("place") <= copies)
     hits = found.select("asked", F.explode("ids").alias("vec_id"), (-F.col("score")).alias("distance"))
