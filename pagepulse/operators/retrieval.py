@@ -90,6 +90,40 @@ def question_rejects(questions: DataFrame, index: DataFrame) -> DataFrame:
     return classify_questions(questions, index).where(F.col("reason").isNotNull()).select("query_id", "reason")
 
 
+def page_titles(run: DataFrame) -> DataFrame:
+    """(full_page_url, title) of an index run: each distinct pair whose title can be asked, with a ``query_id`` per title."""
+    titles = run.select("full_page_url", "title").where(F.col("title").rlike(r"[\p{L}\p{N}]")).distinct()
+    return titles.withColumn("query_id", F.xxhash64("title"))
+
+
+def title_ranks(titles: DataFrame, questions: DataFrame, run: DataFrame, k: int = 10) -> DataFrame:
+    """Where each page's title, asked as a question, finds the page among the ``k`` nearest passages of a run.
+
+    ``questions`` holds one embedded question per ``query_id`` of ``titles``,
+    so a title that many pages share is searched once.
+    """
+    hits = nearest_chunks(questions, run, k=k, decimals=6).join(run.select("chunk_id", "full_page_url"), "chunk_id")
+    found = F.sort_array(F.collect_list(F.struct("rank", "full_page_url", "distance"))).alias("found")
+    own = F.filter("found", lambda x: x["full_page_url"] == F.col("full_page_url"))
+    return titles.join(hits.groupBy("query_id").agg(found), "query_id", "left").select(
+        "full_page_url",
+        "title",
+        F.get(own, F.lit(0))["rank"].alias("rank"),
+        F.get("found", F.lit(0))["full_page_url"].alias("nearest_url"),
+        F.get("found", F.lit(0))["distance"].alias("nearest_distance"),
+    )
+
+
+def share_found(ranks: DataFrame) -> DataFrame:
+    """One row for ``title_ranks``: pages asked for, the shares found first and at all, and the mean reciprocal rank."""
+    return ranks.agg(
+        F.count("*").alias("pages"),
+        F.avg(F.coalesce(F.col("rank") == 1, F.lit(False)).cast("int")).alias("found_first"),
+        F.avg(F.col("rank").isNotNull().cast("int")).alias("found"),
+        F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"),
+    )
+
+
 def _matrix(series: pd.Series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, 0))
@@ -199,6 +233,7 @@ def nearest_chunks(
     # Rows without a vector have no distance to anything.
     questions = questions.where(F.col("embedding").isNotNull())
     index = index.where(F.col("embedding").isNotNull())
+    # Both sides' block numbers are ints: equal longs and ints hash to different partitions.
     q = questions.select("query_id", "embedding")
     c = index.select("chunk_id", "embedding")
     # Block sizing needs only row counts; counting the id columns keeps vectors out of those jobs.
@@ -209,14 +244,14 @@ def nearest_chunks(
         chunk_block = min(MOST_BLOCK_ROWS, max(1, BLOCK_BYTES // (8 * max(dims or 0, 1))), max(spread, LEAST_BLOCK_ROWS))
     n_blocks_c = max(1, math.ceil(nc / chunk_block))
     q = q.select(
-        F.pmod(F.xxhash64("query_id"), F.lit(n_blocks_q)).alias("qb"),
+        F.pmod(F.xxhash64("query_id"), F.lit(n_blocks_q)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1))).alias("cb"),
         "query_id",
         "embedding",
     )
     c = c.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks_q - 1))).alias("qb"),
-        F.pmod(F.xxhash64("chunk_id"), F.lit(n_blocks_c)).alias("cb"),
+        F.pmod(F.xxhash64("chunk_id"), F.lit(n_blocks_c)).cast("int").alias("cb"),
         "chunk_id",
         "embedding",
     )
@@ -480,7 +515,7 @@ def approx_nearest_chunks(
     splits = F.broadcast(spark.createDataFrame(parts, "cell int, chunk_parts int, question_parts int"))
     chunks = chunks.join(splits, "cell").select(
         "cell",
-        F.pmod(F.xxhash64("chunk_id"), F.col("chunk_parts")).alias("sub"),
+        F.pmod(F.xxhash64("chunk_id"), F.col("chunk_parts")).cast("int").alias("sub"),
         F.explode(F.sequence(F.lit(0), F.col("question_parts") - 1)).alias("qb"),
         "chunk_id",
         "embedding",
@@ -488,7 +523,7 @@ def approx_nearest_chunks(
     probes = probes.join(splits, "cell").select(
         "cell",
         F.explode(F.sequence(F.lit(0), F.col("chunk_parts") - 1)).alias("sub"),
-        F.pmod(F.xxhash64("query_id"), F.col("question_parts")).alias("qb"),
+        F.pmod(F.xxhash64("query_id"), F.col("question_parts")).cast("int").alias("qb"),
         "query_id",
         "embedding",
     )

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.embedding import HashedBagOfWords, embed_column
-from pagepulse.operators import answers, index, retrieval
+from pagepulse.operators import answers, index, retrieval, word_vectors
 from pagepulse.operators.dedup import latest_scrape_pages
 from pagepulse.operators.engagement import page_engagement as engagement_mart
 from pagepulse.operators.staging import stage_pages
 from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
-from pagepulse.sources.sinks import path_exists, publish_partitioned
+from pagepulse.sources.sinks import latest_version, path_exists, publish_partitioned, publish_version
 from pagepulse.sources.tables import read_table, table_version
 
 # Runs of the published index the jobs below work on.
@@ -26,6 +26,8 @@ CURRENT_EMBEDDER = "embedder-b"
 CURRENT_DIMS = 64
 # The offline embedder that the jobs below run; its vectors carry its own name.
 OFFLINE_EMBEDDER = "hashed-words-64"
+# The embedder that learns its word vectors from the site's own text.
+LEARNED_EMBEDDER = "learned-words-64"
 # The question the index build is smoke-tested with.
 SMOKE_QUESTION = "How do I get started?"
 
@@ -256,3 +258,71 @@ def index_release_check(
 ) -> DataFrame:
     """How the pages found for each question differ between the previous index run and the new one."""
     return retrieval.release_check(_questions(spark, folder), _vectors(spark, folder), old_run, new_run, k)
+
+
+def retrieval_quality(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Build and publish an index run, ask it each page's title, and report where the page is found.
+
+    ``retrieval.share_found`` sums the result up.
+    """
+    run = transform_and_index(spark, folder)
+    titles = retrieval.page_titles(run)
+    questions = _embedded(titles.select("query_id", F.col("title").alias("question")).dropDuplicates(["query_id"]))
+    return retrieval.title_ranks(titles, questions, run, k)
+
+
+def _embed_learned(chunks: DataFrame, words: DataFrame) -> DataFrame:
+    """An index run of ``chunks``, embedded with learned word vectors."""
+    rendered = index.render_document(F.col("full_page_url"), F.col("title"), F.col("text"))
+    embedded = word_vectors.embed_texts(chunks.withColumn("rendered", rendered), "chunk_id", "rendered", words, CURRENT_DIMS)
+    return embedded.withColumns({"embedder": F.lit(LEARNED_EMBEDDER), "run_id": F.lit(LEARNED_EMBEDDER)}).select(
+        [f.name for f in VECTORS.fields]
+    )
+
+
+def _ask_learned(titles: DataFrame, words: DataFrame) -> DataFrame:
+    questions = titles.select("query_id", F.col("title").alias("question")).dropDuplicates(["query_id"])
+    return word_vectors.embed_texts(questions, "query_id", "question", words, CURRENT_DIMS)
+
+
+def train_embedder(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn word vectors from the text of all current chunks, and publish an index run embedded with them.
+
+    The word vectors are kept as a table of their own, from which
+    ``learned_retrieval_quality`` embeds questions.
+    """
+    chunks = chunk_documents(spark, folder)
+    words = publish_version(word_vectors.train_word_vectors(chunks, CURRENT_DIMS), table_dir(spark, folder, "word_vectors"))
+    index.publish_run(_embed_learned(chunks, words), table_dir(spark, folder, "learned_index"))
+    return words
+
+
+def learned_retrieval_quality(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``retrieval_quality`` of the index run embedded with learned word vectors, which is built if there is none yet."""
+    place = table_dir(spark, folder, "word_vectors")
+    if not latest_version(spark, place):
+        train_embedder(spark, folder)
+    words = spark.read.parquet(latest_version(spark, place))
+    run = index.load_run(spark, table_dir(spark, folder, "learned_index"), LEARNED_EMBEDDER)
+    titles = retrieval.page_titles(run)
+    return retrieval.title_ranks(titles, _ask_learned(titles, words), run, k)
+
+
+def embedder_comparison(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """How often titles find their pages with hashed words and with learned word vectors, on pages held out from learning.
+
+    Half of the pages, chosen by their URL, teach the word vectors. The titles
+    of the others are asked, over the passages of all pages.
+    """
+    chunks = publish_version(chunk_documents(spark, folder), table_dir(spark, folder, "compared_chunks"))
+    held_out = F.pmod(F.xxhash64("full_page_url"), F.lit(2)) == 0
+    words = word_vectors.train_word_vectors(chunks.where(~held_out), CURRENT_DIMS).checkpoint()
+    titles = retrieval.page_titles(chunks.where(held_out))
+    hashed = index.embed_chunks(chunks, offline_embedder, OFFLINE_EMBEDDER, OFFLINE_EMBEDDER)
+    questions = _embedded(titles.select("query_id", F.col("title").alias("question")).dropDuplicates(["query_id"]))
+    results = {
+        OFFLINE_EMBEDDER: retrieval.title_ranks(titles, questions, hashed, k),
+        LEARNED_EMBEDDER: retrieval.title_ranks(titles, _ask_learned(titles, words), _embed_learned(chunks, words), k),
+    }
+    rows = [retrieval.share_found(x).select(F.lit(name).alias("embedder"), "*") for name, x in results.items()]
+    return rows[0].unionByName(rows[1])

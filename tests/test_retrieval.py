@@ -297,3 +297,33 @@ def test_asking_a_built_index_finds_the_passages_nearest_the_question_text(spark
         assert place == (row["chunk_id"], row["distance"]) and set(row["metadata"]) == {"full_page_url", "title"}
     wordy = {i for i, q in questions.items() if any(c.isalnum() for c in q)}
     assert {r["query_id"] for r in rows} == wordy and len(rows) == 2 * len(wordy)
+
+
+def test_blocks_meet_however_many_partitions_there_are(spark):
+    rng = np.random.default_rng(8)
+    qs, cs = list(enumerate(rng.normal(size=(40, 4)))), [(f"c{k}", x) for k, x in enumerate(rng.normal(size=(60, 4)))]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        _check(spark, qs, cs, 3, "l2", question_block=10, chunk_block=15)
+        near = retrieval.approx_nearest_chunks(*_frames(spark, qs, cs), k=3, n_lists=4, n_probe=4, chunk_block=5, question_block=5)
+        exact = retrieval.nearest_chunks(*_frames(spark, qs, cs), 3)
+        assert sorted(x[:3] for x in near.collect()) == sorted(x[:3] for x in exact.collect())
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_titles_are_ranked_by_where_they_find_their_own_page(spark):
+    rows = [
+        ("c1", "u1", "One", [1.0, 0.0]), ("c2", "u1", "One", [0.0, 1.0]), ("c3", "u2", "Two", [0.6, 0.8]),
+        ("c4", "u3", "One", [0.8, 0.6]), ("c5", "u4", None, [0.9, 0.1]), ("c6", "u5", "--", [0.9, 0.1]),
+    ]
+    run = spark.createDataFrame(rows, "chunk_id string, full_page_url string, title string, embedding array<float>")
+    titles = retrieval.page_titles(run)
+    vector = F.when(F.col("title") == "One", F.array(F.lit(1.0), F.lit(0.0))).otherwise(F.array(F.lit(-1.0), F.lit(0.0)))
+    questions = titles.dropDuplicates(["query_id"]).select("query_id", vector.alias("embedding"))
+    ranks = retrieval.title_ranks(titles, questions, run, k=4)
+    got = {x["full_page_url"]: tuple(x)[1:] for x in ranks.collect()}
+    assert got == {"u1": ("One", 1, "u1", 0.0), "u3": ("One", 4, "u1", 0.0), "u2": ("Two", 2, "u1", 2.0)}
+    assert tuple(retrieval.share_found(ranks).first()) == (3, 1 / 3, 1.0, (1 + 1 / 4 + 1 / 2) / 3)
