@@ -10,10 +10,8 @@ reuses the vectors of chunks the previous run already holds.
 
 from __future__ import annotations
 
-import urllib.parse
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +19,7 @@ from pagepulse.functions.chunking import BLOCK_TAGS, html_nodes, markdown_nodes
 from pagepulse.functions.embedding import EmbedderFactory, embed_column
 from pagepulse.schemas import VECTORS
 from pagepulse.session import shared_dir
+from pagepulse.sources.commits import CommitLog
 from pagepulse.sources.sinks import path_exists, write_partitions
 
 
@@ -234,8 +233,12 @@ def reembed_run(vectors: DataFrame, run_id: str, factory: EmbedderFactory, embed
 
 
 def publish_run(vectors: DataFrame, index_path: str) -> None:
-    """Write the runs present in ``vectors``, replacing only those runs' partitions."""
-    write_partitions(vectors.select([f.name for f in VECTORS.fields]), index_path, "run_id")
+    """Write the runs present in ``vectors``, replacing only those runs' partitions, and record them as the newest."""
+    written = Observation()
+    rows = vectors.select([f.name for f in VECTORS.fields]).observe(written, F.collect_set("run_id").alias("runs"))
+    write_partitions(rows, index_path, "run_id")
+    runs = sorted(written.get["runs"])
+    CommitLog(vectors.sparkSession, index_path).update(lambda before: [x for x in before or [] if x not in runs] + runs)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
@@ -246,20 +249,9 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def latest_run(spark: SparkSession, index_path: str, exclude: str | None = None) -> str | None:
-    """The most recently published run (by its partition folder's time), from the listing only."""
-    if not path_exists(spark, index_path):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(index_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("run_id="):
-            run = urllib.parse.unquote(name[len("run_id="):])  # folder names escape special characters as %XX
-            if run != exclude:
-                runs.append((status.getModificationTime(), run))
-    return max(runs)[1] if runs else None
+    """The run that was published last, by the index's commit log."""
+    runs = [run for run in CommitLog(spark, index_path).read()[1] or [] if run != exclude]
+    return runs[-1] if runs else None
 
 
 def load_run(spark: SparkSession, index_path: str, run_id: str) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.dates import format_run_time, minute_day
 from pagepulse.functions.urls import is_content_url
 from pagepulse.operators import crawl, engagement, reports
-from pagepulse.operators.staging import stage_pages, stage_traffic
+from pagepulse.operators.staging import TRAFFIC_RENAMES, stage_pages, stage_traffic
 from pagepulse.plans.common import table_dir
 from pagepulse.schemas import PAGE_FIELDS, PAGES_RAW, TRAFFIC_RAW
+from pagepulse.sources.commits import TieredTable
 from pagepulse.sources.fetch import landed_pages
 from pagepulse.sources.sinks import (
     append_load,
@@ -23,7 +24,7 @@ from pagepulse.sources.sinks import (
     read_partitioned,
     write_partitions,
 )
-from pagepulse.sources.tables import read_table, table_version
+from pagepulse.sources.tables import file_key, read_table, table_files, table_version
 
 
 def new_load_id() -> str:
@@ -248,36 +249,28 @@ def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return crawled
 
 
-def _row_hash(*columns: str) -> Column:
-    """Hash of a row as a decimal, so that sums do not overflow; xxhash64 skips NULLs, so where they are is hashed too."""
-    return F.xxhash64(*columns, *(F.col(x).isNull() for x in columns)).cast("decimal(20,0)")
-
-
 def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship mart from stored statistics per load; a run aggregates only loads that are new or have changed.
+    """The flagship mart from statistics stored per source file; a run reads only files that are new or have changed.
 
-    Statistics carry the number of rows that their load had and a checksum of
-    these rows, whatever their order. Only those that agree with the traffic
-    table count, so a run that was interrupted, a repeated run, or a removed
-    or revised load never distorts the mart.
+    A file without page views leaves a row of its own (``_n`` is NULL), so it
+    is not read again either. Only statistics of files that the traffic table
+    holds now count: a removed or replaced file, a repeated or an interrupted
+    run never distorts the mart.
     """
-    base = table_dir(spark, folder, "engagement_by_load")
-    staged = stage_traffic(read_table(spark, folder, "traffic_raw"))
-    loads = staged.groupBy("api_query_date").agg(F.count(F.lit(1)).alias("load_rows"), F.sum(_row_hash(*engagement.STATS_INPUT)).alias("load_hash"))
-    state = ["api_query_date", "load_rows", "load_hash"]
-    loads = publish_version(loads, f"{base}/loads")
-    schema = engagement.window_stats(staged, "api_query_date").join(loads, "api_query_date").drop("api_query_date").schema
-    stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
-    counted = stats.select(F.col("load").alias("api_query_date"), "load_rows", "load_hash").distinct()
-    # One value per load to aggregate: the scan skips row groups without them.
-    changed = [x[0] for x in loads.join(counted, state, "left_anti").select("api_query_date").collect()]
-    if changed:
-        fresh = engagement.window_stats(staged.where(F.col("api_query_date").isin(changed)), "api_query_date")
-        fresh = fresh.join(loads, "api_query_date").withColumnRenamed("api_query_date", "load")
-        write_partitions(fresh.hint("rebalance", "load"), f"{base}/window_stats", "load")
-        stats = read_partitioned(spark, f"{base}/window_stats", schema, "load")
-    current = stats.withColumnRenamed("load", "api_query_date").join(loads, state, "left_semi")
-    merged = engagement.merge_window_stats(current.drop(*state))
+    base = table_dir(spark, folder, "engagement_by_file")
+    files = table_files(spark, folder, "traffic_raw")
+    blank = stage_traffic(spark.createDataFrame([], TRAFFIC_RAW)).withColumn("source", F.lit(""))
+    stored = TieredTable(spark, f"{base}/stats", engagement.window_stats(blank, "source").schema)
+    known = {row[0] for row in stored.read().select("source").distinct().collect()}
+    new = {key: path for key, path in files.items() if key not in known}
+    if new:
+        scan = spark.read.schema(TRAFFIC_RAW).parquet(*new.values()).withColumn("source", file_key())
+        fresh = engagement.window_stats(scan.withColumnsRenamed(TRAFFIC_RENAMES), "source")
+        read = spark.createDataFrame([(key,) for key in new], "source string")
+        stored.add(fresh.unionByName(read, allowMissingColumns=True))
+    current = spark.createDataFrame([(key,) for key in files], "source string")
+    stats = stored.read().where("_n IS NOT NULL").join(current, "source", "left_semi")
+    merged = engagement.merge_window_stats(stats.drop("source"))
     mart = engagement.engagement_from_stats(merged, stage_pages(read_table(spark, folder, "pages_raw")))
     return publish_version(engagement.cluster_for_storage(mart), f"{base}/mart")
 

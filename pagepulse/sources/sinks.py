@@ -8,16 +8,19 @@ its rows twice, and readers of other loads are never disturbed.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagepulse.sources.commits import CommitLog, delete_own, write_folder
+
 # Codec for every table written here. zstd's long match window stores repeated page HTML
 # (one copy per load window in the flagship mart) about 12x smaller than snappy, and
 # writes and reads no slower.
 CODEC = "zstd"
+# Versions of a table that stay readable.
+KEPT_VERSIONS = 3
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,24 +63,34 @@ def publish_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", CODEC).parquet(path)
 
 
-def publish_version(df: DataFrame, path: str) -> DataFrame:
+def publish_version(df: DataFrame, path: str, kept: int = KEPT_VERSIONS) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and return that version as read back.
 
-    Versions are folders named by their time. One counts once its write job has
-    committed, so a failed build leaves the table as it was, and frames
-    that read an earlier version stay valid. Remove old versions when no
-    reader needs them.
+    A version counts once a commit names it, so a failed build leaves the table
+    as it was. The newest ``kept`` versions stay, for frames that still read
+    them. Older ones leave the table; those that this process made are
+    deleted, so rebuilding again and again does not fill the storage.
     """
-    version = f"{path}/version={datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.write.option("compression", CODEC).parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    spark = df.sparkSession
+    version = f"version={uuid.uuid4().hex}"
+    write_folder(df, f"{path}/{version}", CODEC)
+    dropped: list[str] = []
+
+    def add(versions: list[str] | None) -> list[str]:
+        versions = [*(versions or []), version]
+        dropped[:] = versions[:-kept]
+        return versions[-kept:]
+
+    CommitLog(spark, path).update(add)
+    for old in dropped:
+        delete_own(spark, f"{path}/{old}")
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete version of the table at ``path``, if there is one."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
-    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
-    return max((x.getPath().getParent().toString() for x in found or []), default=None)
+    """The folder of the version of the table at ``path`` that was committed last, if there is one."""
+    versions = CommitLog(spark, path).read()[1]
+    return f"{path}/{versions[-1]}" if versions else None
 
 
 def read_partitioned(

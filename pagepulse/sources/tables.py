@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.schemas import TABLES
 
@@ -48,13 +49,25 @@ def _entries(spark: SparkSession, pattern: str) -> list[tuple[str, str, bool]]:
     return [(x.getPath().toString(), f"{x.getLen()} {x.getModificationTime()}", x.isDirectory()) for x in found or []]
 
 
+def _files(spark: SparkSession, folder: str, name: str) -> list[tuple[str, str, bool]]:
+    path = table_path(folder, name)
+    entries = _entries(spark, path)
+    return _entries(spark, f"{path}/[!._]*") if any(is_folder for _, _, is_folder in entries) else entries
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """The files of a source table: path by ``file_key``, which changes whenever a file is replaced."""
+    return {f"{path.rpartition('/')[2]} {state}": path for path, state, _ in _files(spark, folder, name)}
+
+
+def file_key() -> Column:
+    """The key in ``table_files`` of the file that a scanned row comes from."""
+    time = F.unix_millis("_metadata.file_modification_time")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.concat_ws(" ", name, "_metadata.file_size", time)
+
+
 def table_version(spark: SparkSession, folder: str, *names: str) -> str:
     """A short key that changes whenever a file of one of the tables is added, removed or replaced."""
-    listed = []
-    for name in names:
-        path = table_path(folder, name)
-        entries = _entries(spark, path)
-        if any(is_folder for _, _, is_folder in entries):
-            entries = _entries(spark, f"{path}/*")
-        listed += [f"{name} {path.rpartition('/')[2]} {state}" for path, state, _ in entries]
+    listed = [f"{name} {path.rpartition('/')[2]} {state}" for name in names for path, state, _ in _files(spark, folder, name)]
     return hashlib.sha1("\n".join(sorted(listed)).encode()).hexdigest()[:12]

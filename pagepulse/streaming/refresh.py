@@ -25,7 +25,8 @@ from pagepulse.operators.index import (
 )
 from pagepulse.operators.staging import stage_pages, stage_traffic
 from pagepulse.schemas import TRAFFIC_RAW
-from pagepulse.sources.sinks import append_load, path_exists, publish_version, read_partitioned
+from pagepulse.sources.commits import TieredTable
+from pagepulse.sources.sinks import publish_version, read_partitioned
 from pagepulse.streaming.ingest import batch_load_id, load_report_batch
 
 
@@ -50,26 +51,25 @@ def start_refresh_on_arrival(
     """Load each micro-batch of responses, then replace the mart over all traffic.
 
     Statistics of the traffic loaded before the stream are stored once under
-    ``base``; each batch stores statistics of its own rows under its batch id,
-    so a replayed batch overwrites them and the rebuilt mart is unchanged.
+    ``base``, as the first batch; each batch adds statistics of its own rows,
+    and a replayed one adds nothing. Small batches are merged into larger ones,
+    so the n-th batch reads a number of folders that grows with log n.
 
     With ``index_path`` and an embedder, each batch also publishes an index run
     named after the batch: the distinct documents of the viewed pages are
     chunked, and only chunks without a vector from an earlier run are embedded.
     """
-    stats_path = f"{base}/window_stats"
-    # The base partition's folder appears only when its write job commits.
-    if not path_exists(spark, f"{stats_path}/part=base"):
-        append_load(window_stats(stage_traffic(base_traffic)), stats_path, "base", "part")
-    schema = _stats_schema(spark)
+    stored = TieredTable(spark, f"{base}/window_stats", _stats_schema(spark), merge_window_stats)
+    if stored.last_batch() < 0:
+        stored.add(window_stats(stage_traffic(base_traffic)), 0)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         traffic_path = f"{base}/traffic"
         load_report_batch(spark, batch, batch_id, traffic_path, f"{base}/report_rejects", f"{base}/loaded_requests")
         load_id = batch_load_id(batch_id)
         loaded = read_partitioned(spark, traffic_path, TRAFFIC_RAW).where(F.col("load_id") == load_id).drop("load_id")
-        append_load(window_stats(stage_traffic(loaded)), stats_path, load_id, "part")
-        stats = merge_window_stats(read_partitioned(spark, stats_path, schema, "part").drop("part"))
+        stored.add(window_stats(stage_traffic(loaded)), batch_id + 1)
+        stats = merge_window_stats(stored.read())
         mart = engagement_from_stats(stats, stage_pages(pages_raw))
         publish_version(cluster_for_storage(mart), mart_path)
         if index_path is not None:
