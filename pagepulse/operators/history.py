@@ -13,22 +13,18 @@ def page_versions(pages_raw: DataFrame) -> DataFrame:
     """Each URL's versions, numbered from 1: neighbouring scrapes with equal content are one version.
 
     Where one scrape holds differing contents of a URL, the greatest counts.
-    ``until`` is the first scrape of the next version. The windows see one row
-    per URL and scrape, with a hash in place of the content.
+    The window sees one row per URL and scrape, with a hash in place of the
+    content.
     """
     scrapes = pages_raw.groupBy("url", "scrape_date").agg(F.sha2(F.max("content"), 256).alias("content"))
     in_order = Window.partitionBy("url").orderBy("scrape_date")
     is_new = F.when(F.row_number().over(in_order) == 1, 1).otherwise(
         (~F.col("content").eqNullSafe(F.lag("content").over(in_order))).cast("int")
     )
-    versions = (
-        scrapes.withColumn("new", is_new)
-        .withColumn("version", F.sum("new").over(in_order).cast("int"))
-        .groupBy("url", "version")
-        .agg(F.min("scrape_date").alias("first_scrape"), F.max("scrape_date").alias("last_scrape"))
+    versions = scrapes.withColumn("new", is_new).withColumn("version", F.sum("new").over(in_order).cast("int"))
+    return versions.groupBy(F.col("url").alias("full_page_url"), "version").agg(
+        F.min("scrape_date").alias("first_scrape"), F.max("scrape_date").alias("last_scrape")
     )
-    following = F.lead("first_scrape").over(Window.partitionBy("full_page_url").orderBy("version"))
-    return versions.withColumnRenamed("url", "full_page_url").withColumn("until", following)
 
 
 def page_version_engagement(traffic: DataFrame, pages_raw: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def page_version_engagement(traffic: DataFrame, pages_raw: DataFrame) -> DataFra
 
     Takes the latest load's rows of each traffic combination. Views before the
     first scrape, and those whose minute does not parse, are left out. Traffic
-    is summed per URL and minute before it meets the versions.
+    is summed per URL and minute before it meets the versions, each minute once.
     """
     minute = F.try_to_timestamp("date_hour_minute", F.lit(MINUTE_FORMAT)).cast("timestamp_ntz")
     views = (
@@ -51,10 +47,14 @@ def page_version_engagement(traffic: DataFrame, pages_raw: DataFrame) -> DataFra
         .where("minute IS NOT NULL")
     )
     versions = page_versions(pages_raw)
-    live = (F.col("minute") >= F.col("first_scrape")) & (F.col("until").isNull() | (F.col("minute") < F.col("until")))
+    # In order of time, each view follows the start of the version that it saw.
+    starts = versions.select("full_page_url", F.col("first_scrape").alias("minute"), "version")
+    in_order = Window.partitionBy("full_page_url").orderBy("minute", F.col("version").isNull())
     viewed = (
-        views.join(versions, "full_page_url").where(live)
-        .groupBy("full_page_url", "version")
+        views.unionByName(starts, allowMissingColumns=True)
+        .withColumn("live", F.last("version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("version IS NULL AND live IS NOT NULL")
+        .groupBy("full_page_url", F.col("live").alias("version"))
         .agg(*(F.sum(name).alias(name) for name in ("rows", "sessions", "duration", "rate")))
     )
     return versions.join(viewed, ["full_page_url", "version"], "left").select(

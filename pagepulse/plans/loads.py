@@ -16,6 +16,7 @@ from pagepulse.plans.common import table_dir
 from pagepulse.schemas import PAGE_FIELDS, PAGES_RAW, TRAFFIC_RAW
 from pagepulse.sources.commits import TieredTable
 from pagepulse.sources.fetch import landed_pages
+from pagepulse.sources.ledger import crawl_with_ledger, landed_answers
 from pagepulse.sources.sinks import (
     append_load,
     path_exists,
@@ -249,6 +250,20 @@ def site_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return crawled
 
 
+def resumable_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Request every content URL of the newest sitemaps, again where that fails, and report how each ended.
+
+    Landed pages stand in for the web. The ledger is kept for each state of the
+    source tables, so a crawl that was interrupted goes on, and one that had
+    ended makes no request.
+    """
+    sitemaps = crawl.newest_fetches(read_table(spark, folder, "sitemaps"), "sitemap_url", "sitemap_id")
+    urls = crawl.sitemap_urls(sitemaps).where("kept").select("url")
+    web = read_table(spark, folder, "site_pages")
+    path = table_dir(spark, folder, "crawl_ledger", table_version(spark, folder, "sitemaps", "site_pages"))
+    return crawl_with_ledger(urls, lambda requests: landed_answers(requests, web), path)
+
+
 def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship mart from statistics stored per source file; a run reads only files that are new or have changed.
 
