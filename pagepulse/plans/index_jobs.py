@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pagepulse.operators.engagement import page_engagement as engagement_mart
 from pagepulse.operators.staging import stage_pages
 from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
+from pagepulse.sources.commits import CommitLog, delete_own, write_folder
 from pagepulse.sources.sinks import latest_version, path_exists, publish_partitioned, publish_version
 from pagepulse.sources.tables import read_table, table_version
 
@@ -157,6 +159,58 @@ def index_refresh(spark: SparkSession, folder: str, new_since: str = "2026-05-27
     return index.reuse_status(index.load_run(spark, path, new_run), previous).drop("run_id")
 
 
+RELEASES = "release int, scrape_day date, chunks long, reused long, embedded long, dropped long, kept boolean"
+
+
+def _scrape_days(scrapes: DataFrame) -> list[tuple[date, str]]:
+    """The days with scrapes in order, each with a checksum of its rows."""
+    row = F.xxhash64(*scrapes.columns, *(F.col(x).isNull() for x in scrapes.columns)).cast("decimal(20,0)")
+    days = scrapes.groupBy(F.to_date("scrape_date").alias("day")).agg(F.concat_ws(" ", F.count("*"), F.sum(row)).alias("rows"))
+    return [tuple(x) for x in days.where("day IS NOT NULL").orderBy("day").collect()]
+
+
+def index_releases(spark: SparkSession, folder: str, kept: int = 2) -> DataFrame:
+    """Release the index once for every day with scrapes, and report what each release changed.
+
+    A release holds the latest content of all pages up to its day. It takes the
+    vectors of passages that the release before has, and readers find it once
+    it is complete and committed. The newest ``kept`` releases stay; older ones
+    leave the log, and the folders that this process made are deleted. If
+    earlier scrapes have changed, the releases from that day on are made anew.
+    """
+    path = table_dir(spark, folder, "index_releases")
+    log, scrapes = CommitLog(spark, path), read_table(spark, folder, "pages_raw")
+    number, done = log.read()
+    days, done = _scrape_days(scrapes), done or []
+    same = [[entry["day"], entry["rows"]] == [str(day), rows] for entry, (day, rows) in zip(done, days)]
+    done = done[: (same + [False]).index(False)]
+    if done and len(done) < len(days) and not done[-1]["folder"]:
+        done = []  # the release to go on from has expired
+    for day, rows in days[len(done) :]:
+        place = f"release-{uuid.uuid4().hex}"
+        chunks = _latest_chunks(scrapes.where(F.to_date("scrape_date") <= F.lit(day)))
+        before = spark.read.schema(VECTORS).parquet(f"{path}/{done[-1]['folder']}") if done else spark.createDataFrame([], VECTORS)
+        run_id = f"{len(done) + 1:04d}"
+        vectors = index.embed_with_reuse(chunks, before, offline_embedder, OFFLINE_EMBEDDER, run_id)
+        write_folder(vectors.select(VECTORS.fieldNames()), f"{path}/{place}")
+        run = spark.read.schema(VECTORS).parquet(f"{path}/{place}")
+        status = dict(index.reuse_status(run, before).groupBy("status").count().collect())
+        lost = index.reuse_status(before, run).where("status = 'embedded'").count()
+        counts = {"reused": status.get("reused", 0), "embedded": status.get("embedded", 0), "dropped": lost}
+        done = [*done, {"day": str(day), "rows": rows, "folder": place, **counts}]
+        expired = [entry["folder"] for entry in done[:-kept] if entry["folder"]]
+        done = [{**entry, "folder": entry["folder"] if at >= len(done) - kept else None} for at, entry in enumerate(done)]
+        log.commit(number, done)
+        number += 1
+        for old in expired:
+            delete_own(spark, f"{path}/{old}")
+    report = [
+        (at, date.fromisoformat(x["day"]), x["reused"] + x["embedded"], x["reused"], x["embedded"], x["dropped"], at > len(done) - kept)
+        for at, x in enumerate(done, 1)
+    ]
+    return spark.createDataFrame(report, RELEASES)
+
+
 def _questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions")
 
