@@ -30,8 +30,9 @@ KEY = ["key", "check"]  # 128 bits of a line's hash
 TABLES = {
     "references": "key long, check long, doc_id long",
     "deletions": "doc_id long",
-    "repeated": "key long, check long, docs long, last_doc long",
-    "filters": "shard int, cells binary",
+    # ``since``: the batch whose filters hold the line, and the batch of a filter
+    "repeated": "key long, check long, docs long, last_doc long, since int",
+    "filters": "shard int, since int, cells binary",
 }
 # References that one task probes at a time; a shard with more, for a line that very many documents have, is split.
 PROBED = 500_000
@@ -110,10 +111,11 @@ class RepeatedLines:
             added = self.spark.createDataFrame([], "doc_id long, text string")
         self._write(line_references(added, self.least_chars), "references", batch)
         touched = self._read("references", f"batch = {batch}").select(*KEY)
-        if deleted is not None:
-            ids = deleted.select(F.col("doc_id").cast("long")).distinct()
-            touched = touched.union(self.references(batch - 1).join(ids, "doc_id", "left_semi").select(*KEY))
-            self._write(ids, "deletions", batch)
+        if deleted is None:  # written all the same, in place of those of an earlier attempt
+            deleted = self.spark.createDataFrame([], "doc_id long")
+        ids = deleted.select(F.col("doc_id").cast("long")).distinct()
+        touched = touched.union(self.references(batch - 1).join(ids, "doc_id", "left_semi").select(*KEY))
+        self._write(ids, "deletions", batch)
         held = self.references(batch)
         before = self._read("repeated", f"batch = {batch - 1}").drop("batch")
         if batch:  # counts are taken anew for the lines that this batch touches, and others stay
@@ -121,37 +123,41 @@ class RepeatedLines:
             held = held.join(touched, KEY, "left_semi")
         # Rows and batches may repeat a document.
         counts = held.select(*KEY, "doc_id").distinct().groupBy(*KEY).agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
-        now = counts.where(F.col("docs") >= self.least_docs)
+        now = counts.where(F.col("docs") >= self.least_docs).withColumn("since", F.lit(batch))
         if batch:
+            known = before.select(*KEY, F.col("since").alias("held_since"))
+            now = now.join(known, KEY, "left").withColumn("since", F.coalesce("held_since", "since")).drop("held_since")
             now = now.unionByName(before.join(touched, KEY, "left_anti"))
         self._write(now, "repeated", batch)
         now = self._read("repeated", f"batch = {batch}")
         self._write(self._filters(batch, now, before), "filters", batch)
 
     def _filters(self, batch: int, now: DataFrame, before: DataFrame) -> DataFrame:
-        """The filters after a batch: the earlier ones without lost lines, and new ones for the lines gained."""
+        """The filters after a batch: the earlier ones without lost lines, and new ones for the lines gained.
+
+        Each lost line is taken out of the filter that holds it. Another one may
+        seem to hold it too, but would lose the mark of a line that stays.
+        """
         shard = F.pmod("key", F.lit(self.shards)).cast("int").alias("shard")
 
         def build(key: tuple, rows: pa.Table) -> pa.Table:
             cells = cuckoo.build(_hashes(rows)).tobytes()
-            return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([cells], pa.binary())})
+            numbers = [pa.array([x], pa.int32()) for x in (key[0].as_py(), batch)]
+            return pa.Table.from_arrays([*numbers, pa.array([cells], pa.binary())], ["shard", "since", "cells"])
 
-        def forget(key: tuple, filters: pa.Table, lost: pa.Table) -> pa.Table:
-            hashes, cells = _hashes(lost), []
-            for table in _tables(filters):
-                inside = cuckoo.contains(table, hashes)
-                cells.append(cuckoo.remove(table, hashes[inside]).tobytes())
-                hashes = hashes[~inside]
-            shards = pa.array([key[0].as_py()] * len(cells), pa.int32())
-            return pa.table({"shard": shards, "cells": pa.array(cells, pa.binary())})
+        def forget(filters: pa.Table, lost: pa.Table) -> pa.Table:
+            if not len(lost) or not len(filters):
+                return filters
+            cells = [cuckoo.remove(table, _hashes(lost)).tobytes() for table in _tables(filters)]
+            return filters.set_column(filters.column_names.index("cells"), "cells", pa.array(cells, pa.binary()))
 
+        gained = now.where(F.col("since") == batch).select("key", shard).groupBy("shard").applyInArrow(build, TABLES["filters"])
         if not batch:
-            return now.select("key", shard).groupBy("shard").applyInArrow(build, TABLES["filters"])
-        gained = now.join(before, KEY, "left_anti").select("key", shard)
-        lost = before.join(now, KEY, "left_anti").select("key", shard)
+            return gained
+        lost = before.join(now, KEY, "left_anti").select("key", "since", shard)
         earlier = self._read("filters", f"batch = {batch - 1}").drop("batch")
-        kept = earlier.groupBy("shard").cogroup(lost.groupBy("shard")).applyInArrow(forget, TABLES["filters"])
-        return kept.union(gained.groupBy("shard").applyInArrow(build, TABLES["filters"]))
+        kept = earlier.groupBy("shard", "since").cogroup(lost.groupBy("shard", "since"))
+        return kept.applyInArrow(forget, TABLES["filters"]).unionByName(gained)
 
     def lines_to_drop(self, references: DataFrame, batch: int) -> DataFrame:
         """(doc_id, lines): hashes of the lines that each document loses, as the index stands after ``batch``.

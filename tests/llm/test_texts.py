@@ -109,6 +109,23 @@ def test_repeated_lines_go_and_come_back_after_deletions(spark, docs, scratch):
     assert {x["doc_id"]: x["text"] for x in got} == _clean(left)
 
 
+def test_deletions_take_no_other_line_out_of_the_filters(spark, scratch):
+    def batch(first, lines):
+        """Three documents with the same lines, which no other document has."""
+        text = "\n".join(f"line number {k} of the whole text" for k in range(*lines))
+        return spark.createDataFrame([(first + k, text) for k in range(3)], "doc_id long, text string")
+
+    index = line_dedup.RepeatedLines(spark, scratch, shards=2)
+    index.commit(0, batch(0, (0, 60_000)))
+    index.commit(1, batch(10, (60_000, 160_000)))
+    index.commit(2, batch(20, (160_000, 160_010)), deleted=spark.range(10, 13).withColumnRenamed("id", "doc_id"))
+    dropped = {x["doc_id"]: len(x["lines"]) for x in index.lines_to_drop(index.references(2), 2).collect()}
+    assert dropped == {0: 60_000, 1: 60_000, 20: 10, 21: 10}
+    index.commit(2, batch(20, (160_000, 160_010)))  # the same batch again, now without deletions
+    dropped = {x["doc_id"]: len(x["lines"]) for x in index.lines_to_drop(index.references(2), 2).collect()}
+    assert dropped == {0: 60_000, 1: 60_000, 10: 100_000, 11: 100_000, 20: 10, 21: 10}
+
+
 def test_repeated_rows_of_a_document_count_once(spark, scratch):
     line = "a line that is long enough to count"
     rows = [(1, line), (2, line), (2, line)]
