@@ -29,7 +29,7 @@ CENTRES = 64  # sampled for each cell that is split
 SEPARATION = 0.8  # greatest cosine between two centres, so that one dense group has one centre
 BORDER = 0.1  # a vector also goes to a further cell if its cosine to that centre is less than its best one by at most this
 NEIGHBOURS, BEAM, DETOUR = 24, 64, 1.2
-CROSSING = 8  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
+CROSSING = 2  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
 NODES = "node long, copies long, vector array<float>, label int, cell string, parent_size long"
 GRAPH = "cell string, node long, copies long, vector array<float>, cells array<string>, home boolean, near array<long>"
 # What a search found in one cell, or, with a cell, where it goes on: from which entry, and how near its nearest nodes are.
@@ -283,13 +283,19 @@ def _compare(cells: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """
     graphs = stored(_graphs(cells))
     asked = graphs.where("home").select("node", F.explode("cells").alias("cell"), F.col("node").alias("entry"), F.lit(-2).cast("float").alias("bar"))
-    asked, entered, found = stored(asked), None, None
+    asked, entered = stored(asked), None
+    found = graphs.limit(0).select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("linked"))
     while asked.limit(1).count():
         entered = asked.select("node", "cell") if entered is None else entered.union(asked.select("node", "cell"))
         step = stored(_search_cells(asked, graphs, nodes, least))
         links = step.where("cell IS NULL").select("node", "links", "linked")
-        found = links if found is None else found.union(links)
-        onward = step.where("cell IS NOT NULL").groupBy("node", "cell").agg(F.max_by("entry", "cosine").alias("entry"), F.max("bar").alias("bar"))
+        found = found.union(links)
+        onward = step.where("cell IS NOT NULL")
+        # One bar for a search over all cells that it has seen: only nodes above it lead on.
+        bars = onward.groupBy("node").agg(F.max("bar").alias("bar"))
+        near = F.col("cosine") >= F.least("bar", F.lit(least - 0.05))
+        onward = onward.drop("bar").join(bars, "node").where(near)
+        onward = onward.groupBy("node", "cell").agg(F.max_by("entry", "cosine").alias("entry"), F.max("bar").alias("bar"))
         asked = stored(onward.join(entered, ["node", "cell"], "left_anti"))
     return found
 
@@ -327,10 +333,14 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.93, least_recall: fl
 
     Vectors are linked if their labels are equal and their cosine is at least
     ``least``. NULL and zero vectors, and those with NULL or non-finite
-    components or no label, are linked with nothing. Vectors of a label must
-    have one length. A group keeps its least vec_id.
+    components or no label, are linked with nothing. Where lengths differ,
+    missing components count as zero. A group keeps its least vec_id.
     """
     valid = stored(valid_vectors(vectors))
+    shortest, longest = valid.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        rest = F.array_repeat(F.lit(0.0).cast("float"), F.lit(longest) - F.size("vector"))
+        valid = stored(valid.withColumn("vector", F.concat("vector", rest)))
     # Equal vectors are one node; each of them is linked to the others.
     same = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(same.select("node", "copies", "vector", "label"))

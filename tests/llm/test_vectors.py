@@ -67,6 +67,14 @@ def test_recall_counts_every_vector_the_same(spark):
     assert recall == 0.9
 
 
+def test_vectors_of_different_lengths_and_an_empty_table(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 1), (2, [2.0], 1), (3, [1.0, 0.1], 1), (4, [0.0, 0.0, 1.0], 1), (5, [1.0], 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {x["vec_id"]: (x["n_links"], x["component_id"]) for x in vector_dedup.near_vector_groups(table).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}
+    assert vector_dedup.near_vector_groups(table.limit(0)).count() == 0
+
+
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {x["node"]: x["component"] for x in components(links).collect()}
