@@ -29,7 +29,7 @@ CENTRES = 64  # sampled for each cell that is split
 SEPARATION = 0.8  # greatest cosine between two centres, so that one dense group has one centre
 BORDER = 0.1  # a vector also goes to a further cell if its cosine to that centre is less than its best one by at most this
 NEIGHBOURS, BEAM, DETOUR = 24, 64, 1.2
-CROSSING = 2  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
+CROSSING = 1  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
 NODES = "node long, copies long, vector array<float>, label int, cell string, parent_size long"
 GRAPH = "cell string, node long, copies long, vector array<float>, cells array<string>, home boolean, near array<long>"
 # What a search found in one cell, or, with a cell, where it goes on: from which entry, and how near its nearest nodes are.
