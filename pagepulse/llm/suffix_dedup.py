@@ -3,15 +3,18 @@
 Every window of 100 bytes is marked by one of the places in it, chosen by
 content, so equal windows are marked alike. Only places whose name comes
 again can belong to repeated windows; the bytes around them are the
-fragments that are sorted. Fragments are dealt to tasks by name, equal ones
-once, and each task sorts the suffixes of its fragments by the
-difference-cover method: triples at two of three positions are sorted and
-named, names are sorted in the same way until all differ, the remaining
-suffixes are merged in, and neighbours with an equal prefix are repeats.
+fragments that are sorted. Where one name has more fragments than a task
+should sort, longer places name their windows anew, until each name has few.
+Fragments are dealt to tasks by name, equal ones once, and each task sorts
+the suffixes of its fragments by the difference-cover method: triples at two
+of three positions are sorted and named, names are sorted in the same way
+until all differ, the remaining suffixes are merged in, and neighbours with
+an equal prefix are repeats.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm.corpus import read_corpus, stored, text_slices
+from pagepulse.llm.corpus import discard, read_corpus, stored, text_slices
 from pagepulse.llm.repeats import listed_values, one_for_each, with_repeated_names
 from pagepulse.llm.words import RangeHash, byte_codes, sliding, text_bytes
 
-PLACE_BYTES = 32  # bytes that name a place
+PLACE_BYTES = 32  # bytes that name a place at first
 SLICE_BYTES = 1 << 20  # text whose windows a task holds at a time
 SHARD_BYTES = 1 << 20  # fragments that one task sorts at a time
-HOT_FRAGMENTS = 2_000  # different fragments of one name from which on their windows are compared one by one
+NAME_BYTES = 1 << 18  # different fragments of one name that are sorted together
 FRAGMENTS = "name long, fragment binary, doc_id long, at long"
 FIRSTS = "doc_id long, at long, length int"
 KEPT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
@@ -78,19 +81,18 @@ def _equal_prefixes(data: np.ndarray, left: np.ndarray, right: np.ndarray, size:
 
 
 class Places:
-    """The windows of ``size`` bytes of a slice of texts, each with the place that marks it."""
+    """The windows of ``size`` bytes of a slice of texts, each with the place of ``width`` bytes that marks it."""
 
-    def __init__(self, texts: pa.Array, size: int):
+    def __init__(self, texts: pa.Array, size: int, width: int = PLACE_BYTES):
         self.data, self.bounds = text_bytes(texts)
-        self.size, width = size, len(self.data)
+        self.size, self.width, total = size, width, len(self.data)
         self.row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.bounds))
         self.starts = self.marks = np.empty(0, np.int64)
-        if width < size:
+        if total < size:
             return
-        at = np.arange(width - PLACE_BYTES + 1)
-        self.names = RangeHash(byte_codes(self.data))(at, at + PLACE_BYTES) >> np.uint64(1)
-        self.marks = sliding(self.names, size - PLACE_BYTES + 1, np.minimum)
-        self.starts = np.flatnonzero(self.row[: width - size + 1] == self.row[size - 1 :])
+        self.names = RangeHash(byte_codes(self.data)).each(width) >> np.uint64(1)
+        self.marks = sliding(self.names, size - width + 1, np.minimum)
+        self.starts = np.flatnonzero(self.row[: total - size + 1] == self.row[size - 1 :])
         self.marks = self.marks[self.starts]
 
     def marking(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,9 +101,9 @@ class Places:
             return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
         # The greatest mark among the windows over a place is its own name if it marks one of them.
         marks = np.zeros(len(self.data) + self.size, np.uint64)
-        marks[self.starts + self.size - PLACE_BYTES] = self.marks
-        most = sliding(marks, self.size - PLACE_BYTES + 1, np.maximum)[: len(self.names)]
-        places = np.flatnonzero((most == self.names) & (self.row[: len(self.names)] == self.row[PLACE_BYTES - 1 :]))
+        marks[self.starts + self.size - self.width] = self.marks
+        most = sliding(marks, self.size - self.width + 1, np.maximum)[: len(self.names)]
+        places = np.flatnonzero((most == self.names) & (self.row[: len(self.names)] == self.row[self.width - 1 :]))
         return one_for_each(self.row[places].astype(np.int64), self.names[places])
 
     def repeatable(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -111,36 +113,70 @@ class Places:
         again = np.isin(self.marks[opens].astype(np.int64), listed_values(batch, "names"))
         return np.flatnonzero(again[np.cumsum(opens) - 1])
 
+    def fragments(self, chosen: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        """The bytes under each run of chosen windows with one mark; equal ones of a text once, at their first place.
+
+        ``ids`` and ``offsets`` tell which document each text is from, and where in it the text starts.
+        """
+        starts, marks = self.starts[chosen], self.marks[chosen]
+        # Runs are at most as long as a window has places, so a fragment has fewer than two windows' bytes.
+        opens = np.ones(len(starts), bool)
+        opens[1:] = (np.diff(starts) != 1) | (marks[1:] != marks[:-1])
+        begin = np.flatnonzero(opens)
+        since = np.arange(len(starts)) - np.repeat(begin, np.diff(np.append(begin, len(starts))))
+        opens |= since % (self.size - self.width + 1) == 0
+        first = np.flatnonzero(opens)
+        last = np.append(first[1:], len(starts))[: len(first)] - 1
+        data, seen, rows = self.data.tobytes(), set(), []
+        for a, b, name in zip(starts[first].tolist(), (starts[last] + self.size).tolist(), marks[first].tolist()):
+            text, part = int(self.row[a]), data[a:b]
+            if (text, part) not in seen:
+                seen.add((text, part))
+                rows.append((name, part, int(ids[text]), int(offsets[text]) + a - int(self.bounds[text])))
+        names, parts, docs, at = zip(*rows) if rows else ((), (), (), ())
+        columns = [pa.array(names, pa.int64()), pa.array(parts, pa.binary()), pa.array(docs, pa.int64()), pa.array(at, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["name", "fragment", "doc_id", "at"])
+
 
 def _fragments(docs: DataFrame, size: int) -> DataFrame:
-    """Bytes under each run of windows with one mark, with the document and place of the first of equal ones in it."""
+    """Different fragments of all documents, each with the document and place of the first one equal to it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most_bytes=SLICE_BYTES):
-            found, ids = Places(batch.column("text"), size), batch.column("doc_id").to_numpy()
-            chosen = found.repeatable(batch)
-            starts, marks = found.starts[chosen], found.marks[chosen]
-            # Runs are at most as long as a window has places, so a fragment has fewer than two windows' bytes.
-            opens = np.ones(len(starts), bool)
-            opens[1:] = (np.diff(starts) != 1) | (marks[1:] != marks[:-1])
-            runs = np.cumsum(opens) - 1
-            since = np.arange(len(starts)) - np.flatnonzero(opens)[runs] if len(starts) else starts
-            opens |= since % (size - PLACE_BYTES + 1) == 0
-            first = np.flatnonzero(opens)
-            last = np.append(first[1:], len(starts)) - 1
-            data, seen, rows = found.data.tobytes(), set(), []
-            for a, b, name in zip(starts[first[: len(last)]].tolist(), (starts[last] + size).tolist() if len(starts) else [], marks[first].tolist()):
-                text, part = int(found.row[a]), data[a:b]
-                if (text, part) not in seen:
-                    seen.add((text, part))
-                    rows.append((name, part, int(ids[text]), a - int(found.bounds[text])))
-            names, parts, docs_of, at = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array(parts, pa.binary()), pa.array(docs_of, pa.int64()), pa.array(at, pa.int64())],
-                ["name", "fragment", "doc_id", "at"],
-            )
-
-    return docs.mapInArrow(run, FRAGMENTS)
+            found = Places(batch.column("text"), size)
+            yield found.fragments(found.repeatable(batch), batch.column("doc_id").to_numpy(), np.zeros(batch.num_rows, np.int64))
+
+    same = docs.mapInArrow(run, FRAGMENTS).groupBy("name", "fragment")
+    return same.agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"))
+
+
+def _renamed(fragments: DataFrame, size: int, width: int) -> DataFrame:
+    """The windows of fragments under the names of longer places, as smaller fragments."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Places(batch.column("fragment"), size, width)
+            yield found.fragments(np.arange(len(found.starts)), batch.column("doc_id").to_numpy(), batch.column("at").to_numpy())
+
+    same = fragments.mapInArrow(run, FRAGMENTS).groupBy("name", "fragment")
+    return same.agg(F.min(F.struct("doc_id", "at")).alias("first")).select("name", "fragment", "first.*")
+
+
+def _sortable(fragments: DataFrame, size: int) -> list[DataFrame]:
+    """Stored fragments of which no name has more than ``NAME_BYTES``, in tables by the length of their places.
+
+    A place as long as a window names equal windows only, of which one is left.
+    """
+    tables, width = [], PLACE_BYTES
+    while width < size:
+        many = fragments.groupBy("name").agg(F.sum(F.length("fragment")).alias("bytes")).where(F.col("bytes") > NAME_BYTES)
+        many = stored(many.select("name"))
+        if many.isEmpty():
+            break
+        tables.append(fragments.join(many, "name", "left_anti"))
+        width = (width + size + 1) // 2
+        fragments = stored(_renamed(fragments.join(many, "name", "left_semi"), size, width))
+    return [*tables, fragments]
 
 
 def _first_windows(rows: pa.Table, size: int) -> pa.Table:
@@ -169,17 +205,6 @@ def _first_windows(rows: pa.Table, size: int) -> pa.Table:
     return pa.table({"doc_id": rows.column("doc_id").to_numpy()[of], "at": at, "length": length})
 
 
-def _single_windows(rows: DataFrame, size: int) -> DataFrame:
-    """The same for names with very many different fragments, window by window, so that no task gets them all."""
-    place = F.explode(F.sequence(F.lit(0), F.length("fragment") - size)).alias("step")
-    windows = rows.select("fragment", "doc_id", "at", place).select(
-        F.md5(F.substr("fragment", F.col("step") + 1, F.lit(size))).alias("window"), "doc_id", (F.col("at") + F.col("step")).alias("at")
-    )
-    own = windows.groupBy("window", "doc_id").agg(F.min("at").alias("at"))
-    first = own.groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"))
-    return first.select("doc_id", "at", F.lit(1).alias("length"))
-
-
 def remove_earlier_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     """Take out every UTF-8 byte covered by a string of ``size`` bytes that also starts earlier.
 
@@ -193,14 +218,13 @@ def remove_earlier_bytes(docs: DataFrame, size: int = 100) -> DataFrame:
     docs = with_repeated_names(docs, lambda texts: Places(texts, size).marking(), SLICE_BYTES)
     again = docs.where("names IS NOT NULL")
     # Equal fragments need sorting once; only the earliest can hold first windows.
-    same = _fragments(again, size).groupBy("name", "fragment")
-    fragments = stored(same.agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at")))
-    shards = int((fragments.agg(F.sum(F.length("fragment"))).first()[0] or 0) // SHARD_BYTES * 2 + 1)
-    hot = fragments.groupBy("name").count().where(F.col("count") > HOT_FRAGMENTS).select("name")
-    dealt = fragments.join(hot, "name", "left_anti").withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards)))
+    fragments = stored(_fragments(again, size))
+    dealt = functools.reduce(DataFrame.union, _sortable(fragments, size))
+    shards = int((dealt.agg(F.sum(F.length("fragment"))).first()[0] or 0) // SHARD_BYTES * 2 + 1)
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards)))
     first = dealt.groupBy("shard").applyInArrow(lambda rows: _first_windows(rows, size), FIRSTS)
-    first = first.union(_single_windows(fragments.join(hot, "name"), size))
-    first = first.groupBy("doc_id").agg(F.collect_list(F.struct("at", "length")).alias("first"))
+    first = stored(first.groupBy("doc_id").agg(F.collect_list(F.struct("at", "length")).alias("first")))
+    discard(dealt)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most_bytes=SLICE_BYTES):

@@ -68,6 +68,11 @@ class RangeHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
+    def each(self, width: int) -> np.ndarray:
+        """The hashes of all ranges of ``width`` codes, in order."""
+        count = len(self._sums) - width
+        return mix((self._sums[width:] - self._sums[:count]) * self._down[:count] + np.uint64(width))
+
 
 @dataclass
 class Words:

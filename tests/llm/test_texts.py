@@ -62,9 +62,9 @@ def test_passages_that_started_earlier_go(docs):
     assert {x["doc_id"]: (x["text"], x["n_words"], x["n_removed"]) for x in got} == want
 
 
-@pytest.mark.parametrize("hot", [2_000, 2])
-def test_bytes_that_started_earlier_go(docs, hot, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "HOT_FRAGMENTS", hot)
+@pytest.mark.parametrize("most", [suffix_dedup.NAME_BYTES, 400, 1])
+def test_bytes_that_started_earlier_go(docs, most, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "NAME_BYTES", most)
     seen, want = set(), {}
     for doc_id, text in sorted(TEXTS.items()):
         data = (text or "").encode()
@@ -73,9 +73,10 @@ def test_bytes_that_started_earlier_go(docs, hot, monkeypatch):
             if data[at : at + 100] in seen:
                 gone[at : at + 100] = True
             seen.add(data[at : at + 100])
-        want[doc_id] = (np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()))
+        runs = len(re.findall(b"\x01+", gone.tobytes()))
+        want[doc_id] = (np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs)
     got = suffix_dedup.remove_earlier_bytes(docs).collect()
-    assert {x["doc_id"]: (bytes(x["kept"]), x["n_removed"]) for x in got} == want
+    assert {x["doc_id"]: (bytes(x["kept"]), x["n_removed"], x["n_spans"]) for x in got} == want
 
 
 def test_suffix_array_sorts_suffixes():
