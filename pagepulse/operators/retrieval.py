@@ -339,8 +339,11 @@ _COSINE_DISTANCE = (
     " * sqrt(list_sum(list_transform(idx.embedding, lambda x: CAST(x AS DOUBLE) ** 2)))) END"
 )
 
+# Every chunk of run 0529 ranked for each searchable question by squared L2, as ``ranked``; a query follows.
+RANKED_CHUNKS_SQL = _PAIR_SQL.format(distance=_L2_DISTANCE)
+
 # Brute-force nearest two chunks of run 0529 per searchable question, squared L2.
-RETRIEVE_SQL = _PAIR_SQL.format(distance=_L2_DISTANCE) + """
+RETRIEVE_SQL = RANKED_CHUNKS_SQL + """
 SELECT query_id, CAST(rank AS INTEGER) AS rank, chunk_id, distance FROM ranked WHERE rank <= 2
 """
 
@@ -395,9 +398,7 @@ def _search_cells(mat: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, n:
 
 def _assign(df: DataFrame, id_col: str, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Rows of (id, cell, embedding) for the (row, cell) pairs that ``choose`` names for each batch of vectors."""
-    schema = T.StructType(
-        [df.schema[id_col], T.StructField("cell", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType()))]
-    )
+    schema = T.StructType([df.schema[id_col], T.StructField("cell", T.IntegerType()), df.schema["embedding"]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -445,7 +446,8 @@ def train_centroids(vectors: DataFrame, n_lists: int, iterations: int = 3, seed:
                     np.add.at(sums, cells, mat)
                     np.add.at(counts, cells, 1)
             used = np.flatnonzero(counts)
-            yield pd.DataFrame({"cell": used.astype("int32"), "n": counts[used], "total": list(sums[used])})
+            if len(used):  # partitions without vectors have no sums
+                yield pd.DataFrame({"cell": used.astype("int32"), "n": counts[used], "total": list(sums[used])})
 
         def add(pdf: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame(

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.embedding import HashedBagOfWords, embed_column
-from pagepulse.operators import answers, index, retrieval, word_vectors
+from pagepulse.operators import answers, index, keywords, related, retrieval, word_vectors
 from pagepulse.operators.dedup import latest_scrape_pages
 from pagepulse.operators.engagement import page_engagement as engagement_mart
 from pagepulse.operators.staging import stage_pages
 from pagepulse.plans.common import SITE_ORIGIN, pages, table_dir, traffic
 from pagepulse.schemas import VECTORS
+from pagepulse.session import shared_dir
 from pagepulse.sources.commits import CommitLog, delete_own, write_folder
 from pagepulse.sources.sinks import latest_version, path_exists, publish_partitioned, publish_version
 from pagepulse.sources.tables import read_table, table_version
@@ -230,6 +231,17 @@ def approx_retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN,
     return retrieval.approx_retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k=k)
 
 
+def hybrid_retrieve(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 5) -> DataFrame:
+    """The k best chunks of a run per question, from keyword and vector search combined."""
+    return keywords.hybrid_retrieve(_questions(spark, folder), _vectors(spark, folder), run_id, k)
+
+
+def related_pages(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN, k: int = 5) -> DataFrame:
+    """The k other pages of a run closest in content to each page."""
+    shared_dir(spark)
+    return related.related_pages(retrieval.run_index(_vectors(spark, folder), run_id), k)
+
+
 def question_rejects(spark: SparkSession, folder: str, run_id: str = CURRENT_RUN) -> DataFrame:
     """Questions that cannot be searched against a run, with the reason."""
     return retrieval.question_rejects(_questions(spark, folder), retrieval.run_rows(_vectors(spark, folder), run_id))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.operators import checks, dedup, engagement, explore, history
+from pagepulse.operators import alerts, checks, dedup, engagement, explore, history
 from pagepulse.plans.common import pages, publish_and_read, table_dir, traffic
 from pagepulse.sources.tables import read_table
 
@@ -185,3 +185,8 @@ def latest_scrape_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_engagement_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship mart over deduplicated traffic and pages."""
     return dedup.page_engagement_latest(traffic(spark, folder), read_table(spark, folder, "pages_raw"))
+
+
+def traffic_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages and days whose sessions jumped or collapsed against the same weekday of the four weeks before."""
+    return alerts.traffic_alerts(traffic(spark, folder))

@@ -1,6 +1,6 @@
 import pytest
 
-from pagepulse.operators import checks, dedup, engagement, explore, history, staging
+from pagepulse.operators import alerts, checks, dedup, engagement, explore, history, staging
 from pagepulse.plans import traffic_jobs
 from tests.oracle import assert_same, spark_rows
 
@@ -32,6 +32,7 @@ CASES = [
     ("unmatched_traffic_urls", checks.UNMATCHED_TRAFFIC_URLS_SQL, False),
     ("traffic_url_resolution", checks.TRAFFIC_URL_RESOLUTION_SQL, False),
     ("page_version_engagement", history.PAGE_VERSION_ENGAGEMENT_SQL, False),
+    ("traffic_alerts", alerts.TRAFFIC_ALERTS_SQL, False),
     ("duplicate_listings", checks.DUPLICATE_LISTINGS_SQL, False),
     ("page_content_changes", checks.PAGE_CONTENT_CHANGES_SQL, False),
     ("latest_load_traffic", dedup.LATEST_LOAD_TRAFFIC_SQL, False),
