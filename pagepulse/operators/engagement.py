@@ -69,6 +69,21 @@ def event_summary(traffic: DataFrame, event_name: str, url_filter: Column | None
     return rows.groupBy(*EVENT_MART_KEYS).agg(*engagement_measures("total_sessions"))
 
 
+# The event that each event mart summarises.
+EVENT_MARTS = {
+    "page_view_summary": PAGE_VIEW,
+    "demo_page_view_summary": PAGE_VIEW,
+    "demo_submission_summary": DEMO_SUBMISSION,
+    "sandbox_click_summary": SANDBOX_CLICK,
+}
+
+
+def event_summaries(traffic: DataFrame) -> DataFrame:
+    """The rows of all event marts, by ``event_name``, from one scan and one shuffle."""
+    rows = traffic.where(F.col("event_name").isin(*set(EVENT_MARTS.values())))
+    return rows.groupBy("event_name", *EVENT_MART_KEYS).agg(*engagement_measures("total_sessions"))
+
+
 def page_view_summary(traffic: DataFrame) -> DataFrame:
     """Engagement of page_view traffic per URL and landing page."""
     return event_summary(traffic, PAGE_VIEW)

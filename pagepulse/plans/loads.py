@@ -290,33 +290,37 @@ def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return publish_version(engagement.cluster_for_storage(mart), f"{base}/mart")
 
 
-MART_BUILDERS = {
-    "page_engagement": lambda t, p: engagement.cluster_for_storage(engagement.page_engagement(t, p)),
-    "page_view_summary": lambda t, p: engagement.page_view_summary(t),
-    "demo_page_view_summary": lambda t, p: engagement.demo_page_view_summary(t),
-    "demo_submission_summary": lambda t, p: engagement.demo_submission_summary(t),
-    "sandbox_click_summary": lambda t, p: engagement.sandbox_click_summary(t),
-    "device_activity": lambda t, p: engagement.device_activity(t),
-    "location_activity": lambda t, p: engagement.location_activity(t),
-    "landing_activity": lambda t, p: engagement.landing_activity(t),
-}
+def _mart_frames(traffic: DataFrame, pages: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """All eight marts by name; the event marts are cut from ``events``, their shared summary."""
+    summaries = {
+        name: events.where(F.col("event_name") == event).drop("event_name") for name, event in engagement.EVENT_MARTS.items()
+    }
+    return {
+        "page_engagement": engagement.cluster_for_storage(engagement.page_engagement(traffic, pages)),
+        **summaries,
+        "device_activity": engagement.device_activity(traffic),
+        "location_activity": engagement.location_activity(traffic),
+        "landing_activity": engagement.landing_activity(traffic),
+    }
 
 
 def build_marts(spark: SparkSession, traffic_raw: DataFrame, pages_raw: DataFrame, mart_dir: str) -> DataFrame:
     """Publish both staging views and rebuild all eight marts; report each mart's row count.
 
     Each mart is written as a new version, which readers find once it is
-    complete; earlier versions stay readable.
+    complete; earlier versions stay readable. The four event marts share one
+    aggregation of the traffic.
     """
     traffic = stage_traffic(traffic_raw)
     pages = stage_pages(pages_raw)
     traffic.createOrReplaceTempView("stg_traffic")
     pages.createOrReplaceTempView("stg_pages")
+    events = engagement.event_summaries(spark.table("stg_traffic")).persist()
     counts = []
-    for name, build in MART_BUILDERS.items():
-        path = f"{mart_dir}/{name}"
-        df = build(spark.table("stg_traffic"), spark.table("stg_pages"))
-        counts.append(publish_version(df, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count"))
+    for name, df in _mart_frames(spark.table("stg_traffic"), spark.table("stg_pages"), events).items():
+        published = publish_version(df, f"{mart_dir}/{name}")
+        counts.append(published.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count"))
+    events.unpersist()
     result = counts[0]
     for df in counts[1:]:
         result = result.unionByName(df)

@@ -2,7 +2,7 @@ import pytest
 
 from pagepulse.operators import alerts, checks, dedup, engagement, explore, history, staging
 from pagepulse.plans import traffic_jobs
-from tests.oracle import assert_same, spark_rows
+from tests.oracle import _close, assert_same, spark_rows
 
 CASES = [
     ("stage_traffic", staging.STAGE_TRAFFIC_SQL, False),
@@ -142,3 +142,13 @@ def test_merged_window_stats_equal_single_pass(spark, sf001):
     merged = engagement_from_stats(merge_window_stats(stats), pages(spark, sf001))
     got, want = spark_rows(merged), spark_rows(engagement.page_engagement(t, pages(spark, sf001)))
     assert len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
+
+
+def test_event_marts_cut_from_the_shared_summary_equal_their_own_jobs(spark, odd):
+    traffic = traffic_jobs.stage_traffic(spark, odd)
+    shared = engagement.event_summaries(traffic)
+    for name, event in engagement.EVENT_MARTS.items():
+        own = getattr(engagement, name)(traffic)
+        cut = shared.where(shared.event_name == event).select(*own.columns)
+        got, want = spark_rows(cut), spark_rows(own)
+        assert len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
