@@ -180,6 +180,36 @@ def test_personal_data_needs_valid_checksums_or_context(spark):
     ]}
 
 
+def _luhn(digits):
+    doubled = [int(x) * (1 + k % 2) for k, x in enumerate(reversed(digits))]
+    return sum(x - 9 if x > 9 else x for x in doubled) % 10 == 0
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: all(int(x) <= 255 for x in found.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found, digits: 12 <= len(digits) <= 19 and _luhn(digits)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found, digits: 9 <= len(digits) <= 15),
+    }
+    # Made-up pieces that are, or nearly are, personal data.
+    pieces = ["a.b@c.example", "x@y", "@z.example", "10.0.0.1", "256.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112",
+              "+49 30 1234567", "+1 (2) 3", "é𝄞", "\n", " ", " ", ",", "7", "-", "."]
+    rng = random.Random(5)
+    texts = {k: "".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for k in range(400)}
+    want = {
+        doc_id: {
+            (kind, found.start(), found.end())
+            for kind, (pattern, holds) in patterns.items()
+            for found in re.finditer(pattern, text)
+            if holds(found[0], re.sub("[^0-9]", "", found[0]))
+        }
+        for doc_id, text in texts.items()
+    }
+    rows = pii.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {x["doc_id"]: {(s["kind"], s["start"], s["end"]) for s in x["spans"] if s["kind"] in patterns} for x in rows} == want
+
+
 def test_spaced_account_numbers_end_before_the_next_word(spark):
     # Published sample account numbers in made-up sentences.
     accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "NL91 ABNA 0417 1643 00", "AT611904300234573201"]
