@@ -9,6 +9,7 @@ rule, which candidate becomes the body) is one, after the parse.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -278,11 +279,16 @@ MARKUP_FEATURES = T.StructType(
 )
 
 
+# Windows converted at a time: each holds two paths of 50 numbers or more for every token.
+WINDOW_BATCH = 32
+
+
 def markup_features(site_pages: DataFrame, tokenizer_factory=None, window: int = 512) -> DataFrame:
     """Token windows of every fetched page with each token's XPath tag and subscript ids.
 
     The tokenizer is built once per task; the default hashes words into a
-    fixed vocabulary. Whole pages are covered by consecutive windows.
+    fixed vocabulary. Whole pages are covered by consecutive windows, which
+    leave the task ``WINDOW_BATCH`` at a time, however many pages a batch holds.
     """
 
     factory = tokenizer_factory or HashedWordTokenizer
@@ -291,10 +297,9 @@ def markup_features(site_pages: DataFrame, tokenizer_factory=None, window: int =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = factory()
         for pdf in batches:
-            records = []
-            for fetch_id, html in zip(pdf["fetch_id"], pdf["html"]):
-                for w in markup_windows(html, tokenizer, window):
-                    records.append({"fetch_id": fetch_id, **w})
-            yield pd.DataFrame.from_records(records, columns=names)
+            pages = zip(pdf["fetch_id"], pdf["html"])
+            windows = ({"fetch_id": fetch_id, **w} for fetch_id, html in pages for w in markup_windows(html, tokenizer, window))
+            while records := list(islice(windows, WINDOW_BATCH)):
+                yield pd.DataFrame.from_records(records, columns=names)
 
     return site_pages.select("fetch_id", "html").mapInPandas(run, MARKUP_FEATURES)
