@@ -29,3 +29,9 @@ def test_markup_windows_leave_in_parts():
     pages = pd.DataFrame({"fetch_id": range(50), "html": ["<p>one two three four</p>"] * 50})
     sizes = [len(frame) for frame in run(iter([pages]))]
     assert sum(sizes) == 100 and max(sizes) <= crawl.WINDOW_BATCH
+
+
+def test_documents_are_split_in_parts():
+    texts = pd.Series(["<p>one</p><p>two</p>"] * (2 * index.DOCUMENT_BATCH + 1))
+    parts = list(index._html_nodes(("p",)).func(iter([texts])))
+    assert [len(part) for part in parts] == [index.DOCUMENT_BATCH, index.DOCUMENT_BATCH, 1]
