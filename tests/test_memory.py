@@ -35,3 +35,15 @@ def test_documents_are_split_in_parts():
     texts = pd.Series(["<p>one</p><p>two</p>"] * (2 * index.DOCUMENT_BATCH + 1))
     parts = list(index._html_nodes(("p",)).func(iter([texts])))
     assert [len(part) for part in parts] == [index.DOCUMENT_BATCH, index.DOCUMENT_BATCH, 1]
+
+
+def test_scores_of_many_chunks_take_limited_memory():
+    random = np.random.default_rng(1)
+    chunks, questions = random.normal(size=(40_000, 4)), random.normal(size=(256, 4))
+    ids = np.array([f"{n:05d}" for n in range(40_000)], dtype=object)
+    tracemalloc.start()
+    found = retrieval.block_top_k(np.arange(256), questions, ids, chunks, 2, retrieval.L2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    assert found == retrieval.block_top_k(np.arange(256), questions, ids, chunks, 2, retrieval.L2, sub_batch=256)
