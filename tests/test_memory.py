@@ -47,3 +47,18 @@ def test_scores_of_many_chunks_take_limited_memory():
     tracemalloc.stop()
     assert peak < 80e6
     assert found == retrieval.block_top_k(np.arange(256), questions, ids, chunks, 2, retrieval.L2, sub_batch=256)
+
+
+def test_mart_keeps_the_copies_of_a_snapshot_together(spark):
+    start = datetime(2026, 1, 1)
+    views = [("u", "page_view", start + timedelta(n), start + timedelta(n + 1), 1.0 * n, 0.5, 0.5, n) for n in range(30)]
+    columns = (
+        "full_page_url string, event_name string, api_query_start_date timestamp_ntz, api_query_end_date timestamp_ntz,"
+        " average_session_duration double, engagement_rate double, bounce_rate double, sessions long"
+    )
+    pages = [("u", f"text {n}", "title", start + timedelta(n), None) for n in range(5)]
+    pages = spark.createDataFrame(pages, "full_page_url string, content string, title string, scrape_date timestamp_ntz, published_date string")
+    rows = engagement.page_engagement(spark.createDataFrame(views, columns), pages).collect()
+    assert len(rows) == 150
+    assert len(list(itertools.groupby(rows, key=lambda row: row.content))) == 5
+    assert [row.ga_query_start_date for row in rows[:30]] == [view[2] for view in views]
