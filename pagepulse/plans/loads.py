@@ -296,7 +296,7 @@ def _mart_frames(traffic: DataFrame, pages: DataFrame, events: DataFrame) -> dic
         name: events.where(F.col("event_name") == event).drop("event_name") for name, event in engagement.EVENT_MARTS.items()
     }
     return {
-        "page_engagement": engagement.cluster_for_storage(engagement.page_engagement(traffic, pages)),
+        "page_engagement": engagement.page_engagement(traffic, pages),
         **summaries,
         "device_activity": engagement.device_activity(traffic),
         "location_activity": engagement.location_activity(traffic),
