@@ -287,7 +287,7 @@ def page_engagement_incremental(spark: SparkSession, folder: str) -> DataFrame:
     stats = stored.read().where("_n IS NOT NULL").join(current, "source", "left_semi")
     merged = engagement.merge_window_stats(stats.drop("source"))
     mart = engagement.engagement_from_stats(merged, stage_pages(read_table(spark, folder, "pages_raw")))
-    return publish_version(engagement.cluster_for_storage(mart), f"{base}/mart")
+    return publish_version(mart, f"{base}/mart")
 
 
 def _mart_frames(traffic: DataFrame, pages: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
