@@ -156,6 +156,16 @@ def backfill_runs(spark: SparkSession, responses: DataFrame, traffic_path: str,
         _empty_partitions(spark, traffic_path, TRAFFIC_RAW, "run", emptied)
 
 
+def store_by_run(traffic_raw: DataFrame, path: str) -> None:
+    """Write the traffic table partitioned by run.
+
+    Rows of one run come together first, in parts of limited size, so that a
+    task sorts little and a run has few files.
+    """
+    by_run = traffic_raw.withColumn("run", _run_partition(F.col("api_query_date")))
+    publish_partitioned(by_run.hint("rebalance", F.col("run")), path, "run")
+
+
 def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02", end: str = "2026-06-15") -> DataFrame:
     """Backfill past report runs into a run-partitioned copy of the traffic table.
 
@@ -167,7 +177,7 @@ def history_backfill(spark: SparkSession, folder: str, start: str = "2026-06-02"
     # The copy is complete once its write job has committed its success marker.
     if not path_exists(spark, f"{path}/_SUCCESS"):
         base = read_table(spark, folder, "traffic_raw")
-        publish_partitioned(base.withColumn("run", _run_partition(F.col("api_query_date"))), path, "run")
+        store_by_run(base, path)
     backfill_runs(spark, read_table(spark, folder, "report_responses"), path, start, end)
     return read_partitioned(spark, path, TRAFFIC_RAW, "run").drop("run")
 

@@ -62,3 +62,13 @@ def test_mart_keeps_the_copies_of_a_snapshot_together(spark):
     assert len(rows) == 150
     assert len(list(itertools.groupby(rows, key=lambda row: row.content))) == 5
     assert [row.ga_query_start_date for row in rows[:30]] == [view[2] for view in views]
+
+
+def test_a_run_is_stored_in_few_files(spark, scratch):
+    names = [field.name for field in TRAFFIC_RAW.fields]
+    rows = [tuple(f"2026-01-0{n % 3 + 1} 00:00:00" if name == "api_query_date" else None for name in names) for n in range(60)]
+    loads.store_by_run(spark.createDataFrame(rows, TRAFFIC_RAW).repartition(6), f"{scratch}/runs")
+    runs = [os.path.join(scratch, "runs", x) for x in os.listdir(f"{scratch}/runs") if x.startswith("run=")]
+    assert len(runs) == 3
+    assert all(len([x for x in os.listdir(run) if x.endswith(".parquet")]) == 1 for run in runs)
+    assert spark.read.parquet(f"{scratch}/runs").count() == 60
