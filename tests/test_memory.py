@@ -72,3 +72,13 @@ def test_a_run_is_stored_in_few_files(spark, scratch):
     assert len(runs) == 3
     assert all(len([x for x in os.listdir(run) if x.endswith(".parquet")]) == 1 for run in runs)
     assert spark.read.parquet(f"{scratch}/runs").count() == 60
+
+
+def test_words_are_counted_before_they_are_shuffled(spark):
+    texts = spark.createDataFrame([(1, "a b a"), (2, "b")], "id long, text string")
+    words = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "word string, embedding array<float>")
+    embedded = word_vectors.embed_texts(texts, "id", "text", words, 2)
+    keys = [part.split(")")[0] for part in plan(embedded).split("hashpartitioning(")[1:]]
+    assert not any("key#" in x and "word#" in x for x in keys)
+    vectors = {row.id: row.embedding for row in embedded.collect()}
+    assert np.allclose(vectors[1], np.array([2, 1]) / 5**0.5) and vectors[2] == [0.0, 1.0]
