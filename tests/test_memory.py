@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 
-from pagepulse.operators import crawl, dedup, engagement, index, retrieval, word_vectors
+from pagepulse.operators import crawl, engagement, index, retrieval, word_vectors
 from pagepulse.plans import loads
 from pagepulse.schemas import TRAFFIC_RAW
 
