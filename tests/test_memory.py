@@ -82,3 +82,16 @@ def test_words_are_counted_before_they_are_shuffled(spark):
     assert not any("key#" in x and "word#" in x for x in keys)
     vectors = {row.id: row.embedding for row in embedded.collect()}
     assert np.allclose(vectors[1], np.array([2, 1]) / 5**0.5) and vectors[2] == [0.0, 1.0]
+
+
+def test_equal_documents_follow_each_other(spark):
+    start = datetime(2026, 1, 1)
+    views = [("u", "page_view", start + timedelta(n), start, 1.0, 0.5, 0.5, 1) for n in range(30)]
+    columns = (
+        "full_page_url string, event_name string, api_query_start_date timestamp_ntz, api_query_end_date timestamp_ntz,"
+        " average_session_duration double, engagement_rate double, bounce_rate double, sessions long"
+    )
+    pages = [("u", f"text {n}", "title", start, None) for n in range(5)]
+    pages = spark.createDataFrame(pages, "full_page_url string, content string, title string, scrape_date timestamp_ntz, published_date string")
+    documents = index.to_documents(engagement.page_engagement(spark.createDataFrame(views, columns), pages)).collect()
+    assert [len(list(copies)) for _, copies in itertools.groupby(documents, key=lambda row: row.doc_id)] == [30] * 5
