@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pagepulse.operators import crawl, engagement, index, retrieval, word_vectors
 from pagepulse.plans import loads
@@ -95,3 +96,17 @@ def test_equal_documents_follow_each_other(spark):
     pages = spark.createDataFrame(pages, "full_page_url string, content string, title string, scrape_date timestamp_ntz, published_date string")
     documents = index.to_documents(engagement.page_engagement(spark.createDataFrame(views, columns), pages)).collect()
     assert [len(list(copies)) for _, copies in itertools.groupby(documents, key=lambda row: row.doc_id)] == [30] * 5
+
+
+def test_a_partition_of_the_mart_holds_little_different_text(spark):
+    start = F.lit("2026-01-01").cast("timestamp_ntz")
+    url = F.col("id").cast("string").alias("full_page_url")
+    measures = [F.lit(1.0).alias(x) for x in ("average_session_duration", "engagement_rate", "bounce_rate")]
+    dates = [start.alias("api_query_start_date"), start.alias("api_query_end_date")]
+    views = spark.range(1200).select(url, F.lit("page_view").alias("event_name"), *dates, *measures, F.lit(1).alias("sessions"))
+    text = F.repeat(F.sha2(F.col("id").cast("string"), 256), 160).alias("content")
+    pages = spark.range(1200).select(url, text, F.lit("t").alias("title"), start.alias("scrape_date"), F.lit("d").alias("published_date"))
+    mart = engagement.page_engagement(views, pages)
+    sizes = mart.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()
+    assert sum(size for _, size in sizes) == 1200 * 64 * 160
+    assert max(size for _, size in sizes) < 1 << 20
