@@ -1,11 +1,11 @@
 """Opt-in deduplication: latest load per traffic combination, latest scrape per page.
 
 Both keep every distinct row of the winning load or scrape and collapse exact
-copies. Copies collapse first, in a DISTINCT whose partial aggregation runs
-before any shuffle, so a key repeated by replayed loads or repeated listings
-never gathers its copies into one task. The window over the key then sees at
-most one row per load (or scrape) and variant, which bounds every window
-partition by the number of loads, not by the data.
+copies. This happens twice: first among the rows that one task has read, dealt
+out by key, then among what is left of each key. So a key repeated by replayed
+loads or repeated listings never gathers its copies into one task. Rows are
+sorted, not hashed, so a task holds as much as its share of a shuffle, however
+much it has read.
 """
 
 from __future__ import annotations
@@ -17,11 +17,20 @@ from pagepulse.operators.engagement import page_engagement
 from pagepulse.operators.staging import STAGED_DIMENSIONS, stage_pages
 
 
+def _latest(df: DataFrame, keys: list[str], order_column: str) -> DataFrame:
+    others = [name for name in df.columns if name not in keys and name != order_column]
+    # Sorting by a hash first compares numbers instead of one text after the other.
+    rows = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(F.col(order_column).desc(), *others)
+    # Copies share a rank, so only the first of them has its rank as its row number.
+    found = {"_latest": F.max(order_column).over(rows), "_rank": F.rank().over(rows), "_row": F.row_number().over(rows)}
+    kept = (F.col(order_column) == F.col("_latest")) & (F.col("_rank") == F.col("_row"))
+    return df.withColumns(found).where(kept).drop(*found)
+
+
 def latest_rows(df: DataFrame, keys: list[str], order_column: str) -> DataFrame:
     """Rows whose ``order_column`` is the greatest within their key (NULL keys equal); copies collapse."""
-    latest = F.max(order_column).over(Window.partitionBy(*keys))
-    distinct = df.distinct()
-    return distinct.withColumn("_latest", latest).where(F.col(order_column) == F.col("_latest")).drop("_latest")
+    parts = df.withColumn("_part", F.spark_partition_id())
+    return _latest(_latest(parts, [*keys, "_part"], order_column).drop("_part"), keys, order_column)
 
 
 def latest_load_traffic(traffic: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pagepulse.operators import crawl, engagement, index, retrieval, word_vectors
+from pagepulse.operators import crawl, dedup, engagement, index, retrieval, word_vectors
 from pagepulse.plans import loads
 from pagepulse.schemas import TRAFFIC_RAW
 
@@ -110,3 +110,13 @@ def test_a_partition_of_the_mart_holds_little_different_text(spark):
     sizes = mart.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content"))).collect()
     assert sum(size for _, size in sizes) == 1200 * 64 * 160
     assert max(size for _, size in sizes) < 1 << 20
+
+
+def test_latest_rows_are_found_without_hash_tables(spark):
+    rows = [("a", 1, 1.0), ("a", 2, 2.0), ("a", 2, 2.0), ("a", 2, 3.0), (None, 1, None), (None, 1, None), (None, 0, 1.0), ("b", None, 1.0)]
+    rows = spark.createDataFrame(rows * 3, "name string, load int, value double").repartition(5)
+    latest = dedup.latest_rows(rows, ["name"], "load")
+    assert "Aggregate" not in plan(latest)
+    assert sorted(map(str, latest.collect())) == sorted(
+        map(str, spark.createDataFrame([("a", 2, 2.0), ("a", 2, 3.0), (None, 1, None)], rows.schema).collect())
+    )
