@@ -120,3 +120,15 @@ def test_latest_rows_are_found_without_hash_tables(spark):
     assert sorted(map(str, latest.collect())) == sorted(
         map(str, spark.createDataFrame([("a", 2, 2.0), ("a", 2, 3.0), (None, 1, None)], rows.schema).collect())
     )
+
+
+def test_a_task_multiplies_few_associations(spark, monkeypatch):
+    used, multiply = [], word_vectors._multiply
+    monkeypatch.setattr(word_vectors, "BLOCK_ENTRIES", 4)
+    monkeypatch.setattr(word_vectors, "_multiply", lambda *args: used.append(args[-1]) or multiply(*args))
+    table = np.array([[2.0, 1, 0], [1, 3, 1], [0, 1, 2]])
+    entries = [(i, j, float(table[i, j])) for i in range(3) for j in range(3) if table[i, j]]
+    found = word_vectors.factorise(spark.createDataFrame(entries, "word long, other long, value double"), 3).orderBy("id").collect()
+    vectors = np.array([row.embedding for row in found])
+    assert used and set(used) == {2}
+    assert np.allclose(vectors @ vectors.T, table, atol=1e-4)
