@@ -40,6 +40,7 @@ def spark():
         "pagepulse-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "2000",  # plans show whole schemas
             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="pagepulse-warehouse-"),
             "spark.driver.memory": "4g",
         },
