near_vector_report: link near-equal vectors with less work in Python tasks

Symptom: Linking near-equal vectors took 132 CPU seconds for 51,282 vectors, 88 of them in Python workers.
Evidence: A profile of the tasks shows vectors turned into Python lists one by one, a small table built and cast for each neighbouring cell, the same candidates gathered 24 times while neighbour lists are pruned, and a matrix product over a whole cell to follow a few neighbours. In the last join, sorting rows by their vectors took 7.7 CPU seconds.
Fix: Vectors are read straight from Arrow's values, a search returns its next cells as one table, candidates are gathered once, short lists are followed directly, and the join compares a hash before the vectors.
Effect: at 0.6 GB of input CPU 644 -> 535 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 11418 -> 4613 s, shuffle 8.77 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 9.06 GB, longest task 382 -> 181 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 729 -> 479 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ CENTRES = 64  # sampled for each cell that is split
 SEPARATION = 0.8  # greatest cosine between two centres, so that one dense group has one centre
 BORDER = 0.1  # a vector also goes to a further cell if its cosine to that centre is less than its best one by at most this
 NEIGHBOURS, BEAM, DETOUR = 24, 64, 1.2
+PAIRS = 1 << 12  # pairs of vectors multiplied at a time: they fit a core's cache
+FOLLOWED = 1 << 15  # multiplications of a matrix product that take as long as following one neighbour list
 CROSSING = 1  # nearest nodes of a search whose lists in other cells it follows, besides all within the range
 NODES = "node long, copies long, vector array<float>, label int, cell string, parent_size long"
 GRAPH = "cell string, node long, copies long, vector array<float>, cells array<string>, home boolean, near array<long>"
@@ -37,8 +40,7 @@ FOUND = "node long, links long, linked long, cell string, entry long, cosine flo
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    rows = column.to_pylist()
-    matrix = np.array(rows, np.float64).reshape(len(rows), -1)
+    matrix = pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -113,19 +115,32 @@ def _prune(vectors: np.ndarray, seen: np.ndarray) -> np.ndarray:
     near = np.argpartition(-seen, width - 1, axis=1)[:, :width]
     cosine = np.take_along_axis(seen, near, axis=1)
     every, alive = np.arange(count), cosine > -2
+    candidates = vectors[near]
     adjacency = np.zeros((count, count), bool)
     for _ in range(NEIGHBOURS):
         best = np.argmax(np.where(alive, cosine, -3), axis=1)
         chosen = near[every, best]
         taken = alive[every, best]
         adjacency[every[taken], chosen[taken]] = True
-        between = np.matmul(vectors[near], vectors[chosen][:, :, None])[:, :, 0]
+        between = np.matmul(candidates, vectors[chosen][:, :, None])[:, :, 0]
         # Squared distances are 2 - 2 cosine.
         alive &= (1 - between) * DETOUR**2 > 1 - cosine
         alive[every, best] = False
     return adjacency | adjacency.T
 
 
+def _reached(front: np.ndarray, adjacency: np.ndarray, lists: list[np.ndarray]) -> np.ndarray:
+    """Which nodes are neighbours of the nodes that each query goes on from."""
+    query, node = np.nonzero(front)
+    if len(query) * FOLLOWED > front.size * len(lists):
+        return front.astype(np.float32) @ adjacency.astype(np.float32) > 0
+    reached = np.zeros(front.shape, bool)
+    for at in range(0, len(query), PAIRS):
+        near = [lists[x] for x in node[at : at + PAIRS]]
+        reached[np.repeat(query[at : at + PAIRS], [len(x) for x in near]), np.concatenate(near)] = True
+    return reached
+
+
 def _search(vectors: np.ndarray, adjacency: np.ndarray, reach: float, queries: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Cosines of each query to the nodes that its search saw (-2: not seen), all searches in step.
 
@@ -137,16 +152,16 @@ def _search(vectors: np.ndarray, adjacency: np.ndarray, reach: float, queries: n
     seen[:, medoid] = queries @ vectors[medoid]
     given = np.flatnonzero(starts >= 0)
     seen[given, starts[given]] = np.einsum("ij,ij->i", queries[given], vectors[starts[given]])
-    steps, expanded = adjacency.astype(np.float32), np.zeros(seen.shape, bool)
+    lists, expanded = [np.flatnonzero(x) for x in adjacency], np.zeros(seen.shape, bool)
     while True:
         bar = np.partition(seen, count - BEAM, axis=1)[:, count - BEAM, None] if count > BEAM else -2
         front = ~expanded & (seen > -2) & ((seen >= bar) | (seen >= reach))
         if not front.any():
             return seen
         expanded |= front
-        query, node = np.nonzero((front.astype(np.float32) @ steps > 0) & (seen == -2))
-        for at in range(0, len(query), 1 << 17):
-            part = slice(at, at + (1 << 17))
+        query, node = np.nonzero(_reached(front, adjacency, lists) & (seen == -2))
+        for at in range(0, len(query), PAIRS):
+            part = slice(at, at + PAIRS)
             seen[query[part], node[part]] = np.einsum("ij,ij->i", queries[query[part]], vectors[node[part]])
 
 
@@ -201,8 +216,8 @@ def _close(queries: np.ndarray, vectors: np.ndarray, seen: np.ndarray, least: fl
     """Pairs seen whose cosine in double precision is at least ``least``."""
     query, node = np.nonzero(seen >= least - 1e-4)
     sure = np.zeros(seen.shape, bool)
-    for at in range(0, len(query), 1 << 17):
-        a, b = query[at : at + (1 << 17)], node[at : at + (1 << 17)]
+    for at in range(0, len(query), PAIRS):
+        a, b = query[at : at + PAIRS], node[at : at + PAIRS]
         sure[a, b] = np.einsum("ij,ij->i", queries[a], vectors[b]) >= least
     return sure
 
@@ -254,12 +269,17 @@ def _search_cells(asked: DataFrame, graphs: DataFrame, nodes: DataFrame, least:
             for other in cells:
                 if other != cell:
                     members.setdefault(other, []).append(row)
-        for other, at in members.items():
-            best = followed[:, at].argmax(axis=1)
-            cosine = followed[np.arange(len(ids)), np.array(at)[best]]
+        onward = []
+        for at in members.values():
+            best = np.array(at)[followed[:, at].argmax(axis=1)]
+            cosine = followed[np.arange(len(ids)), best]
             go = np.flatnonzero(cosine > -2)
-            entry = found[np.array(at)[best[go]]]
-            tables.append(pa.table({"node": ids[go], "cell": [other] * len(go), "entry": entry, "cosine": cosine[go], "bar": bar[go]}))
+            onward.append((ids[go], found[best[go]], cosine[go], bar[go]))
+        if onward:
+            others = np.repeat(np.arange(len(onward)), [len(x[0]) for x in onward])
+            node, entry, cosine, bar = map(np.concatenate, zip(*onward))
+            cells = pa.array(list(members)).take(pa.array(others))
+            tables.append(pa.table({"node": node, "cell": cells, "entry": entry, "cosine": cosine, "bar": bar}))
         return pa.concat_tables([pa.table({n: t.column(n) if n in t.column_names else pa.nulls(len(t)) for n in names}).cast(types) for t in tables])
 
     types = pa.schema([
@@ -353,7 +373,9 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.93, least_recall: fl
             break
     groups = components(found.where("node != linked").select("node", "linked"))
     known = nodes.join(links, "node").join(groups, "node", "left")
-    of = valid.join(known, ["label", "vector"]).select(
+    # Rows are sorted for the join: a hash tells most apart, so that few are compared by their components.
+    key = F.xxhash64("label", "vector")
+    of = valid.withColumn("key", key).join(known.withColumn("key", key), ["key", "label", "vector"]).select(
         F.col("vec_id").alias("_of"), (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     )
     every = vectors.select(F.col("vec_id").cast("long"))

@@ -1,6 +1,7 @@
 """Vector links against brute force, with invalid and repeated vectors."""
 
 import numpy as np
+import pyarrow as pa
 
 from pagepulse.llm import vector_dedup
 from pagepulse.llm.graph import components
@@ -79,3 +80,30 @@ def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {x["node"]: x["component"] for x in components(links).collect()}
     assert got == {k: 0 for k in range(41)} | {100: 100, 101: 100}
+
+
+def test_vectors_that_differ_in_the_sign_of_a_zero_are_equal(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [-0.0, 1.0], 1), (3, [0.0, 1.0], 1), (4, None, 1)]
+    found = vector_dedup.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    # An id that comes twice gets the rows of both.
+    assert sorted(tuple(x) for x in found.collect()) == [(1, 1, 1, True), (2, 1, 1, False), *[(3, 1, 3, True)] * 4, (4, 0, 4, True)]
+    # Vectors are joined by a hash first: sorted by their components, they take many times as long to compare.
+    assert "Join [key#" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_are_read_from_slices_and_chunks():
+    vectors = pa.array([[1.0, 0.0], [3.0, 4.0], [0.0, 2.0]], pa.list_(pa.float32()))
+    for column in (vectors[1:], pa.chunked_array([vectors[1:2], vectors[2:]])):
+        assert vector_dedup._matrix(column).tolist() == [[0.6, 0.8], [0.0, 1.0]]
+
+
+def test_neighbours_are_the_same_for_few_and_many_nodes_to_go_on_from(monkeypatch):
+    rng = np.random.default_rng(4)
+    adjacency = rng.random((50, 50)) < 0.1
+    lists = [np.flatnonzero(x) for x in adjacency]
+    for share in (0, 0.02, 0.9):
+        front = rng.random((30, 50)) < share
+        want = [adjacency[x].any(axis=0).tolist() for x in front]
+        for followed in (0, 1 << 40):
+            monkeypatch.setattr(vector_dedup, "FOLLOWED", followed)
+            assert vector_dedup._reached(front, adjacency, lists).tolist() == want
