@@ -41,3 +41,30 @@ def test_no_pages_no_releases(spark, scratch):
 def test_releases_count_all_their_chunks(spark, sf0001):
     rows = index_jobs.index_releases(spark, sf0001).collect()
     assert rows and all(x["chunks"] == x["reused"] + x["embedded"] for x in rows) and rows[0]["scrape_day"] > date(2026, 1, 1)
+
+
+def test_releases_made_together_equal_those_made_one_by_one(spark, scratch, monkeypatch):
+    days = [
+        [_page("a", "<p>one</p>", 1), _page("b", "<p>two</p>", 1), _page(None, "<p>none</p>", 1), _page("e", "<p>five</p>", 1)],
+        [_page("a", "<p>new</p>", 2), _page("a", "<p>one</p>", 2, hour=9), _page("a", "<p>more</p>", 2, hour=9), _page("b", None, 2), _page("c", "<p>three</p>", 2)],
+        [_page(None, "<p>other</p>", 3), _page("c", "", 3), _page("b", "<p>two</p>", 3), _page("b", "<p>two</p>", 3)],
+    ]
+    read, chunked = [], index_jobs._latest_chunks
+    monkeypatch.setattr(index_jobs, "_latest_chunks", lambda rows: read.append(rows.count()) or chunked(rows))
+
+    def chunks(folder):
+        path = table_dir(spark, folder, "index_releases")
+        newest = index_jobs.CommitLog(spark, path).read()[1][-1]["folder"]
+        return sorted(tuple(x) for x in spark.read.parquet(f"{path}/{newest}").select("chunk_id", "text", "run_id").collect())
+
+    together, one_by_one = f"{scratch}/together", f"{scratch}/one_by_one"
+    for day in days:
+        for folder in (together, one_by_one):
+            spark.createDataFrame(day, PAGES_RAW).write.mode("append").parquet(table_path(folder, "pages_raw"))
+        rows = index_jobs.index_releases(spark, one_by_one).collect()
+    assert read == [4, 9, 13]
+    read.clear()
+    assert index_jobs.index_releases(spark, together).collect() == rows
+    assert read == [4, 5, 4]  # each page row is read for one release only
+    assert chunks(together) == chunks(one_by_one)
+    assert sorted(x[1] for x in chunks(together)) == ["five", "more", "one", "other", "two"]
