@@ -170,13 +170,6 @@ def _scrape_days(scrapes: DataFrame) -> list[tuple[date, str]]:
     return [tuple(x) for x in days.where("day IS NOT NULL").orderBy("day").collect()]
 
 
-def _with_unscraped(chunks: DataFrame, scraped: DataFrame, before: DataFrame) -> DataFrame:
-    """``chunks`` of the pages just ``scraped``, and those of the release ``before`` whose pages were not."""
-    columns = ["chunk_id", "doc_id", "text", "full_page_url", "title"]
-    urls = scraped.select("url").distinct()
-    return chunks.select(columns).unionByName(before.select(columns).join(urls, F.col("full_page_url").eqNullSafe(F.col("url")), "left_anti"))
-
-
 def index_releases(spark: SparkSession, folder: str, kept: int = 2) -> DataFrame:
     """Release the index once for every day with scrapes, and report what each release changed.
 
@@ -186,11 +179,11 @@ def index_releases(spark: SparkSession, folder: str, kept: int = 2) -> DataFrame
     leave the log, and the folders that this process made are deleted. If
     earlier scrapes have changed, the releases from that day on are made anew.
 
-    The first release that a call makes is built from all scrapes so far. Each
-    further one reads its own day's only: other pages are as they were in the
-    release before.
+    The latest scrape of each page is kept from one release to the next, so
+    that a further release adds its own day's scrapes only.
     """
     path = table_dir(spark, folder, "index_releases")
+    shared_dir(spark)
     log, scrapes = CommitLog(spark, path), read_table(spark, folder, "pages_raw")
     number, done = log.read()
     days, done = _scrape_days(scrapes), done or []
@@ -198,17 +191,16 @@ def index_releases(spark: SparkSession, folder: str, kept: int = 2) -> DataFrame
     done = done[: (same + [False]).index(False)]
     if done and len(done) < len(days) and not done[-1]["folder"]:
         done = []  # the release to go on from has expired
-    first = len(done)
-    for day, rows in days[first:]:
+    latest = None
+    for day, rows in days[len(done) :]:
         place = f"release-{uuid.uuid4().hex}"
-        before = spark.read.schema(VECTORS).parquet(f"{path}/{done[-1]['folder']}") if done else spark.createDataFrame([], VECTORS)
         # Compared as times, so that files of other days are passed over.
         scraped = scrapes.where(F.col("scrape_date") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
-        if len(done) > first:
-            scraped = scraped.where(F.col("scrape_date") >= F.lit(day).cast("timestamp_ntz"))
-            chunks = _with_unscraped(_latest_chunks(scraped), scraped, before)
-        else:
-            chunks = _latest_chunks(scraped)
+        if latest is not None:
+            scraped = latest.unionByName(scraped.where(F.col("scrape_date") >= F.lit(day).cast("timestamp_ntz")))
+        latest = latest_scrape_pages(scraped).checkpoint()
+        chunks = index.chunk_documents(index.to_documents(stage_pages(latest)))
+        before = spark.read.schema(VECTORS).parquet(f"{path}/{done[-1]['folder']}") if done else spark.createDataFrame([], VECTORS)
         run_id = f"{len(done) + 1:04d}"
         vectors = index.embed_with_reuse(chunks, before, offline_embedder, OFFLINE_EMBEDDER, run_id)
         write_folder(vectors.select(VECTORS.fieldNames()), f"{path}/{place}")

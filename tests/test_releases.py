@@ -49,8 +49,8 @@ def test_releases_made_together_equal_those_made_one_by_one(spark, scratch, monk
         [_page("a", "<p>new</p>", 2), _page("a", "<p>one</p>", 2, hour=9), _page("a", "<p>more</p>", 2, hour=9), _page("b", None, 2), _page("c", "<p>three</p>", 2)],
         [_page(None, "<p>other</p>", 3), _page("c", "", 3), _page("b", "<p>two</p>", 3), _page("b", "<p>two</p>", 3)],
     ]
-    read, chunked = [], index_jobs._latest_chunks
-    monkeypatch.setattr(index_jobs, "_latest_chunks", lambda rows: read.append(rows.count()) or chunked(rows))
+    read, latest = [], index_jobs.latest_scrape_pages
+    monkeypatch.setattr(index_jobs, "latest_scrape_pages", lambda rows: read.append(rows.count()) or latest(rows))
 
     def chunks(folder):
         path = table_dir(spark, folder, "index_releases")
@@ -65,6 +65,6 @@ def test_releases_made_together_equal_those_made_one_by_one(spark, scratch, monk
     assert read == [4, 9, 13]
     read.clear()
     assert index_jobs.index_releases(spark, together).collect() == rows
-    assert read == [4, 5, 4]  # each page row is read for one release only
+    assert read == [4, 4 + 5, 6 + 4]  # the latest rows so far, and those of the day
     assert chunks(together) == chunks(one_by_one)
     assert sorted(x[1] for x in chunks(together)) == ["five", "more", "one", "other", "two"]
